@@ -1,0 +1,105 @@
+"""A keyed current-booking table on Parquet, maintained by upsert.
+
+Without a transactional table format, each merge writes a new version folder holding the
+per-booking state and the ids of every change applied so far, and then commits by
+rewriting a one-row pointer. Readers follow the pointer, so a merge that fails before its
+commit leaves the previous version current, and rerunning it is safe: changes already
+applied (by change_id) are skipped, and new bookings are inserted once.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightmart.operators.changes import (
+    BOOKING_COLUMNS,
+    apply_state,
+    change_state,
+    distinct_changes,
+)
+
+POINTER = "_current"
+
+
+def _pointer(spark: SparkSession, store: str) -> dict | None:
+    try:
+        rows = spark.read.json(f"{store}/{POINTER}").collect()
+    except Exception:
+        return None
+    return rows[0].asDict() if rows else None
+
+
+def current_version_path(spark: SparkSession, store: str) -> str | None:
+    p = _pointer(spark, store)
+    return None if p is None else p["path"]
+
+
+def read_state(spark: SparkSession, store: str) -> DataFrame | None:
+    path = current_version_path(spark, store)
+    return None if path is None else spark.read.parquet(f"{path}/state")
+
+
+def read_current(spark: SparkSession, store: str) -> DataFrame:
+    """The current bookings: booking columns with their changes applied."""
+    state = read_state(spark, store)
+    if state is None:
+        raise FileNotFoundError(f"no committed version in {store}")
+    return _current_from_state(state)
+
+
+def _current_from_state(state: DataFrame) -> DataFrame:
+    keys = state.select("booking_id", "status_key", "price_key", "last_changed_at", "changes")
+    base = state.select(*BOOKING_COLUMNS)
+    return apply_state(base, keys)
+
+
+def merge_changes(spark: SparkSession, store: str, bookings_once: DataFrame,
+                  changes: DataFrame) -> dict:
+    """Upsert bookings and a batch of changes into the store; returns merge counts.
+
+    Bookings not yet stored are inserted; changes are de-duplicated by change_id, those
+    already applied are skipped, those naming no stored booking are counted and ignored,
+    and the rest are folded into each booking's state.
+    """
+    old_path = current_version_path(spark, store)
+    state_cols = ["status_key", "price_key", "last_changed_at", "changes"]
+    if old_path is None:
+        old = None
+        applied = spark.createDataFrame([], "change_id bigint")
+    else:
+        old = spark.read.parquet(f"{old_path}/state")
+        applied = spark.read.parquet(f"{old_path}/applied")
+    books = bookings_once.select(*BOOKING_COLUMNS)
+    if old is None:
+        base = books.select(*BOOKING_COLUMNS)
+        base_state = None
+    else:
+        new_books = books.join(old.select("booking_id"), "booking_id", "left_anti")
+        base = old.select(*BOOKING_COLUMNS).unionByName(new_books)
+        base_state = old.select("booking_id", *state_cols)
+    fresh = distinct_changes(changes).join(applied, "change_id", "left_anti")
+    known = fresh.join(base.select("booking_id"), "booking_id", "left_semi")
+    delta = change_state(known)
+    if base_state is not None:
+        delta = (base_state.unionByName(delta)
+                 .groupBy("booking_id")
+                 .agg(F.max("status_key").alias("status_key"),
+                      F.max("price_key").alias("price_key"),
+                      F.max("last_changed_at").alias("last_changed_at"),
+                      F.sum("changes").alias("changes")))
+    state = base.join(delta, "booking_id", "left")
+    version = f"{store}/v-{uuid.uuid4().hex[:12]}"
+    state.write.mode("overwrite").parquet(f"{version}/state")
+    (applied.unionByName(known.select("change_id"))
+     .write.mode("overwrite").parquet(f"{version}/applied"))
+    ignored = fresh.join(base.select("booking_id"), "booking_id", "left_anti").count()
+    spark.createDataFrame([(version, ignored)], "path string, ignored bigint") \
+        .coalesce(1).write.mode("overwrite").json(f"{store}/{POINTER}")
+    return {"path": version, "ignored_changes": ignored}
+
+
+def new_store(root: str) -> str:
+    return f"{root.rstrip('/')}/current_booking-{uuid.uuid4().hex[:12]}"
