@@ -191,8 +191,13 @@ def gold_flight(silver_flights: DataFrame, silver_bookings: DataFrame,
     counts = recent_bookings_per_flight(silver_bookings, batch)
     flights = _flights_with_route(silver_flights, silver_airports)
     joined = flights.join(counts, "flight_id", "inner")
+    # Columns silver gained beyond the standard ones are carried after them, so gold's
+    # stored schema can widen instead of dropping them.
+    extras = [c for c in silver_flights.columns
+              if c not in GOLD_FLIGHT_COLUMNS and not c.startswith("_")]
+    columns = GOLD_FLIGHT_COLUMNS[:-1] + extras + GOLD_FLIGHT_COLUMNS[-1:]
     if unique:
-        return joined.select(*GOLD_FLIGHT_COLUMNS)
+        return joined.select(*columns)
     n = F.col("_recent_bookings")
     chunks = (joined
               .withColumn("_chunk", F.explode(F.sequence(
@@ -204,7 +209,7 @@ def gold_flight(silver_flights: DataFrame, silver_bookings: DataFrame,
     return (spread
             .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"),
                                                    F.col("_chunk_rows"))))
-            .select(*GOLD_FLIGHT_COLUMNS))
+            .select(*columns))
 
 
 def gold_dimension(silver_df: DataFrame) -> DataFrame:

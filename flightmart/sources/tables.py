@@ -32,6 +32,23 @@ def ensure_database(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage folder of a catalog table, or None when it is not registered."""
+    if not spark.catalog.tableExists(name):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
+def _same_place(a: str | None, b: str) -> bool:
+    if a is None:
+        return False
+    strip = lambda p: p.replace("file:", "").rstrip("/")
+    return strip(a) == strip(b)
+
+
 def ensure_table(spark: SparkSession, df: DataFrame, name: str, path: str,
                  partition_by: list[str]) -> None:
     """Create an empty partitioned external table from the query's schema unless it exists."""
@@ -80,6 +97,10 @@ def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root
     ensure_database(spark, layer)
     name = table_name(layer, table)
     path = f"{root.rstrip('/')}/{layer}/{table}"
+    if spark.catalog.tableExists(name) and not _same_place(table_location(spark, name), path):
+        # The name points at another folder: re-register it here. The external table's
+        # old files are left where they are.
+        spark.sql(f"DROP TABLE {name}")
     ensure_table(spark, df, name, path, partition_by)
     shaped = _check_schema(spark, df, name, widen)
     if widen and spark.catalog.tableExists(name):
