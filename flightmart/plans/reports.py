@@ -60,7 +60,7 @@ def booking_kpis(gold_bookings_once: DataFrame) -> DataFrame:
                 F.count_if(status == "Cancelled").alias("cancelled"),
                 F.count_if(status == "Pending").alias("pending"),
                 _money_sum_or_zero(F.when(status == "Confirmed", price)).alias("revenue"),
-                F.avg(price).cast("double").alias("mean_fare")))
+                F.avg(price.cast("double")).alias("mean_fare")))
     return agg.select(
         F.col("booking_year").cast("int").alias("booking_year"), "bookings", "confirmed",
         "cancelled", "pending", "revenue", "mean_fare",
