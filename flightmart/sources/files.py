@@ -33,8 +33,8 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 def csv_scan(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """Read CSV files with a header and a declared schema.
 
-    Quoted fields may hold commas and line breaks; surrounding spaces are kept; an empty,
-    unquoted field is NULL while a quoted empty string stays an empty string.
+    Quoted fields may hold commas and line breaks; surrounding spaces are kept; an empty
+    field, quoted or not, reads as NULL.
     """
     return (spark.read.schema(schema)
             .option("header", True)
