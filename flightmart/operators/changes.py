@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions import booking_instant
+from flightmart.operators.joins import skew_join
 from flightmart.operators.ordered import prefix_max_before
 
 BOOKING_COLUMNS = ["booking_id", "flight_id", "passenger_id", "booking_date", "ticket_price",
@@ -114,9 +115,9 @@ def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,
     The departure is attached to the booking first, then the booking's own few changes are
     matched on booking_id and reduced with an ordered max, so no range join is needed.
     """
-    b = (bookings_once.select("booking_id", "flight_id", "booking_status")
-         .join(flights.select("flight_id", F.col("departure_date").alias("departure")),
-               "flight_id"))
+    b = skew_join(bookings_once.select("booking_id", "flight_id", "booking_status"),
+                  flights.select("flight_id", F.col("departure_date").alias("departure")),
+                  "flight_id")
     ch = (distinct_changes(changes).where(F.col("booking_status").isNotNull())
           .select("booking_id", "changed_at", "change_id",
                   F.col("booking_status").alias("_new_status")))

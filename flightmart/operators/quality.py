@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart.functions import booking_instant, round_price, surrogate_key
+from flightmart.operators.joins import skew_join
 
 VALID_STATUSES = ["Confirmed", "Cancelled", "Pending"]
 
@@ -24,14 +25,15 @@ def booking_validation(bookings: DataFrame, flights: DataFrame, passengers: Data
                        ) -> DataFrame:
     """Every booking row (copies included) with ``valid`` and the first rule it breaks.
 
-    The flight and passenger lookups join on ids; flights contribute their departure.
+    The flight and passenger lookups join on ids (``skew_join`` splits off the busiest
+    flights and passengers); flights contribute their departure.
     """
     t = booking_instant("booking_date")
     b = bookings.withColumn("_t", t)
     fl = flights.select("flight_id", F.col("departure_date").alias("_dep"),
                         F.lit(True).alias("_flight_known"))
     px = passengers.select("passenger_id", F.lit(True).alias("_pax_known"))
-    j = b.join(fl, "flight_id", "left").join(px, "passenger_id", "left")
+    j = skew_join(skew_join(b, fl, "flight_id", "left"), px, "passenger_id", "left")
     status = F.col("booking_status")
     reason = (F.when(F.col("flight_id").isNull() | F.col("passenger_id").isNull(), "null_key")
               .when(F.col("_t").isNull(), "bad_date")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flightmart import DEFAULT_BATCH
 from flightmart.functions import booking_instant, month_start, normalize_country_loose, route_label
+from flightmart.operators.joins import skew_join
 from flightmart.operators.ordered import global_rank
 from flightmart.plans.layers import Layers, confirmed, distinct_bookings
 from flightmart.plans.reports import MONEY, _money_sum, _money_sum_or_zero
@@ -213,10 +214,11 @@ def booking_sessions(bookings_once: DataFrame, gap_minutes: int = 30) -> DataFra
 def passenger_trip_chains(silver_bookings_once: DataFrame, flights: DataFrame,
                           min_minutes: int = 30, max_hours: int = 24) -> DataFrame:
     """Chain each passenger's confirmed flights into trips of connecting legs."""
-    legs = (confirmed(silver_bookings_once).where(F.col("passenger_id").isNotNull())
-            .select("passenger_id", "flight_id").distinct()
-            .join(flights.select("flight_id", "origin_airport_id", "destination_airport_id",
-                                 "departure_date", "arrival_date"), "flight_id")
+    pairs = (confirmed(silver_bookings_once).where(F.col("passenger_id").isNotNull())
+             .select("passenger_id", "flight_id").distinct())
+    legs = (skew_join(pairs, flights.select("flight_id", "origin_airport_id",
+                                            "destination_airport_id", "departure_date",
+                                            "arrival_date"), "flight_id")
             .where(F.col("arrival_date").isNotNull()
                    & F.col("origin_airport_id").isNotNull()
                    & F.col("destination_airport_id").isNotNull()))
@@ -247,7 +249,7 @@ def _booking_leads(bookings_once: DataFrame, flights: DataFrame) -> DataFrame:
     b = (bookings_once.select("booking_id", "flight_id", "booking_status", "ticket_price",
                               t.alias("t"))
          .where(F.col("t").isNotNull()))
-    joined = b.join(flights.select("flight_id", "departure_date"), "flight_id")
+    joined = skew_join(b, flights.select("flight_id", "departure_date"), "flight_id")
     seconds = F.unix_seconds("departure_date") - F.unix_seconds("t")
     return joined.withColumn("lead_days", F.floor(seconds / F.lit(86400)).cast("bigint"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightmart import DEFAULT_BATCH
 from flightmart.operators import generate as G
 from flightmart.operators import sketches as S
+from flightmart.operators.joins import skew_join
 from flightmart.operators.model import cancellation_risk
 from flightmart.plans.layers import Layers, confirmed, distinct_bookings
 from flightmart.session import new_run_folder, use_utc
@@ -23,8 +24,9 @@ def approx_distinct_passengers_per_route_job(spark: SparkSession, source_dir: st
 
 def approx_fare_quantiles_by_route_job(spark: SparkSession, source_dir: str) -> DataFrame:
     L = Layers(spark, source_dir, DEFAULT_BATCH)
-    rows = (confirmed(L.gold_bookings_once)
-            .join(L.gold_flight_unique.select("flight_id", "route"), "flight_id"))
+    rows = skew_join(confirmed(L.gold_bookings_once),
+                     L.gold_flight_unique.select("flight_id", "route"), "flight_id", "inner",
+                     L.hot_flights)
     return S.approx_fare_quantiles_by_route(rows)
 
 

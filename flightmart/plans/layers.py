@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flightmart import DEFAULT_BATCH
 from flightmart.functions import validate_batch
 from flightmart.operators import medallion as M
+from flightmart.operators.joins import hot_keys
 from flightmart.session import use_utc
 from flightmart.sources.tables import read_source
 
@@ -74,6 +75,16 @@ class Layers:
     def silver_bookings_once(self) -> DataFrame:
         return distinct_bookings(self.silver_booking)
 
+    @cached_property
+    def hot_flights(self) -> list:
+        """Flights holding a large share of booking rows, counted on the raw key column."""
+        return hot_keys(self.raw("booking"), "flight_id")
+
+    @cached_property
+    def hot_passengers(self) -> list:
+        """Passengers holding a large share of booking rows."""
+        return hot_keys(self.raw("booking"), "passenger_id")
+
 
 def distinct_bookings(df: DataFrame) -> DataFrame:
     """One row per booking_id.

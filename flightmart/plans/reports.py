@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart import DEFAULT_BATCH
+from flightmart.operators.joins import skew_join
 from flightmart.plans.layers import Layers, confirmed
 
 MONEY = "decimal(22,2)"
@@ -76,11 +77,14 @@ def booking_trend(gold_bookings_once: DataFrame) -> DataFrame:
 
 
 def booking_star(gold_bookings_once: DataFrame, silver_passengers: DataFrame,
-                 gold_flights_unique: DataFrame, silver_airlines: DataFrame) -> DataFrame:
+                 gold_flights_unique: DataFrame, silver_airlines: DataFrame,
+                 hot_flights: list | None = None, hot_passengers: list | None = None
+                 ) -> DataFrame:
     """Each gold booking with its passenger, flight, route and airline (left lookups).
 
-    Airlines are a fixed-size seed dimension that Catalyst broadcasts by its size check;
-    passengers and flights are joined on their keys, and AQE splits skewed partitions.
+    Airlines are a fixed-size seed dimension that Catalyst broadcasts by its size check.
+    Passengers and flights are joined with ``skew_join``: bookings of the busiest flights
+    and most frequent passengers meet a broadcast of those few rows, the rest shuffle.
     """
     pax = silver_passengers.select("passenger_id", "gender", "age")
     flights = gold_flights_unique.select("flight_id", "route", "airline_id",
@@ -89,9 +93,9 @@ def booking_star(gold_bookings_once: DataFrame, silver_passengers: DataFrame,
                                       F.col("country").alias("airline_country"))
     b = gold_bookings_once.select("booking_id", "booking_date", "booking_year", "ticket_price",
                                   "booking_status", "passenger_id", "flight_id")
-    joined = (b.join(pax, "passenger_id", "left")
-              .join(flights, "flight_id", "left")
-              .join(airlines, "airline_id", "left"))
+    joined = skew_join(b, pax, "passenger_id", "left", hot_passengers)
+    joined = skew_join(joined, flights, "flight_id", "left", hot_flights)
+    joined = joined.join(airlines, "airline_id", "left")
     return joined.select(
         "booking_id", "booking_date", "booking_year", "ticket_price", "booking_status",
         "passenger_id", "gender", "age", "flight_id", "route",
@@ -146,7 +150,7 @@ def booking_star_job(spark: SparkSession, source_dir: str, batch: str = DEFAULT_
                      ) -> DataFrame:
     L = Layers(spark, source_dir, batch)
     return booking_star(L.gold_bookings_once, L.silver_passenger, L.gold_flight_unique,
-                        L.silver_airline)
+                        L.silver_airline, L.hot_flights, L.hot_passengers)
 
 
 def passenger_kpis_job(spark: SparkSession, source_dir: str, batch: str = DEFAULT_BATCH

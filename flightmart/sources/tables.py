@@ -8,6 +8,8 @@ overwrites are not atomic: a failed write is repaired by rerunning the job.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,7 +93,8 @@ def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root
                 partition_by: list[str], widen: bool = False) -> DataFrame:
     """Replace the whole table ``layer.table`` at ``root/layer/table`` and read it back.
 
-    The table is created if absent. Rows are rebalanced on the partition columns first, so
+    The table is created if absent. The rows are checked against the stored schema first
+    (``_check_schema``). Rows are rebalanced on the partition columns first, so
     each partition folder gets a few evenly sized files instead of one per task.
     """
     ensure_database(spark, layer)
@@ -101,7 +104,7 @@ def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root
         # The name points at another folder: re-register it here. The external table's
         # old files are left where they are.
         spark.sql(f"DROP TABLE {name}")
-    ensure_table(spark, df, name, path, partition_by)
+    # The overwrite below creates the table when it is absent, with these partitions.
     shaped = _check_schema(spark, df, name, widen)
     if widen and spark.catalog.tableExists(name):
         # Partition columns go last in the catalog; keep the stored order.
@@ -127,13 +130,17 @@ def read_layer(spark: SparkSession, layer: str, table: str, batch: str | None =
 
 
 def stored_batches(spark: SparkSession, layer: str, table: str) -> list[str]:
-    """The distinct batch stamps a layer table holds.
+    """The distinct batch stamps a layer table holds, read from its partition folders.
 
-    A query over the partition column alone is answered from the file listing.
+    The file listing the scan would do anyway answers it; no rows are read.
     """
-    rows = (spark.table(table_name(layer, table)).select("batchrun_date").distinct()
-            .collect())
-    return sorted(r[0] for r in rows if r[0] is not None)
+    out = set()
+    for f in spark.table(table_name(layer, table)).inputFiles():
+        for part in f.split("/"):
+            key, sep, value = part.partition("=")
+            if sep and key == "batchrun_date":
+                out.add(unquote(value))
+    return sorted(out)
 
 
 def require_batch(spark: SparkSession, layer: str, tables: list[str], batch: str) -> None:
