@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions import booking_instant
 from flightmart.operators.joins import skew_join
-from flightmart.operators.ordered import prefix_max_before
+from flightmart.operators.ordered import keyed_sequence, prefix_max_before
 
 BOOKING_COLUMNS = ["booking_id", "flight_id", "passenger_id", "booking_date", "ticket_price",
                    "booking_status"]
@@ -98,14 +98,18 @@ def booking_status_history(bookings_once: DataFrame, changes: DataFrame) -> Data
                   F.lit(1).alias("_src"), "change_id"))
     first = b.select("booking_id", "booking_status", "valid_from", F.lit(0).alias("_src"),
                      F.lit(None).cast("bigint").alias("change_id"))
-    versions = first.unionByName(ch)
-    w = Window.partitionBy("booking_id").orderBy("_src", "valid_from", "change_id")
-    return versions.select(
-        "booking_id",
-        F.row_number().over(w).cast("int").alias("version"),
-        "booking_status", "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
-        F.lead("valid_from").over(w).isNull().alias("is_current"))
+    # The booking's own version sorts first whatever its time: it orders at the earliest
+    # representable instant, changes at their changed_at, ties by change_id.
+    versions = first.unionByName(ch).withColumn(
+        "_order_ts", F.when(F.col("_src") == 0, F.lit("0001-01-01 00:00:00").cast("timestamp"))
+        .otherwise(F.col("valid_from")))
+    asc = keyed_sequence(versions, "booking_id", "_order_ts", ["change_id"])
+    both = keyed_sequence(asc.withColumnRenamed("_pos", "version"), "booking_id", "_order_ts",
+                          ["change_id"], carry=["valid_from"], descending=True)
+    return both.select(
+        "booking_id", F.col("version").cast("int"), "booking_status", "valid_from",
+        F.col("_prev_valid_from").alias("valid_to"),
+        F.col("_prev_valid_from").isNull().alias("is_current"))
 
 
 def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,
@@ -140,11 +144,10 @@ def price_change_audit(bookings_once: DataFrame, changes: DataFrame) -> DataFram
           .where(F.col("ticket_price").isNotNull())
           .select("booking_id", "change_id", "changed_at",
                   F.col("ticket_price").alias("new_price")))
-    w = Window.partitionBy("booking_id").orderBy("changed_at", "change_id")
-    seq = (ch.join(b, "booking_id")
-           .withColumn("_rn", F.row_number().over(w))
-           .withColumn("old_price", F.when(F.col("_rn") == 1, F.col("_own"))
-                       .otherwise(F.lag("new_price").over(w))))
+    seq = (keyed_sequence(ch.join(b, "booking_id"), "booking_id", "changed_at", ["change_id"],
+                          carry=["new_price"])
+           .withColumn("old_price", F.when(F.col("_pos") == 1, F.col("_own"))
+                       .otherwise(F.col("_prev_new_price"))))
     changed = ~F.col("new_price").eqNullSafe(F.col("old_price"))
     return (seq.where(changed)
             .select("booking_id", "change_id", "changed_at", "old_price", "new_price",

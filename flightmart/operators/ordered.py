@@ -92,3 +92,60 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     out = local.join(F.broadcast(earlier), _PID, "left")
     best = F.greatest(F.col("_local_max"), F.col("_before"))
     return out.withColumn(out_col, best).drop(_PID, "_local_max", "_before")
+
+
+BUCKET = "_bucket"
+DAY_MICROS = 86_400_000_000
+
+
+def keyed_sequence(df: DataFrame, key: str, ts: str, ties: list[str],
+                   carry: list[str] = (), running_sum: list[str] = (),
+                   bucket_micros: int = DAY_MICROS, descending: bool = False) -> DataFrame:
+    """Position, previous-row values and running sums within each key, in (ts, ties) order.
+
+    Adds ``_pos`` (1, 2, ... within the key), ``_prev_<c>`` for each ``carry`` column (the
+    previous row's value; NULL for the first row) and ``_sum_<c>`` for each ``running_sum``
+    column (the sum up to and including the row). ``ts`` must not be NULL. With
+    ``descending`` the order is reversed, so ``_prev_<c>`` is the next row's value.
+
+    Rather than one window per key, which puts a key holding a third of all rows on one
+    task, rows are windowed per (key, time bucket); each bucket then takes its offset,
+    running-sum start and previous row from the buckets before it, through a window over
+    per-bucket summaries (one row per key and bucket).
+    """
+    cols = [F.col(ts)] + [F.col(c) for c in ties]
+    order = [c.desc() for c in cols] if descending else cols
+    b = df.withColumn(BUCKET, F.floor(F.unix_micros(ts) / F.lit(bucket_micros)))
+    w_local = Window.partitionBy(key, BUCKET).orderBy(*order)
+    upto = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = b.withColumn("_lpos", F.row_number().over(w_local))
+    for c in carry:
+        local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w_local))
+    for c in running_sum:
+        local = local.withColumn(f"_lsum_{c}", F.sum(c).over(upto))
+    last = F.struct(*cols)
+    pick_last = F.min_by if descending else F.max_by
+    summary = b.groupBy(key, BUCKET).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[pick_last(c, last).alias(f"_last_{c}") for c in carry],
+        *[F.sum(c).alias(f"_bsum_{c}") for c in running_sum])
+    w_b = Window.partitionBy(key).orderBy(F.col(BUCKET).desc() if descending
+                                          else F.col(BUCKET))
+    before = w_b.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        key, BUCKET,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        *[F.lag(f"_last_{c}").over(w_b).alias(f"_blast_{c}") for c in carry],
+        *[F.coalesce(F.sum(f"_bsum_{c}").over(before), F.lit(0)).alias(f"_bstart_{c}")
+          for c in running_sum])
+    out = local.join(summary, [key, BUCKET])
+    out = out.withColumn("_pos", F.col("_offset") + F.col("_lpos"))
+    for c in carry:
+        out = out.withColumn(f"_prev_{c}", F.when(F.col("_lpos") == 1, F.col(f"_blast_{c}"))
+                             .otherwise(F.col(f"_lprev_{c}")))
+    for c in running_sum:
+        out = out.withColumn(f"_sum_{c}", F.col(f"_bstart_{c}") + F.col(f"_lsum_{c}"))
+    drop = ([BUCKET, "_lpos", "_offset"] + [f"_lprev_{c}" for c in carry]
+            + [f"_blast_{c}" for c in carry] + [f"_lsum_{c}" for c in running_sum]
+            + [f"_bstart_{c}" for c in running_sum])
+    return out.drop(*drop)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightmart import DEFAULT_BATCH
 from flightmart.functions import booking_instant, month_start, normalize_country_loose, route_label
 from flightmart.operators.joins import skew_join
-from flightmart.operators.ordered import global_rank
+from flightmart.operators.ordered import global_rank, keyed_sequence
 from flightmart.plans.layers import Layers, confirmed, distinct_bookings
 from flightmart.plans.reports import MONEY, _money_sum, _money_sum_or_zero
 from flightmart.session import use_utc
@@ -198,12 +198,14 @@ def booking_sessions(bookings_once: DataFrame, gap_minutes: int = 30) -> DataFra
         "string" else F.col("booking_date").cast("timestamp")
     rows = (bookings_once.select("booking_id", "passenger_id", "booking_status", t.alias("t"))
             .where(F.col("passenger_id").isNotNull() & F.col("t").isNotNull()))
-    w = Window.partitionBy("passenger_id").orderBy("t", "booking_id")
-    gap = F.unix_micros("t") - F.unix_micros(F.lag("t").over(w))
-    starts = rows.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Per-passenger order without a per-passenger window (see keyed_sequence).
+    seq = keyed_sequence(rows, "passenger_id", "t", ["booking_id"], carry=["t"])
+    gap = F.unix_micros("t") - F.unix_micros("_prev_t")
+    starts = (seq.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)),
+                                            1).otherwise(0))
+              .drop("_pos", "_prev_t"))
+    numbered = keyed_sequence(starts, "passenger_id", "t", ["booking_id"],
+                              running_sum=["_new"]).withColumnRenamed("_sum__new", "_session")
     return (numbered.groupBy("passenger_id", "_session")
             .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),
                  F.count(F.lit(1)).alias("bookings"),
@@ -222,16 +224,17 @@ def passenger_trip_chains(silver_bookings_once: DataFrame, flights: DataFrame,
             .where(F.col("arrival_date").isNotNull()
                    & F.col("origin_airport_id").isNotNull()
                    & F.col("destination_airport_id").isNotNull()))
-    w = Window.partitionBy("passenger_id").orderBy("departure_date", "flight_id")
-    prev_dest = F.lag("destination_airport_id").over(w)
-    prev_arr = F.lag("arrival_date").over(w)
-    wait = F.unix_micros("departure_date") - F.unix_micros(prev_arr)
-    continues = ((F.col("origin_airport_id") == prev_dest)
+    seq = keyed_sequence(legs, "passenger_id", "departure_date", ["flight_id"],
+                         carry=["destination_airport_id", "arrival_date"])
+    wait = F.unix_micros("departure_date") - F.unix_micros("_prev_arrival_date")
+    continues = ((F.col("origin_airport_id") == F.col("_prev_destination_airport_id"))
                  & (wait >= F.lit(min_minutes * 60_000_000))
                  & (wait <= F.lit(max_hours * 3_600_000_000)))
-    flagged = legs.withColumn("_new", F.when(continues, 0).otherwise(1))
-    numbered = flagged.withColumn(
-        "trip_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    flagged = (seq.withColumn("_new", F.when(continues, 0).otherwise(1))
+               .drop("_pos", "_prev_destination_airport_id", "_prev_arrival_date"))
+    numbered = (keyed_sequence(flagged, "passenger_id", "departure_date", ["flight_id"],
+                               running_sum=["_new"])
+                .withColumn("trip_no", F.col("_sum__new").cast("int")))
     first = F.struct("departure_date", "flight_id")
     return (numbered.groupBy("passenger_id", "trip_no")
             .agg(F.count(F.lit(1)).cast("int").alias("legs"),
