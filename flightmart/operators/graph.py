@@ -23,6 +23,14 @@ def flight_edges(flights: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("w")))
 
 
+def flight_nodes(flights: DataFrame) -> DataFrame:
+    """Every non-NULL origin or destination id, including those of flights whose other
+    end is NULL (which are not edges)."""
+    return (flights.select(F.col("origin_airport_id").alias("id"))
+            .unionByName(flights.select(F.col("destination_airport_id").alias("id")))
+            .where(F.col("id").isNotNull()).distinct())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
                          ) -> DataFrame:
     """Undirected components: each node labelled with the smallest node id it reaches.
@@ -52,9 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
 def route_network_components(airports: DataFrame, flights: DataFrame) -> DataFrame:
     """Components of the undirected flight graph over all known and referenced airports."""
     edges = flight_edges(flights)
-    nodes = (airports.select(F.col("airport_id").alias("id"))
-             .unionByName(edges.select(F.col("src").alias("id")))
-             .unionByName(edges.select(F.col("dst").alias("id")))
+    nodes = (airports.select(F.col("airport_id").alias("id")).unionByName(flight_nodes(flights))
              .where(F.col("id").isNotNull()).distinct())
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("component_size"))
@@ -64,11 +70,12 @@ def route_network_components(airports: DataFrame, flights: DataFrame) -> DataFra
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 1000) -> DataFrame:
+             max_iter: int = 1000, nodes: DataFrame | None = None) -> DataFrame:
     """PageRank over weighted directed edges; dangling nodes spread their rank evenly.
 
     rank(v) = (1-d)/N + d * (Σ_a rank(a) w(a,v) / out(a) + Σ_dangling rank / N), iterated
-    from the uniform vector until no rank moves by more than ``tol``.
+    from the uniform vector until no rank moves by more than ``tol``. ``nodes`` (column
+    ``id``) may add nodes without edges; by default the nodes are the edges' endpoints.
 
     Ranks always sum to 1, so the dangling mass is 1 minus the rank that flowed along
     edges; that sum is a window over the node set, whose size is bounded by the airports.
@@ -77,8 +84,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    nodes = (edges.select(F.col("src").alias("id")).unionByName(
-        edges.select(F.col("dst").alias("id"))).distinct()).checkpoint(eager=True)
+    ends = edges.select(F.col("src").alias("id")).unionByName(
+        edges.select(F.col("dst").alias("id")))
+    if nodes is not None:
+        ends = ends.unionByName(nodes.select("id"))
+    nodes = ends.distinct().checkpoint(eager=True)
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     trans = (edges.join(out, "src")
@@ -107,7 +117,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
 def airport_rank(flights: DataFrame) -> DataFrame:
     """PageRank of airports over the route graph weighted by flight counts."""
-    return pagerank(flight_edges(flights)).select(F.col("id").alias("airport_id"), "rank")
+    return pagerank(flight_edges(flights), nodes=flight_nodes(flights)).select(
+        F.col("id").alias("airport_id"), "rank")
 
 
 def min_hops(edges: DataFrame, max_hops: int = 1000) -> DataFrame:

@@ -28,17 +28,20 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
              max_keys: int = MAX_HOT_KEYS) -> list:
     """Keys holding more than ``share`` of the non-NULL rows (at most ``max_keys``).
 
-    Counts per key combine map-side; only the row total and the few hot keys reach the
-    driver.
+    One Spark job: counts per key combine map-side, then the ``max_keys`` largest counts
+    and the row total come back together; only those reach the driver.
     """
     counts = (df.select(key).where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0]
-    if not total:
+    top = (counts.orderBy(F.col("_n").desc()).limit(max_keys)
+           .select(F.col(key).alias("_k"), "_n", F.lit(False).alias("_total")))
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(None).cast(dict(counts.dtypes)[key]).alias("_k"), "_n", F.lit(True).alias("_total"))
+    rows = top.unionByName(total).collect()
+    grand = next((r["_n"] for r in rows if r["_total"]), None)
+    if not grand:
         return []
-    rows = (counts.where(F.col("_n") > F.lit(total * share))
-            .orderBy(F.col("_n").desc()).limit(max_keys).collect())
-    return [r[0] for r in rows]
+    return [r["_k"] for r in rows if not r["_total"] and r["_n"] > grand * share]
 
 
 def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import booking_instant
-from flightmart.operators.joins import skew_join
+from flightmart.operators.joins import hot_keys, skew_join
 from flightmart.session import checkpoint_root
 
 NUMERIC_FEATURES = ["lead_days", "booked_days", "price", "log_price", "booking_hour",
@@ -36,7 +36,10 @@ def booking_features(bookings_once: DataFrame, flights: DataFrame, passengers: D
                         F.col("destination_airport_id").alias("_d"))
     px = passengers.select("passenger_id", F.col("dob").alias("_dob"),
                            F.col("gender").alias("_g"))
-    j = skew_join(skew_join(b, fl, "flight_id", "left"), px, "passenger_id", "left")
+    hot_f = hot_keys(bookings_once, "flight_id")
+    hot_p = hot_keys(bookings_once, "passenger_id")
+    j = skew_join(skew_join(b, fl, "flight_id", "left", hot_f), px, "passenger_id", "left",
+                  hot_p)
     lead = (F.unix_seconds("_dep") - F.unix_seconds("t")) / F.lit(86400.0)
     price = F.coalesce(F.col("ticket_price"), F.lit(0.0))
     status = F.lower(F.trim(F.col("booking_status")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart.functions import booking_instant, round_price, surrogate_key
-from flightmart.operators.joins import skew_join
+from flightmart.operators.joins import hot_keys, skew_join
 
 VALID_STATUSES = ["Confirmed", "Cancelled", "Pending"]
 
@@ -21,7 +21,8 @@ BOOKING_RULES = ["null_key", "bad_date", "bad_price", "bad_status", "unknown_fli
                  "unknown_passenger", "after_departure"]
 
 
-def booking_validation(bookings: DataFrame, flights: DataFrame, passengers: DataFrame
+def booking_validation(bookings: DataFrame, flights: DataFrame, passengers: DataFrame,
+                       hot_flights: list | None = None, hot_passengers: list | None = None
                        ) -> DataFrame:
     """Every booking row (copies included) with ``valid`` and the first rule it breaks.
 
@@ -33,7 +34,11 @@ def booking_validation(bookings: DataFrame, flights: DataFrame, passengers: Data
     fl = flights.select("flight_id", F.col("departure_date").alias("_dep"),
                         F.lit(True).alias("_flight_known"))
     px = passengers.select("passenger_id", F.lit(True).alias("_pax_known"))
-    j = skew_join(skew_join(b, fl, "flight_id", "left"), px, "passenger_id", "left")
+    hot_flights = hot_keys(bookings, "flight_id") if hot_flights is None else hot_flights
+    hot_passengers = (hot_keys(bookings, "passenger_id") if hot_passengers is None
+                      else hot_passengers)
+    j = skew_join(skew_join(b, fl, "flight_id", "left", hot_flights),
+                  px, "passenger_id", "left", hot_passengers)
     status = F.col("booking_status")
     reason = (F.when(F.col("flight_id").isNull() | F.col("passenger_id").isNull(), "null_key")
               .when(F.col("_t").isNull(), "bad_date")
@@ -65,7 +70,7 @@ def flight_validation(flights: DataFrame, airlines: DataFrame, airports: DataFra
          .join(d, "destination_airport_id", "left"))
     number_ok = (F.col("_code").isNotNull() & F.col("flight_number").isNotNull()
                  & (F.substring("flight_number", 1, F.length("_code")) == F.col("_code"))
-                 & F.expr("substring(flight_number, length(_code) + 1)").rlike(r"^[0-9]{3,4}$"))
+                 & F.expr("substring(flight_number, length(_code) + 1)").rlike(r"^[0-9]{3,4}\z"))
     out = j.select(
         "flight_id",
         F.col("_airline_known").isNull().alias("unknown_airline"),

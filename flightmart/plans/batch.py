@@ -8,6 +8,7 @@ as ``silver.<table>`` and ``gold.<table>`` at ``<root>/<layer>/<table>``.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from flightmart.sources.tables import (
     write_table,
 )
 
+LOG = logging.getLogger("flightmart")
+
 TABLE_NAMES = ("airline", "airport", "passenger", "flight", "booking")
 LAYERS = ("silver", "gold")
 
@@ -98,8 +101,18 @@ def refresh(spark: SparkSession, layer: str, table: str, batch: str, root: str,
         df = silver_frame(spark, bronze, table, batch)
     else:
         df = gold_frame(spark, table, batch, unique_flights)
-    return write_table(spark, df, layer, stored_name(table), root, partition_columns(table),
-                       widen=(layer == "gold" and table == "flight"))
+    written = write_table(spark, df, layer, stored_name(table), root,
+                          partition_columns(table), widen=(layer == "gold" and table == "flight"))
+    if layer == "silver" and table == "booking":
+        LOG.info("silver f_booking %s: %d rows with an unparseable booking date", batch,
+                 unparsed_booking_dates(written))
+    return written
+
+
+def unparsed_booking_dates(silver_bookings: DataFrame) -> int:
+    """Rows whose booking date could not be parsed; they sit in the NULL booking_year
+    partition, so only that folder is read."""
+    return silver_bookings.where(F.col("booking_year").isNull()).count()
 
 
 def refresh_table(spark: SparkSession, source_dir: str | None, layer: str, table_name: str,

@@ -3,6 +3,8 @@ collision reports, de-duplication and layer reconciliation."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ def booking_validation_job(spark: SparkSession, source_dir: str, out_dir: str |
     checked.where("valid").select(*cols).write.mode("overwrite").parquet(f"{out_dir}/valid")
     (checked.where("not valid").select(*cols, "reason").write.mode("overwrite")
      .parquet(f"{out_dir}/quarantine"))
+    counts = {r["reason"]: r["rows"] for r in booking_validation_counts(spark, out_dir).collect()}
+    logging.getLogger("flightmart").info("booking validation rows per reason: %s", counts)
     valid = spark.read.parquet(f"{out_dir}/valid").select(
         "booking_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(f"{out_dir}/quarantine").select(

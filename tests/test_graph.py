@@ -15,7 +15,9 @@ def edges_of(spark, folder):
 
 def test_pagerank_matches_power_iteration(spark, data_dir):
     flights, edges = edges_of(spark, str(data_dir / "sf0.001"))
-    nodes = sorted({s for s, _, _ in edges} | {d for _, d, _ in edges})
+    ends = flights.select("origin_airport_id", "destination_airport_id").collect()
+    # Ids on flights whose other end is NULL are nodes too, without those edges.
+    nodes = sorted({v for r in ends for v in r if v is not None})
     ix = {v: i for i, v in enumerate(nodes)}
     n = len(nodes)
     out = defaultdict(float)
