@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import changes as C
@@ -22,7 +24,9 @@ def booking_change_merge_job(spark: SparkSession, source_dir: str, store: str |
     """Upsert the whole change feed into a stored current-booking table and read it back."""
     bookings, changes = _inputs(spark, source_dir)
     store = store or upsert.new_store(new_run_folder(spark, "booking_change_merge"))
-    upsert.merge_changes(spark, store, bookings, changes)
+    result = upsert.merge_changes(spark, store, bookings, changes)
+    logging.getLogger("flightmart").info("change merge ignored %d changes naming no booking",
+                                         result["ignored_changes"])
     return upsert.read_current(spark, store)
 
 

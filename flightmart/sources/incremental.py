@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions import booking_instant
+from flightmart.sources.records import commit_record, latest_record
 
 MARK_FILE = "_load_mark"
 SLICES = "slices"
@@ -27,17 +28,14 @@ NO_MARK = "none"
 
 def watermark_read(spark: SparkSession, state_dir: str) -> _dt.datetime | None:
     """The committed mark, or None before the first commit."""
-    try:
-        rows = spark.read.schema("lastload timestamp").json(f"{state_dir}/{MARK_FILE}").collect()
-    except Exception:
-        return None
-    return rows[0]["lastload"] if rows else None
+    rec = latest_record(spark, f"{state_dir}/{MARK_FILE}", "lastload timestamp")
+    return None if rec is None else rec["lastload"]
 
 
 def watermark_commit(spark: SparkSession, state_dir: str, hi: _dt.datetime) -> None:
-    """Store ``hi`` as the new mark (one JSON record)."""
-    (spark.createDataFrame([(hi,)], "lastload timestamp").coalesce(1)
-     .write.mode("overwrite").json(f"{state_dir}/{MARK_FILE}"))
+    """Store ``hi`` as the new mark: a one-field JSON record ``lastload``, written as a new
+    version so that a crash during the commit leaves the previous mark readable."""
+    commit_record(spark, f"{state_dir}/{MARK_FILE}", (hi,), "lastload timestamp")
 
 
 def watermark_latest(source: DataFrame, time_col: F.Column) -> _dt.datetime | None:

@@ -1,14 +1,26 @@
-"""A keyed current-booking table on Parquet, maintained by upsert.
-
-Without a transactional table format, each merge writes a new version folder holding the
-per-booking state and the ids of every change applied so far, and then commits by
-rewriting a one-row pointer. Readers follow the pointer, so a merge that fails before its
-commit leaves the previous version current, and rerunning it is safe: changes already
-applied (by change_id) are skipped, and new bookings are inserted once.
+"""A keyed current-booking table on Parquet, maintained by upsert with merge-on-read.
+
+Layout under the store folder:
+
+* ``base/<version>/state``: the compacted table, one row per booking with its booking
+  columns and change state (last status change, last price change, last change time, count);
+* ``base/<version>/applied``: the change ids folded into that state;
+* ``log/epoch=<id>``: the distinct changes of one merge (a micro-batch, or a batch feed);
+* ``_current``: versioned pointer records naming the base version and the log epochs it
+  folded (see ``flightmart.sources.records``).
+
+A merge appends one log epoch, so its cost follows the batch, not the table. Writing an
+epoch replaces that epoch's folder, so a replayed micro-batch writes the same rows again.
+Reading folds the unfolded epochs into the base on the fly; ``compact`` writes the folded
+result as a new base version and commits it by rewriting the pointer, so a failed compaction
+leaves the previous version current. The fold is an ordered max per booking, de-duplicated
+by change_id against the applied ids, so folding an epoch twice, or in any order, changes
+nothing.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,86 +32,149 @@ from flightmart.operators.changes import (
     change_state,
     distinct_changes,
 )
+from flightmart.sources.records import commit_record, latest_record
 
 POINTER = "_current"
+LOG = "log"
+STATE_COLUMNS = ["status_key", "price_key", "last_changed_at", "changes"]
+CHANGE_COLUMNS = ["change_id", "booking_id", "booking_status", "ticket_price", "changed_at"]
 
 
-def _pointer(spark: SparkSession, store: str) -> dict | None:
-    try:
-        rows = spark.read.json(f"{store}/{POINTER}").collect()
-    except Exception:
-        return None
-    return rows[0].asDict() if rows else None
+def new_store(root: str) -> str:
+    return f"{root.rstrip('/')}/current_booking-{uuid.uuid4().hex[:12]}"
 
 
-def current_version_path(spark: SparkSession, store: str) -> str | None:
-    p = _pointer(spark, store)
-    return None if p is None else p["path"]
-
+POINTER_SCHEMA = "base string, folded array<string>"
 
-def read_state(spark: SparkSession, store: str) -> DataFrame | None:
-    path = current_version_path(spark, store)
-    return None if path is None else spark.read.parquet(f"{path}/state")
 
+def _pointer(spark: SparkSession, store: str) -> dict | None:
+    return latest_record(spark, f"{store}/{POINTER}", POINTER_SCHEMA)
 
-def read_current(spark: SparkSession, store: str) -> DataFrame:
-    """The current bookings: booking columns with their changes applied."""
-    state = read_state(spark, store)
-    if state is None:
-        raise FileNotFoundError(f"no committed version in {store}")
-    return _current_from_state(state)
 
+def _commit(spark: SparkSession, store: str, base: str, folded: list[str]) -> None:
+    commit_record(spark, f"{store}/{POINTER}", (base, sorted(folded)), POINTER_SCHEMA)
 
-def _current_from_state(state: DataFrame) -> DataFrame:
-    keys = state.select("booking_id", "status_key", "price_key", "last_changed_at", "changes")
-    base = state.select(*BOOKING_COLUMNS)
-    return apply_state(base, keys)
 
+def initialize(spark: SparkSession, store: str, bookings_once: DataFrame) -> None:
+    """Create the store from the bookings, with no change applied yet."""
+    base = f"{store}/base/{uuid.uuid4().hex[:12]}"
+    state = bookings_once.select(*BOOKING_COLUMNS)
+    for c, t in [("status_key", "struct<changed_at:timestamp,change_id:bigint,v:string>"),
+                 ("price_key", "struct<changed_at:timestamp,change_id:bigint,v:double>"),
+                 ("last_changed_at", "timestamp"), ("changes", "bigint")]:
+        state = state.withColumn(c, F.lit(None).cast(t))
+    state.write.mode("overwrite").parquet(f"{base}/state")
+    spark.createDataFrame([], "change_id bigint").write.mode("overwrite").parquet(
+        f"{base}/applied")
+    _commit(spark, store, base, [])
 
-def merge_changes(spark: SparkSession, store: str, bookings_once: DataFrame,
-                  changes: DataFrame) -> dict:
-    """Upsert bookings and a batch of changes into the store; returns merge counts.
 
-    Bookings not yet stored are inserted; changes are de-duplicated by change_id, those
-    already applied are skipped, those naming no stored booking are counted and ignored,
-    and the rest are folded into each booking's state.
-    """
-    old_path = current_version_path(spark, store)
-    state_cols = ["status_key", "price_key", "last_changed_at", "changes"]
-    if old_path is None:
-        old = None
-        applied = spark.createDataFrame([], "change_id bigint")
-    else:
-        old = spark.read.parquet(f"{old_path}/state")
-        applied = spark.read.parquet(f"{old_path}/applied")
-    books = bookings_once.select(*BOOKING_COLUMNS)
-    if old is None:
-        base = books.select(*BOOKING_COLUMNS)
-        base_state = None
-    else:
-        new_books = books.join(old.select("booking_id"), "booking_id", "left_anti")
-        base = old.select(*BOOKING_COLUMNS).unionByName(new_books)
-        base_state = old.select("booking_id", *state_cols)
-    fresh = distinct_changes(changes).join(applied, "change_id", "left_anti")
-    known = fresh.join(base.select("booking_id"), "booking_id", "left_semi")
+def insert_bookings(spark: SparkSession, store: str, bookings_once: DataFrame) -> int:
+    """Add bookings the store does not hold yet (a new base version); returns how many."""
+    p = _pointer(spark, store)
+    if p is None:
+        initialize(spark, store, bookings_once)
+        return spark.read.parquet(f"{_pointer(spark, store)['base']}/state").count()
+    old = spark.read.parquet(f"{p['base']}/state")
+    new = (bookings_once.select(*BOOKING_COLUMNS)
+           .join(old.select("booking_id"), "booking_id", "left_anti"))
+    if new.limit(1).count() == 0:
+        return 0
+    for c in STATE_COLUMNS:
+        new = new.withColumn(c, F.lit(None).cast(dict(old.dtypes)[c]))
+    base = f"{store}/base/{uuid.uuid4().hex[:12]}"
+    old.unionByName(new).write.mode("overwrite").parquet(f"{base}/state")
+    spark.read.parquet(f"{p['base']}/applied").write.mode("overwrite").parquet(
+        f"{base}/applied")
+    _commit(spark, store, base, list(p["folded"]))
+    return spark.read.parquet(f"{base}/state").count() - old.count()
+
+
+def append_changes(spark: SparkSession, store: str, changes: DataFrame,
+                   epoch: int | None = None) -> str:
+    """Write one merge's distinct changes as a log epoch (replacing it if it exists)."""
+    name = f"epoch={epoch if epoch is not None else time.time_ns()}"
+    (distinct_changes(changes.select(*CHANGE_COLUMNS))
+     .write.mode("overwrite").parquet(f"{store}/{LOG}/{name}"))
+    return name
+
+
+def _log_epochs(spark: SparkSession, store: str) -> list[str]:
+    try:
+        files = spark.read.parquet(f"{store}/{LOG}").inputFiles()
+    except Exception:
+        return []
+    out = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith("epoch="):
+                out.add(part)
+    return sorted(out)
+
+
+def _folded_state(spark: SparkSession, store: str):
+    """The base state with every unfolded log epoch folded in, the applied ids after the
+    fold, the epochs it covers and the count of changes naming no booking."""
+    p = _pointer(spark, store)
+    if p is None:
+        raise FileNotFoundError(f"no committed version in {store}")
+    state = spark.read.parquet(f"{p['base']}/state")
+    applied = spark.read.parquet(f"{p['base']}/applied")
+    epochs = [e for e in _log_epochs(spark, store) if e not in set(p["folded"])]
+    if not epochs:
+        return state, applied, list(p["folded"]), None
+    log = spark.read.schema(", ".join(
+        ["change_id bigint", "booking_id bigint", "booking_status string",
+         "ticket_price double", "changed_at timestamp"])).parquet(
+        *[f"{store}/{LOG}/{e}" for e in epochs])
+    fresh = distinct_changes(log).join(applied, "change_id", "left_anti")
+    known = fresh.join(state.select("booking_id"), "booking_id", "left_semi")
+    unknown = fresh.join(state.select("booking_id"), "booking_id", "left_anti")
     delta = change_state(known)
-    if base_state is not None:
-        delta = (base_state.unionByName(delta)
-                 .groupBy("booking_id")
-                 .agg(F.max("status_key").alias("status_key"),
-                      F.max("price_key").alias("price_key"),
-                      F.max("last_changed_at").alias("last_changed_at"),
-                      F.sum("changes").alias("changes")))
-    state = base.join(delta, "booking_id", "left")
-    version = f"{store}/v-{uuid.uuid4().hex[:12]}"
-    state.write.mode("overwrite").parquet(f"{version}/state")
-    (applied.unionByName(known.select("change_id"))
-     .write.mode("overwrite").parquet(f"{version}/applied"))
-    ignored = fresh.join(base.select("booking_id"), "booking_id", "left_anti").count()
-    spark.createDataFrame([(version, ignored)], "path string, ignored bigint") \
-        .coalesce(1).write.mode("overwrite").json(f"{store}/{POINTER}")
-    return {"path": version, "ignored_changes": ignored}
+    merged = (state.select("booking_id", *STATE_COLUMNS).unionByName(delta)
+              .groupBy("booking_id")
+              .agg(F.max("status_key").alias("status_key"),
+                   F.max("price_key").alias("price_key"),
+                   F.max("last_changed_at").alias("last_changed_at"),
+                   F.sum("changes").alias("changes")))
+    folded = state.select(*BOOKING_COLUMNS).join(merged, "booking_id", "left")
+    return (folded, applied.unionByName(known.select("change_id")),
+            sorted(set(p["folded"]) | set(epochs)), unknown)
+
+
+def compact(spark: SparkSession, store: str) -> dict:
+    """Fold the unfolded log epochs into a new base version and commit it."""
+    state, applied, folded, unknown = _folded_state(spark, store)
+    if unknown is None:
+        return {"ignored_changes": 0, "folded": folded}
+    base = f"{store}/base/{uuid.uuid4().hex[:12]}"
+    state.write.mode("overwrite").parquet(f"{base}/state")
+    applied.write.mode("overwrite").parquet(f"{base}/applied")
+    ignored = unknown.count()
+    _commit(spark, store, base, folded)
+    return {"ignored_changes": ignored, "folded": folded}
+
+
+def merge_changes(spark: SparkSession, store: str, bookings_once: DataFrame | None,
+                  changes: DataFrame, epoch: int | None = None, compact_now: bool = True
+                  ) -> dict:
+    """Upsert: insert bookings the store lacks, append the changes, optionally compact.
+
+    Changes naming no stored booking are ignored and counted at compaction.
+    """
+    if bookings_once is not None:
+        insert_bookings(spark, store, bookings_once)
+    append_changes(spark, store, changes, epoch)
+    return compact(spark, store) if compact_now else {}
 
 
-def new_store(root: str) -> str:
-    return f"{root.rstrip('/')}/current_booking-{uuid.uuid4().hex[:12]}"
+def read_current(spark: SparkSession, store: str) -> DataFrame:
+    """The current bookings: booking columns with every change so far applied."""
+    state, _, _, _ = _folded_state(spark, store)
+    return apply_state(state.select(*BOOKING_COLUMNS),
+                       state.select("booking_id", *STATE_COLUMNS))
+
+
+def current_version_path(spark: SparkSession, store: str) -> str | None:
+    p = _pointer(spark, store)
+    return None if p is None else p["base"]

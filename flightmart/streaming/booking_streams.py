@@ -9,9 +9,9 @@ restarts where it left off without losing or repeating rows:
 * ``hourly_booking_counts``: de-duplicated bookings counted per UTC hour of booking time.
   Late rows update their own hour however late they arrive, so there is no watermark; the
   aggregate state holds one row per hour, and each micro-batch rewrites the result.
-* ``upsert_changes``: the change feed applied per micro-batch to the versioned
-  current-booking store; re-running a micro-batch is a no-op because applied change ids are
-  stored with each version.
+* ``upsert_changes``: each micro-batch of the change feed is appended to the current-booking
+  store's change log under its batch id (a replayed batch rewrites the same epoch), and
+  the store folds the log into the table on read and on compaction.
 
 At scale, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
 the booking_id state lives on executor disk rather than on the heap.
@@ -104,16 +104,20 @@ def hourly_booking_counts(spark: SparkSession, source_path: str, result_path: st
 
 def upsert_changes(spark: SparkSession, bookings_once: DataFrame, change_path: str,
                    store: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                   available_now: bool = True):
-    """Apply the change feed to the current-booking store, one merge per micro-batch."""
+                   available_now: bool = True, compact_every: int = 0):
+    """Apply the change feed to the current-booking store, one log epoch per micro-batch.
+
+    The store starts from the bookings when it has no version yet. With ``compact_every``
+    set, every that many micro-batches the log is folded into a new base version.
+    """
     if upsert.current_version_path(spark, store) is None:
-        # Start from the bookings themselves, so the table exists before any change.
-        upsert.merge_changes(spark, store, bookings_once,
-                             spark.createDataFrame([], CHANGE_SCHEMA))
+        upsert.initialize(spark, store, bookings_once)
     stream = change_stream(spark, change_path, max_files_per_trigger)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert.merge_changes(spark, store, bookings_once, batch)
+        upsert.append_changes(spark, store, batch, epoch=epoch_id)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            upsert.compact(spark, store)
 
     writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
