@@ -14,17 +14,38 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Settings for a large cluster reading tens of terabytes: many initial shuffle partitions
+# that AQE coalesces to ~256 MB each, skew splitting, larger scan splits, dimension
+# broadcasts up to 64 MB, and streaming state in RocksDB on executor disk.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(app_name: str = "flightmart", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, cluster: bool = False
+                  ) -> SparkSession:
     """Create (or reuse) a session configured for the pipeline.
 
     AQE re-plans joins and coalesces shuffle partitions at run time; its skew-join rule splits
     the partitions of hot keys, such as the flight that carries a tenth of all bookings.
+    ``cluster`` adds ``CLUSTER_CONF``; the cluster must also name a shared
+    ``spark.checkpoint.dir``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if cluster:
+        for key, value in CLUSTER_CONF.items():
+            builder = builder.config(key, value)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
