@@ -4,6 +4,7 @@ inside whole-stage code generation with no Python on the executors."""
 from flightmart.functions.columns import (
     age_years,
     booking_instant,
+    date_of,
     decode_gender,
     duration_minutes,
     full_name,
@@ -16,12 +17,15 @@ from flightmart.functions.columns import (
     route_label,
     surrogate_key,
     time_of,
+    to_zone,
     validate_batch,
+    year_of,
 )
 
 __all__ = [
     "age_years",
     "booking_instant",
+    "date_of",
     "decode_gender",
     "duration_minutes",
     "full_name",
@@ -34,5 +38,7 @@ __all__ = [
     "route_label",
     "surrogate_key",
     "time_of",
+    "to_zone",
     "validate_batch",
+    "year_of",
 ]

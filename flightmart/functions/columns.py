@@ -96,6 +96,21 @@ def booking_instant(c) -> Column:
     )
 
 
+def date_of(c) -> Column:
+    """The (UTC) calendar date of an instant."""
+    return _c(c).cast("date")
+
+
+def year_of(c) -> Column:
+    """The calendar year of a date or instant."""
+    return F.year(_c(c))
+
+
+def to_zone(c, tz: str = "UTC") -> Column:
+    """Shift a UTC instant to wall-clock time in ``tz`` (UTC leaves it unchanged)."""
+    return F.from_utc_timestamp(_c(c), tz)
+
+
 def time_of(c) -> Column:
     """24-hour time of day as HH:mm:ss text (session time zone, pinned to UTC)."""
     return F.date_format(_c(c), "HH:mm:ss")

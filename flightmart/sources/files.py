@@ -73,16 +73,21 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def bronze_register(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Register landed Parquet at ``path`` as the catalog table ``table`` (replacing the
+    name, not the files) and return it."""
+    ensure_database(spark, table.split(".")[0])
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
+
+
 def land_bronze(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Write one table as Parquet under ``root/bronze/name``, replacing earlier contents,
     register it as ``bronze.name`` and return the registered table."""
-    ensure_database(spark, "bronze")
     path = f"{root.rstrip('/')}/bronze/{name}"
     df.write.mode("overwrite").parquet(path)
-    table = f"bronze.{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
-    return spark.table(table)
+    return bronze_register(spark, path, f"bronze.{name}")
 
 
 def bronze_ingest(spark: SparkSession, files: dict[str, str], root: str) -> DataFrame:

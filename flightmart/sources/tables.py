@@ -26,6 +26,17 @@ def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[Data
     return [read_source(spark, source_dir, n) for n in names]
 
 
+def temp_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for the session and read it back by name (usable from ``spark.sql``)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def schema_only(df: DataFrame) -> DataFrame:
+    """The query's columns and types with no rows."""
+    return df.limit(0)
+
+
 def table_name(layer: str, table: str) -> str:
     return f"{layer}.{table}"
 
