@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart import DEFAULT_BATCH
-from flightmart.functions import booking_instant, month_start, normalize_country_loose, route_label
+from flightmart.functions import (
+    booking_instant,
+    normalize_country_loose,
+    normalize_flight_number,
+)
 from flightmart.operators.joins import skew_join
 from flightmart.operators.ordered import global_rank, keyed_sequence
 from flightmart.plans.layers import Layers, confirmed, distinct_bookings
@@ -394,7 +398,7 @@ def unbooked_flights(flights: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def flight_number_reuse(flights: DataFrame) -> DataFrame:
     """Normalized flight numbers held by two or more flights."""
-    norm = F.upper(F.regexp_replace(F.col("flight_number"), r"\s", ""))
+    norm = normalize_flight_number("flight_number")
     return (flights.where(F.col("flight_number").isNotNull())
             .groupBy(norm.alias("flight_number"))
             .agg(F.count(F.lit(1)).alias("flights"),
