@@ -67,8 +67,10 @@ def apply_state(bookings_once: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def known_changes(changes_once: DataFrame, bookings_once: DataFrame) -> DataFrame:
-    """Changes that name a booking present in the booking table."""
-    return changes_once.join(bookings_once.select("booking_id"), "booking_id", "left_semi")
+    """Changes that name a booking present in the booking table (a booking with very many
+    changes is salted, see ``skew_join``)."""
+    return skew_join(changes_once, bookings_once.select("booking_id"), "booking_id",
+                     "left_semi")
 
 
 def unknown_change_count(changes_once: DataFrame, bookings_once: DataFrame) -> DataFrame:
@@ -116,8 +118,9 @@ def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,
                                 flights: DataFrame) -> DataFrame:
     """As-of join: each booking's status at its flight's departure.
 
-    The departure is attached to the booking first, then the booking's own few changes are
-    matched on booking_id and reduced with an ordered max, so no range join is needed.
+    The departure is attached to each booking, then to each of its changes; the changes
+    are reduced per booking with an ordered max (combined map-side) and joined back one to
+    one, so no range join is needed. Both lookups salt hot keys (``skew_join``).
     """
     b = skew_join(bookings_once.select("booking_id", "flight_id", "booking_status"),
                   flights.select("flight_id", F.col("departure_date").alias("departure")),
@@ -125,12 +128,13 @@ def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,
     ch = (distinct_changes(changes).where(F.col("booking_status").isNotNull())
           .select("booking_id", "changed_at", "change_id",
                   F.col("booking_status").alias("_new_status")))
-    j = b.join(ch, "booking_id", "left")
+    timed = skew_join(ch, b.select("booking_id", "departure"), "booking_id")
     before = F.col("changed_at") <= F.col("departure")
     key = F.when(before, F.struct("changed_at", "change_id", F.col("_new_status").alias("v")))
-    agg = (j.groupBy("booking_id", "flight_id", "departure", "booking_status")
-           .agg(F.max(key).alias("_last"),
-                F.max(F.col("changed_at") > F.col("departure")).alias("_after")))
+    per_booking = (timed.groupBy("booking_id")
+                   .agg(F.max(key).alias("_last"),
+                        F.max(F.col("changed_at") > F.col("departure")).alias("_after")))
+    agg = b.join(per_booking, "booking_id", "left")
     return agg.select(
         "booking_id", "flight_id", "departure",
         F.coalesce(F.col("_last.v"), F.col("booking_status")).alias("status_at_departure"),
@@ -144,8 +148,8 @@ def price_change_audit(bookings_once: DataFrame, changes: DataFrame) -> DataFram
           .where(F.col("ticket_price").isNotNull())
           .select("booking_id", "change_id", "changed_at",
                   F.col("ticket_price").alias("new_price")))
-    seq = (keyed_sequence(ch.join(b, "booking_id"), "booking_id", "changed_at", ["change_id"],
-                          carry=["new_price"])
+    seq = (keyed_sequence(skew_join(ch, b, "booking_id"), "booking_id", "changed_at",
+                          ["change_id"], carry=["new_price"])
            .withColumn("old_price", F.when(F.col("_pos") == 1, F.col("_own"))
                        .otherwise(F.col("_prev_new_price"))))
     changed = ~F.col("new_price").eqNullSafe(F.col("old_price"))

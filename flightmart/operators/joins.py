@@ -3,33 +3,44 @@
 A fact table joined to a dimension on a key such as flight_id sends every row of a key to
 one task. When one flight carries a tenth (or a third) of all bookings, that task does a
 tenth of the join. ``skew_join`` salts the hot keys: a hot key's fact rows are spread over
-``salts`` sub-keys by a hash of the row, and only that key's dimension rows are repeated
-once per sub-key, so its rows land on many tasks in one pass over the fact. Hot keys are
-those holding more than ``share`` of the rows, so there are at most 1/share of them, which
-bounds the repeated dimension rows. The salt is a hash, not a random draw, so a retried
-task routes every row exactly as before.
+sub-keys by a hash of the row, as many as bring its rows near the average partition size,
+and only that key's dimension rows are repeated once per sub-key. Everything happens in one
+pass over the fact. Hot keys are those holding more than ``share`` of the rows, so there
+are at most 1/share of them, which bounds the repeated dimension rows. The salt is a hash,
+not a random draw, so a retried task routes every row exactly as before.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot when it holds more than this share of the rows.
 HOT_SHARE = 0.001
-# At most this many hot keys are split off (1 / HOT_SHARE).
+# At most this many hot keys are salted (1 / HOT_SHARE).
 MAX_HOT_KEYS = 1000
-# Sub-keys a hot key's rows are spread over.
-SALTS = 64
+# Fewest sub-keys a hot key's rows are spread over.
+MIN_SALTS = 8
 SALT = "_salt"
 
 
+def _partitions(df: DataFrame) -> int:
+    try:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    except Exception:
+        return 200
+
+
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys holding more than ``share`` of the non-NULL rows (at most ``max_keys``).
+             max_keys: int = MAX_HOT_KEYS) -> dict:
+    """Keys holding more than ``share`` of the non-NULL rows, with the number of sub-keys
+    each should be salted over (at most ``max_keys`` keys).
 
     One Spark job: counts per key combine map-side, then the ``max_keys`` largest counts
-    and the row total come back together; only those reach the driver.
+    and the row total come back together; only those reach the driver. A key's salts bring
+    its rows down to about the average shuffle partition.
     """
     counts = (df.select(key).where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
@@ -40,23 +51,30 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     rows = top.unionByName(total).collect()
     grand = next((r["_n"] for r in rows if r["_total"]), None)
     if not grand:
-        return []
-    return [r["_k"] for r in rows if not r["_total"] and r["_n"] > grand * share]
+        return {}
+    per_partition = max(1.0, grand / _partitions(df))
+    return {r["_k"]: max(MIN_SALTS, math.ceil(r["_n"] / per_partition))
+            for r in rows if not r["_total"] and r["_n"] > grand * share}
 
 
 def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-              hot: list | None = None, salts: int = SALTS) -> DataFrame:
-    """``fact.join(dim, key, how)`` with hot keys salted over ``salts`` sub-keys.
+              hot: dict | list | None = None) -> DataFrame:
+    """``fact.join(dim, key, how)`` with hot keys salted over several sub-keys.
 
-    ``how`` is inner, left, left_semi or left_anti; NULL keys get no salt and keep their
-    join semantics.
+    ``hot`` maps key → salts (``hot_keys``), or lists keys that get ``MIN_SALTS``; by
+    default it is measured on ``fact``. ``how`` is inner, left, left_semi or left_anti;
+    NULL keys get no salt and keep their join semantics.
     """
     hot = hot_keys(fact, key) if hot is None else hot
     if not hot:
         return fact.join(dim, key, how)
-    salt = F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(*fact.columns), F.lit(salts))) \
+    if not isinstance(hot, dict):
+        hot = {k: MIN_SALTS for k in hot}
+    salts = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(int(n)))])
+    n = F.element_at(salts, F.col(key))
+    salt = F.when(n.isNotNull(), F.pmod(F.xxhash64(*fact.columns), n)) \
         .otherwise(F.lit(0)).cast("int")
-    spread = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))) \
+    spread = F.when(n.isNotNull(), F.sequence(F.lit(0), (n - 1).cast("int"))) \
         .otherwise(F.array(F.lit(0)))
     salted_fact = fact.withColumn(SALT, salt)
     salted_dim = dim.withColumn(SALT, F.explode(spread))

@@ -22,7 +22,7 @@ BOOKING_RULES = ["null_key", "bad_date", "bad_price", "bad_status", "unknown_fli
 
 
 def booking_validation(bookings: DataFrame, flights: DataFrame, passengers: DataFrame,
-                       hot_flights: list | None = None, hot_passengers: list | None = None
+                       hot_flights: dict | None = None, hot_passengers: dict | None = None
                        ) -> DataFrame:
     """Every booking row (copies included) with ``valid`` and the first rule it breaks.
 

@@ -76,12 +76,12 @@ class Layers:
         return distinct_bookings(self.silver_booking)
 
     @cached_property
-    def hot_flights(self) -> list:
+    def hot_flights(self) -> dict:
         """Flights holding a large share of booking rows, counted on the raw key column."""
         return hot_keys(self.raw("booking"), "flight_id")
 
     @cached_property
-    def hot_passengers(self) -> list:
+    def hot_passengers(self) -> dict:
         """Passengers holding a large share of booking rows."""
         return hot_keys(self.raw("booking"), "passenger_id")
 

@@ -78,7 +78,7 @@ def booking_trend(gold_bookings_once: DataFrame) -> DataFrame:
 
 def booking_star(gold_bookings_once: DataFrame, silver_passengers: DataFrame,
                  gold_flights_unique: DataFrame, silver_airlines: DataFrame,
-                 hot_flights: list | None = None, hot_passengers: list | None = None
+                 hot_flights: dict | None = None, hot_passengers: dict | None = None
                  ) -> DataFrame:
     """Each gold booking with its passenger, flight, route and airline (left lookups).
 

@@ -32,6 +32,7 @@ from flightmart.operators.changes import (
     change_state,
     distinct_changes,
 )
+from flightmart.operators.joins import skew_join
 from flightmart.sources.records import commit_record, latest_record
 
 POINTER = "_current"
@@ -128,8 +129,8 @@ def _folded_state(spark: SparkSession, store: str):
          "ticket_price double", "changed_at timestamp"])).parquet(
         *[f"{store}/{LOG}/{e}" for e in epochs])
     fresh = distinct_changes(log).join(applied, "change_id", "left_anti")
-    known = fresh.join(state.select("booking_id"), "booking_id", "left_semi")
-    unknown = fresh.join(state.select("booking_id"), "booking_id", "left_anti")
+    known = skew_join(fresh, state.select("booking_id"), "booking_id", "left_semi")
+    unknown = skew_join(fresh, state.select("booking_id"), "booking_id", "left_anti")
     delta = change_state(known)
     merged = (state.select("booking_id", *STATE_COLUMNS).unionByName(delta)
               .groupBy("booking_id")

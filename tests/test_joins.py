@@ -12,7 +12,8 @@ def test_skew_join_equals_plain_join(spark, how):
         [(i, 1 if i % 3 == 0 else (None if i % 17 == 0 else i % 50), float(i)) for i in range(3000)],
         "id bigint, k bigint, v double")
     dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 45)], "k bigint, name string")
-    assert hot_keys(fact, "k")[0] == 1
+    hot = hot_keys(fact, "k")
+    assert 1 in hot and hot[1] >= 8
     got = skew_join(fact, dim, "k", how)
     want = fact.join(dim, "k", how)
     assert sorted(got.columns) == sorted(want.columns)
