@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions import booking_instant
+from flightmart.functions import booking_instant, round_price
 from flightmart.operators.joins import skew_join
 from flightmart.operators.ordered import keyed_sequence, prefix_max_before
 
@@ -174,3 +174,46 @@ def late_change_report(changes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.count_if(late).alias("late"),
                  F.max(F.when(late, lateness)).alias("max_lateness_seconds")))
+
+
+def status_transition_matrix(history: DataFrame) -> DataFrame:
+    """How often each status turns into each other status: consecutive versions of the
+    status history, counted per (from, to) pair with the bookings they occur in.
+
+    Consecutive versions meet on (booking_id, version), which spreads even a booking with
+    very many changes over its versions.
+    """
+    a = history.select("booking_id", "version", F.col("booking_status").alias("from_status"))
+    b = history.select("booking_id", (F.col("version") - 1).alias("version"),
+                       F.col("booking_status").alias("to_status"))
+    return (a.join(b, ["booking_id", "version"])
+            .groupBy("from_status", "to_status")
+            .agg(F.count(F.lit(1)).alias("transitions"),
+                 F.countDistinct("booking_id").alias("bookings")))
+
+
+def fare_change_impact(current: DataFrame, bookings_once: DataFrame, routes: DataFrame
+                       ) -> DataFrame:
+    """Per route, bookings whose fare the change feed moved and the fare total before and
+    after: the booking's own price against its current price, each rounded half up to two
+    decimals. ``routes`` maps flight_id to route (NULL route is a group).
+
+    Repriced bookings are summed per flight first, so a busy flight meets the route table
+    as one row.
+    """
+    own = bookings_once.select("booking_id", F.col("ticket_price").alias("_before"))
+    moved = (current.select("booking_id", "flight_id", F.col("ticket_price").alias("_after"))
+             .join(own, "booking_id")
+             .where(~F.col("_after").eqNullSafe(F.col("_before"))))
+    per_flight = (moved.groupBy("flight_id")
+                  .agg(F.count(F.lit(1)).alias("_n"),
+                       F.sum(round_price("_before")).alias("_b"),
+                       F.sum(round_price("_after")).alias("_a")))
+    per_route = (per_flight.join(routes, "flight_id")
+                 .groupBy("route")
+                 .agg(F.sum("_n").cast("bigint").alias("repriced_bookings"),
+                      F.sum("_b").cast("decimal(22,2)").alias("fare_before"),
+                      F.sum("_a").cast("decimal(22,2)").alias("fare_after")))
+    return per_route.withColumn(
+        "fare_delta", (F.coalesce(F.col("fare_after"), F.lit(0))
+                       - F.coalesce(F.col("fare_before"), F.lit(0))).cast("decimal(22,2)"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 HLL_LG_K = 14
 
 
-def _routes(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def flight_routes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """flight_id → route for flights whose airports both exist (codes may be NULL)."""
     codes = airports.select("airport_id", "airport_code")
     o = codes.select(F.col("airport_id").alias("origin_airport_id"),
@@ -40,7 +40,7 @@ def approx_distinct_passengers_per_route(bookings: DataFrame, flights: DataFrame
                                  & F.col("booking_year").isNotNull())
                   .groupBy("flight_id", "booking_year")
                   .agg(F.hll_sketch_agg("passenger_id", lg_k).alias("_sk")))
-    per_route = (per_flight.join(_routes(flights, airports), "flight_id")
+    per_route = (per_flight.join(flight_routes(flights, airports), "flight_id")
                  .groupBy("route", "booking_year")
                  .agg(F.hll_union_agg("_sk").alias("_sk")))
     return per_route.select("route", F.col("booking_year").cast("int"),
@@ -74,7 +74,7 @@ def heavy_hitter_routes(bookings: DataFrame, flights: DataFrame, airports: DataF
     """
     per_flight = (bookings.where(F.col("flight_id").isNotNull()).groupBy("flight_id")
                   .agg(F.count(F.lit(1)).alias("_n")))
-    per_route = (per_flight.join(_routes(flights, airports), "flight_id")
+    per_route = (per_flight.join(flight_routes(flights, airports), "flight_id")
                  .where(F.col("route").isNotNull())
                  .groupBy("route").agg(F.sum("_n").alias("estimate")))
     total = F.sum("estimate").over(Window.partitionBy())

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import changes as C
+from flightmart.operators.sketches import flight_routes
 from flightmart.plans.layers import distinct_bookings
 from flightmart.session import new_run_folder, use_utc
 from flightmart.sources import upsert
@@ -49,3 +50,16 @@ def price_change_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_change_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return C.late_change_report(read_source(spark, source_dir, "booking_change"))
+
+
+def status_transition_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    bookings, changes = _inputs(spark, source_dir)
+    return C.status_transition_matrix(C.booking_status_history(bookings, changes))
+
+
+def fare_change_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    bookings, changes = _inputs(spark, source_dir)
+    current = C.booking_change_merge(bookings, changes)
+    routes = flight_routes(read_source(spark, source_dir, "flight"),
+                           read_source(spark, source_dir, "airport"))
+    return C.fare_change_impact(current, bookings, routes)

@@ -13,7 +13,7 @@ def test_distinct_passengers_within_bounds(spark, data_dir):
     L = Layers(spark, str(data_dir / "sf0.1"))
     approx = S.approx_distinct_passengers_per_route(L.silver_booking, L.raw("flight"),
                                                     L.raw("airport"))
-    routes = S._routes(L.raw("flight"), L.raw("airport"))
+    routes = S.flight_routes(L.raw("flight"), L.raw("airport"))
     exact = (L.silver_booking.where("passenger_id is not null and booking_year is not null")
              .join(routes, "flight_id").groupBy("route", "booking_year")
              .agg(F.countDistinct("passenger_id").alias("exact")))
@@ -46,7 +46,7 @@ def test_heavy_hitters_are_exact(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     b, f, a = (read_source(spark, folder, t) for t in ("booking", "flight", "airport"))
     hh = {r.route: r.estimate for r in S.heavy_hitter_routes(b, f, a).collect()}
-    routes = S._routes(f, a).where("route is not null")
+    routes = S.flight_routes(f, a).where("route is not null")
     counts = {r.route: r["count"] for r in b.join(routes, "flight_id").groupBy("route").count()
               .collect()}
     total = sum(counts.values())
