@@ -1,13 +1,15 @@
 """Reading source tables and writing layer tables through the catalog.
 
 Layer tables are Parquet datasets registered as external catalog tables
-``<layer>.<table>``. Every write replaces the whole table (static overwrite), so only the
-batch just written survives, and the catalog's schema always matches the files. Parquet
-overwrites are not atomic: a failed write is repaired by rerunning the job.
+``<layer>.<table>``. Every write replaces the whole table: the rows go to a new version
+folder and the catalog name then moves to it, so only the batch just written is visible,
+the catalog's schema always matches the files, and a write that fails midway leaves the
+previous version readable. Earlier version folders are left in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +57,10 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
-def _same_place(a: str | None, b: str) -> bool:
-    if a is None:
+def _under(location: str | None, folder: str) -> bool:
+    if location is None:
         return False
-    strip = lambda p: p.replace("file:", "").rstrip("/")
-    return strip(a) == strip(b)
+    return location.replace("file:", "").startswith(folder.replace("file:", ""))
 
 
 def ensure_table(spark: SparkSession, df: DataFrame, name: str, path: str,
@@ -102,20 +103,21 @@ def _check_schema(spark: SparkSession, df: DataFrame, name: str, widen: bool) ->
 
 def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root: str,
                 partition_by: list[str], widen: bool = False) -> DataFrame:
-    """Replace the whole table ``layer.table`` at ``root/layer/table`` and read it back.
+    """Replace the whole table ``layer.table`` and return the stored table.
 
-    The table is created if absent. The rows are checked against the stored schema first
-    (``_check_schema``). Rows are rebalanced on the partition columns first, so
-    each partition folder gets a few evenly sized files instead of one per task.
+    The rows are checked against the stored schema first (``_check_schema``), written to a
+    new version folder under ``root/layer/table``, and only then does the catalog name
+    move to that folder, so a failed write leaves the previous version in place. Rows are
+    rebalanced on the partition columns, so each partition folder gets a few evenly sized
+    files instead of one per task (AQE splits a single large partition value).
     """
     ensure_database(spark, layer)
     name = table_name(layer, table)
-    path = f"{root.rstrip('/')}/{layer}/{table}"
-    if spark.catalog.tableExists(name) and not _same_place(table_location(spark, name), path):
-        # The name points at another folder: re-register it here. The external table's
-        # old files are left where they are.
+    home = f"{root.rstrip('/')}/{layer}/{table}/"
+    if spark.catalog.tableExists(name) and not _under(table_location(spark, name), home):
+        # The name belongs to a table kept elsewhere: this write starts a new one here.
+        # The other table's files are left where they are.
         spark.sql(f"DROP TABLE {name}")
-    # The overwrite below creates the table when it is absent, with these partitions.
     shaped = _check_schema(spark, df, name, widen)
     if widen and spark.catalog.tableExists(name):
         # Partition columns go last in the catalog; keep the stored order.
@@ -123,15 +125,33 @@ def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root
         extra = [c for c in shaped.columns if c not in stored]
         data_cols = [c for c in stored if c not in partition_by] + extra
         shaped = shaped.select(*data_cols, *partition_by)
+    else:
+        shaped = shaped.select(*[c for c in shaped.columns if c not in partition_by],
+                               *partition_by)
+    version = f"{root.rstrip('/')}/{layer}/{table}/{uuid.uuid4().hex[:12]}"
     (shaped.hint("rebalance", *partition_by)
-       .write.mode("overwrite").format("parquet")
-       .option("partitionOverwriteMode", "static")
+       .write.mode("errorifexists").format("parquet")
        .partitionBy(*partition_by)
-       .option("path", path)
-       .saveAsTable(name))
+       .save(version))
+    point_table(spark, name, version, shaped.schema, partition_by)
     return spark.table(name)
 
 
+def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                partition_by: list[str]) -> None:
+    """Register (or re-register) ``name`` as the partitioned Parquet table at ``path``.
+
+    Declaring the schema keeps partition columns as written (a batch stamp stays text);
+    recovering partitions makes the folders visible to the catalog.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) "
+              f"LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+
+
 def read_layer(spark: SparkSession, layer: str, table: str, batch: str | None = None) -> DataFrame:
     """Read a layer table by name; with a batch, only that batch's partition is scanned."""
     df = spark.table(table_name(layer, table))
