@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import booking_instant, round_price
-from flightmart.operators.joins import skew_join
+from flightmart.operators.joins import hot_keys, skew_join
 from flightmart.operators.ordered import keyed_sequence, prefix_max_before
 
 BOOKING_COLUMNS = ["booking_id", "flight_id", "passenger_id", "booking_date", "ticket_price",
@@ -66,11 +66,12 @@ def apply_state(bookings_once: DataFrame, state: DataFrame) -> DataFrame:
         F.coalesce(F.col("changes"), F.lit(0)).cast("bigint").alias("changes"))
 
 
-def known_changes(changes_once: DataFrame, bookings_once: DataFrame) -> DataFrame:
+def known_changes(changes_once: DataFrame, bookings_once: DataFrame,
+                  hot: dict | None = None) -> DataFrame:
     """Changes that name a booking present in the booking table (a booking with very many
-    changes is salted, see ``skew_join``)."""
+    changes is salted, see ``skew_join``; ``hot`` may be measured on the raw feed)."""
     return skew_join(changes_once, bookings_once.select("booking_id"), "booking_id",
-                     "left_semi")
+                     "left_semi", hot)
 
 
 def unknown_change_count(changes_once: DataFrame, bookings_once: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def unknown_change_count(changes_once: DataFrame, bookings_once: DataFrame) -> D
 
 def booking_change_merge(bookings_once: DataFrame, changes: DataFrame) -> DataFrame:
     """Current-state bookings after the whole feed."""
-    ch = known_changes(distinct_changes(changes), bookings_once)
+    ch = known_changes(distinct_changes(changes), bookings_once,
+                       hot_keys(changes, "booking_id"))
     return apply_state(bookings_once, change_state(ch))
 
 
@@ -94,7 +96,7 @@ def booking_status_history(bookings_once: DataFrame, changes: DataFrame) -> Data
     b = (bookings_once.select("booking_id", "booking_status",
                               booking_instant("booking_date").alias("valid_from"))
          .where(F.col("valid_from").isNotNull()))
-    ch = (known_changes(distinct_changes(changes), b)
+    ch = (known_changes(distinct_changes(changes), b, hot_keys(changes, "booking_id"))
           .where(F.col("booking_status").isNotNull())
           .select("booking_id", "booking_status", F.col("changed_at").alias("valid_from"),
                   F.lit(1).alias("_src"), "change_id"))
@@ -128,7 +130,8 @@ def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,
     ch = (distinct_changes(changes).where(F.col("booking_status").isNotNull())
           .select("booking_id", "changed_at", "change_id",
                   F.col("booking_status").alias("_new_status")))
-    timed = skew_join(ch, b.select("booking_id", "departure"), "booking_id")
+    timed = skew_join(ch, b.select("booking_id", "departure"), "booking_id", "inner",
+                      hot_keys(changes, "booking_id"))
     before = F.col("changed_at") <= F.col("departure")
     key = F.when(before, F.struct("changed_at", "change_id", F.col("_new_status").alias("v")))
     per_booking = (timed.groupBy("booking_id")
@@ -144,11 +147,13 @@ def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,
 def price_change_audit(bookings_once: DataFrame, changes: DataFrame) -> DataFrame:
     """Every effective fare change per booking, with the price before and after it."""
     b = bookings_once.select("booking_id", F.col("ticket_price").alias("_own"))
-    ch = (known_changes(distinct_changes(changes), b)
+    hot = hot_keys(changes, "booking_id")
+    ch = (known_changes(distinct_changes(changes), b, hot)
           .where(F.col("ticket_price").isNotNull())
           .select("booking_id", "change_id", "changed_at",
                   F.col("ticket_price").alias("new_price")))
-    seq = (keyed_sequence(skew_join(ch, b, "booking_id"), "booking_id", "changed_at",
+    seq = (keyed_sequence(skew_join(ch, b, "booking_id", "inner", hot), "booking_id",
+                          "changed_at",
                           ["change_id"], carry=["new_price"])
            .withColumn("old_price", F.when(F.col("_pos") == 1, F.col("_own"))
                        .otherwise(F.col("_prev_new_price"))))

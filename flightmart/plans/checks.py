@@ -24,33 +24,38 @@ def booking_validation_job(spark: SparkSession, source_dir: str, out_dir: str |
                            ) -> DataFrame:
     """Split bookings into a valid table and a quarantine table with reasons.
 
-    Both tables are written as Parquet under ``out_dir``; the result is every row's
-    booking_id, validity and reason, read back from the two tables.
+    The checked rows are written once, partitioned by validity: ``valid=true`` under
+    ``out_dir`` is the valid table and ``valid=false`` the quarantine, each registered as its
+    own Parquet folder. The result is every row's booking_id, validity and reason, read back.
     """
     out_dir = out_dir or new_run_folder(spark, "booking_validation")
     checked = Q.booking_validation(_src(spark, source_dir, "booking"),
                                    _src(spark, source_dir, "flight"),
                                    _src(spark, source_dir, "passenger"))
     cols = ["booking_id", "flight_id", "passenger_id", "booking_date", "ticket_price",
-            "booking_status"]
-    checked.where("valid").select(*cols).write.mode("overwrite").parquet(f"{out_dir}/valid")
-    (checked.where("not valid").select(*cols, "reason").write.mode("overwrite")
-     .parquet(f"{out_dir}/quarantine"))
+            "booking_status", "reason"]
+    (checked.select(*cols, "valid").write.mode("overwrite").partitionBy("valid")
+     .parquet(out_dir))
     counts = {r["reason"]: r["rows"] for r in booking_validation_counts(spark, out_dir).collect()}
     logging.getLogger("flightmart").info("booking validation rows per reason: %s", counts)
-    valid = spark.read.parquet(f"{out_dir}/valid").select(
-        "booking_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine").select(
-        "booking_id", F.lit(False).alias("valid"), "reason")
-    return valid.unionByName(bad)
+    return spark.read.parquet(out_dir).select(
+        "booking_id", F.col("valid").cast("boolean").alias("valid"), "reason")
+
+
+def valid_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The valid table written by ``booking_validation_job``."""
+    return spark.read.parquet(f"{out_dir}/valid=true").drop("reason")
+
+
+def quarantined_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine table written by ``booking_validation_job``: rows and reasons."""
+    return spark.read.parquet(f"{out_dir}/valid=false")
 
 
 def booking_validation_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows per reason from the tables ``booking_validation_job`` wrote."""
-    valid = spark.read.parquet(f"{out_dir}/valid").select(F.lit(None).cast("string")
-                                                          .alias("reason"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine").select("reason")
-    return Q.reason_counts(valid.unionByName(bad))
+    """Rows per reason (NULL for valid rows) from the tables ``booking_validation_job``
+    wrote; only the partition folders and the reason column are read."""
+    return Q.reason_counts(spark.read.parquet(out_dir).select("reason"))
 
 
 def flight_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from flightmart.operators.changes import (
     change_state,
     distinct_changes,
 )
-from flightmart.operators.joins import skew_join
+from flightmart.operators.joins import hot_keys, skew_join
 from flightmart.sources.records import commit_record, latest_record
 
 POINTER = "_current"
@@ -129,8 +129,9 @@ def _folded_state(spark: SparkSession, store: str):
          "ticket_price double", "changed_at timestamp"])).parquet(
         *[f"{store}/{LOG}/{e}" for e in epochs])
     fresh = distinct_changes(log).join(applied, "change_id", "left_anti")
-    known = skew_join(fresh, state.select("booking_id"), "booking_id", "left_semi")
-    unknown = skew_join(fresh, state.select("booking_id"), "booking_id", "left_anti")
+    hot = hot_keys(log, "booking_id")
+    known = skew_join(fresh, state.select("booking_id"), "booking_id", "left_semi", hot)
+    unknown = skew_join(fresh, state.select("booking_id"), "booking_id", "left_anti", hot)
     delta = change_state(known)
     merged = (state.select("booking_id", *STATE_COLUMNS).unionByName(delta)
               .groupBy("booking_id")
