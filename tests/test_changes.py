@@ -84,3 +84,23 @@ def test_status_history_versions(spark):
                                     "flight_id bigint, departure_date timestamp")
     at = C.booking_status_at_departure(bookings, changes, flights).collect()
     assert [(r.status_at_departure, r.changed_after) for r in at] == [("Confirmed", True)]
+
+
+def test_replayed_epochs_and_repeated_compaction_change_nothing(spark, data_dir, tmp_path):
+    src = str(data_dir / "sf0.001")
+    bookings = distinct_bookings(read_source(spark, src, "booking"))
+    changes = read_source(spark, src, "booking_change")
+    store = str(tmp_path / "store")
+    upsert.initialize(spark, store, bookings)
+    first, second = changes.randomSplit([0.5, 0.5], seed=3)
+    upsert.append_changes(spark, store, first, epoch=0)
+    upsert.append_changes(spark, store, first, epoch=0)   # a replayed micro-batch
+    upsert.append_changes(spark, store, second, epoch=1)
+    before = upsert.read_current(spark, store)
+    upsert.compact(spark, store)
+    upsert.compact(spark, store)
+    upsert.append_changes(spark, store, second, epoch=2)  # a redelivered batch
+    after = upsert.read_current(spark, store)
+    batch = C.booking_change_merge(bookings, changes)
+    for got in (before, after):
+        assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
