@@ -101,6 +101,6 @@ def test_replayed_epochs_and_repeated_compaction_change_nothing(spark, data_dir,
     upsert.compact(spark, store)
     upsert.append_changes(spark, store, second, epoch=2)  # a redelivered batch
     after = upsert.read_current(spark, store)
-    batch = C.booking_change_merge(bookings, changes)
+    want = sorted(C.booking_change_merge(bookings, changes).collect())
     for got in (before, after):
-        assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+        assert sorted(got.collect()) == want
