@@ -57,10 +57,16 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+def _local_form(path: str) -> str:
+    """A path without a ``file:`` scheme and with one leading slash, for comparisons."""
+    bare = path[5:] if path.startswith("file:") else path
+    return "/" + bare.lstrip("/") if bare.startswith("/") else bare
+
+
 def _under(location: str | None, folder: str) -> bool:
     if location is None:
         return False
-    return location.replace("file:", "").startswith(folder.replace("file:", ""))
+    return _local_form(location).startswith(_local_form(folder))
 
 
 def ensure_table(spark: SparkSession, df: DataFrame, name: str, path: str,
