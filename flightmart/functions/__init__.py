@@ -8,6 +8,9 @@ from flightmart.functions.columns import (
     decode_gender,
     duration_minutes,
     full_name,
+    MONEY,
+    money_sum,
+    money_sum_or_zero,
     month_start,
     normalize_country,
     normalize_country_loose,
@@ -29,6 +32,9 @@ __all__ = [
     "decode_gender",
     "duration_minutes",
     "full_name",
+    "MONEY",
+    "money_sum",
+    "money_sum_or_zero",
     "month_start",
     "normalize_country",
     "normalize_country_loose",

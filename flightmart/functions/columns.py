@@ -139,6 +139,20 @@ def round_price(c, precision: int = 12) -> Column:
     return F.round(_c(c), 2).cast(f"decimal({precision},2)")
 
 
+# Type of money totals: sums of decimal(12,2) prices.
+MONEY = "decimal(22,2)"
+
+
+def money_sum(c) -> Column:
+    """Sum of prices as a money total; NULL when every price is NULL."""
+    return F.sum(_c(c)).cast(MONEY)
+
+
+def money_sum_or_zero(c) -> Column:
+    """Sum of prices as a money total; 0.00 when every price is NULL."""
+    return F.coalesce(F.sum(_c(c)), F.lit(0)).cast(MONEY)
+
+
 def parse_batch_date(c) -> Column:
     """Read a ``yyyyMMdd`` batch stamp as a date."""
     return F.to_date(_c(c), "yyyyMMdd")

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from flightmart import DEFAULT_BATCH
 from flightmart.functions import (
+    MONEY,
     booking_instant,
+    money_sum,
+    money_sum_or_zero,
     normalize_country_loose,
     normalize_flight_number,
 )
 from flightmart.operators.joins import skew_join
 from flightmart.operators.ordered import global_rank, keyed_sequence
 from flightmart.plans.layers import Layers, confirmed, distinct_bookings
-from flightmart.plans.reports import MONEY, _money_sum, _money_sum_or_zero
 from flightmart.session import use_utc
 from flightmart.sources.tables import read_source
 
@@ -43,7 +45,7 @@ def _airline_period(silver_bookings_once: DataFrame, flights: DataFrame, period:
     return (per_flight.join(flights.select("flight_id", "airline_id"), "flight_id", "inner")
             .groupBy("airline_id", name)
             .agg(F.sum("_n").alias("confirmed_bookings"),
-                 _money_sum_or_zero("_rev").alias("revenue")))
+                 money_sum_or_zero("_rev").alias("revenue")))
 
 
 def airline_revenue_growth(silver_bookings_once: DataFrame, flights: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def route_rank_within_airline(gold_bookings_once: DataFrame, gold_flights_unique
                                  ["airline_id", "route"])
     per = (rows.groupBy("airline_id", "route")
            .agg(F.sum("_n").cast("bigint").alias("confirmed_bookings"),
-                _money_sum_or_zero("_rev").alias("revenue")))
+                money_sum_or_zero("_rev").alias("revenue")))
     w = Window.partitionBy("airline_id").orderBy(F.col("revenue").desc())
     return per.withColumn("route_rank", F.dense_rank().over(w).cast("int"))
 
@@ -117,7 +119,7 @@ def route_monthly_revenue(gold_bookings_once: DataFrame, gold_flights_unique: Da
                                  ["route", "departure_date"])
     per = (rows.groupBy("route", F.trunc("departure_date", "month").alias("month"))
            .agg(F.sum("_n").cast("bigint").alias("confirmed_bookings"),
-                _money_sum_or_zero("_rev").alias("revenue")))
+                money_sum_or_zero("_rev").alias("revenue")))
     w = Window.partitionBy("route").orderBy("month")
     prev = F.when(F.lag("month").over(w) == F.add_months("month", -1),
                   F.lag("revenue").over(w))
@@ -169,7 +171,7 @@ def passenger_lifetime_value(silver_bookings_once: DataFrame) -> DataFrame:
            .groupBy("passenger_id")
            .agg(F.count(F.lit(1)).alias("bookings"),
                 F.count_if(is_conf).alias("confirmed"),
-                _money_sum_or_zero(F.when(is_conf, F.col("ticket_price"))).alias("spend"),
+                money_sum_or_zero(F.when(is_conf, F.col("ticket_price"))).alias("spend"),
                 F.min("booking_date").alias("first_booking"),
                 F.max("booking_date").alias("last_booking")))
     ranked = global_rank(per, "spend", "passenger_id", out_col="spend_rank")
@@ -329,7 +331,7 @@ def booking_cube(silver_bookings_once: DataFrame, flights: DataFrame) -> DataFra
     return (rows.cube("booking_year", "airline_id", "booking_status")
             .agg(F.grouping_id().cast("int").alias("grouping_id"),
                  F.sum("_n").cast("bigint").alias("bookings"),
-                 _money_sum("_fare").alias("fare_total"))
+                 money_sum("_fare").alias("fare_total"))
             .select(F.col("booking_year").cast("int"), "airline_id", "booking_status",
                     "grouping_id", "bookings", "fare_total"))
 

@@ -12,20 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart import DEFAULT_BATCH
+from flightmart.functions import money_sum, money_sum_or_zero
 from flightmart.operators.joins import skew_join
 from flightmart.plans.layers import Layers, confirmed
 
-MONEY = "decimal(22,2)"
-
-
-def _money_sum(c) -> F.Column:
-    return F.sum(c).cast(MONEY)
-
-
-def _money_sum_or_zero(c) -> F.Column:
-    return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
-
-
 def top_routes(gold_bookings_once: DataFrame, gold_flights_unique: DataFrame, k: int = 10
                ) -> DataFrame:
     """The ``k`` routes with the most confirmed revenue; ties break on route text.
@@ -41,7 +31,7 @@ def top_routes(gold_bookings_once: DataFrame, gold_flights_unique: DataFrame, k:
                  .where(F.col("route").isNotNull())
                  .groupBy("route")
                  .agg(F.sum("n").alias("confirmed_bookings"),
-                      _money_sum_or_zero("rev").alias("revenue")))
+                      money_sum_or_zero("rev").alias("revenue")))
     top = per_route.orderBy(F.col("revenue").desc(), F.col("route").asc()).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("revenue").desc(),
@@ -60,7 +50,7 @@ def booking_kpis(gold_bookings_once: DataFrame) -> DataFrame:
                 F.count_if(status == "Confirmed").alias("confirmed"),
                 F.count_if(status == "Cancelled").alias("cancelled"),
                 F.count_if(status == "Pending").alias("pending"),
-                _money_sum_or_zero(F.when(status == "Confirmed", price)).alias("revenue"),
+                money_sum_or_zero(F.when(status == "Confirmed", price)).alias("revenue"),
                 F.avg(price.cast("double")).alias("mean_fare")))
     return agg.select(
         F.col("booking_year").cast("int").alias("booking_year"), "bookings", "confirmed",
@@ -73,7 +63,7 @@ def booking_trend(gold_bookings_once: DataFrame) -> DataFrame:
     return (gold_bookings_once
             .groupBy(F.trunc("booking_date", "month").alias("month"), "booking_status")
             .agg(F.count(F.lit(1)).alias("bookings"),
-                 _money_sum("ticket_price").alias("fare_total")))
+                 money_sum("ticket_price").alias("fare_total")))
 
 
 def booking_star(gold_bookings_once: DataFrame, silver_passengers: DataFrame,
@@ -109,7 +99,7 @@ def passenger_kpis(star: DataFrame) -> DataFrame:
     return (star.groupBy(F.col("gender"), band.alias("age_band"))
             .agg(F.countDistinct("passenger_id").alias("passengers"),
                  F.count(F.lit(1)).alias("bookings"),
-                 _money_sum_or_zero(F.when(F.col("booking_status") == "Confirmed",
+                 money_sum_or_zero(F.when(F.col("booking_status") == "Confirmed",
                                            F.col("ticket_price"))).alias("revenue")))
 
 
