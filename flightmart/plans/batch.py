@@ -3,7 +3,8 @@
 A job validates its arguments, reads, applies one DataFrame transform and writes once.
 Silver reads bronze (the raw tables); gold reads only silver tables, and fails before
 writing when silver holds a batch other than the one requested. Tables live in the catalog
-as ``silver.<table>`` and ``gold.<table>`` at ``<root>/<layer>/<table>``.
+as ``silver.<table>`` and ``gold.<table>``, each refresh in a new version folder under
+``<root>/<layer>/<table>`` (see ``flightmart.sources.tables.write_table``).
 """
 
 from __future__ import annotations
