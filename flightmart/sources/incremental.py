@@ -62,11 +62,31 @@ def incremental_land(slice_df: DataFrame, state_dir: str, lo) -> str:
     return path
 
 
+def register_bronze(spark: SparkSession, state_dir: str, table: str = "bronze.booking"
+                    ) -> None:
+    """Make ``table`` the catalog table over every landed slice of ``state_dir``.
+
+    Slices are folders under one parent, so the table reads them all; after each landing
+    its file listing is refreshed, which is how a slice is appended.
+    """
+    path = f"{state_dir}/{SLICES}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+    if spark.catalog.tableExists(table):
+        location = next((r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+                         if r[0] == "Location"), "")
+        if location.replace("file:", "").rstrip("/").endswith(path.replace("file:", "")):
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet", recursiveFileLookup="true")
+
+
 def incremental_load(spark: SparkSession, source: DataFrame, state_dir: str,
-                     time_col: F.Column | None = None, fail_before_commit: bool = False
-                     ) -> dict:
+                     time_col: F.Column | None = None, fail_before_commit: bool = False,
+                     bronze_table: str | None = "bronze.booking") -> dict:
     """One incremental run; returns the bounds, the slice path and the rows landed.
 
+    The slice joins ``bronze_table`` (all slices of ``state_dir``) once it is stored.
     ``fail_before_commit`` stops after storing the slice and before committing the mark,
     as a crash there would.
     """
@@ -80,6 +100,8 @@ def incremental_load(spark: SparkSession, source: DataFrame, state_dir: str,
     rows = spark.read.parquet(path).count()
     if rows == 0:
         return {"lo": lo, "hi": lo, "path": path, "rows": 0}
+    if bronze_table:
+        register_bronze(spark, state_dir, bronze_table)
     if fail_before_commit:
         raise RuntimeError("load stopped before committing the mark")
     watermark_commit(spark, state_dir, hi)

@@ -46,3 +46,11 @@ def test_loads_follow_the_mark(spark, tmp_path):
     I.incremental_load(spark, source(spark, [100, 101, 102, 103, 104, 105, 106, 107]), state)
     assert landed(spark, state) == [100, 101, 102, 103, 104, 105, 107]
     assert I.watermark_read(spark, state) == dt.datetime(2026, 2, 1)
+
+
+def test_landed_slices_form_the_bronze_table(spark, tmp_path):
+    state = str(tmp_path / "state")
+    I.incremental_load(spark, source(spark, [103, 105, 106]), state)
+    I.incremental_load(spark, source(spark, [103, 105, 106, 100, 101, 102]), state)
+    assert sorted(r.booking_id for r in spark.table("bronze.booking").collect()) == \
+        [100, 101, 102, 103, 105]
