@@ -10,8 +10,9 @@ restarts where it left off without losing or repeating rows:
   Late rows update their own hour however late they arrive, so there is no watermark; the
   aggregate state holds one row per hour, and each micro-batch rewrites the result.
 * ``upsert_changes``: each micro-batch of the change feed is appended to the current-booking
-  store's change log under its batch id (a replayed batch rewrites the same epoch), and
-  the store folds the log into the table on read and on compaction.
+  store's change log under its batch id (a replayed batch rewrites the same epoch) and
+  folded into a new version of the keyed table; a late change older than the applied one
+  loses the ordered max and changes nothing.
 
 At scale, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
 the booking_id state lives on executor disk rather than on the heap.
@@ -104,11 +105,13 @@ def hourly_booking_counts(spark: SparkSession, source_path: str, result_path: st
 
 def upsert_changes(spark: SparkSession, bookings_once: DataFrame, change_path: str,
                    store: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                   available_now: bool = True, compact_every: int = 0):
+                   available_now: bool = True, compact_every: int = 1):
     """Apply the change feed to the current-booking store, one log epoch per micro-batch.
 
-    The store starts from the bookings when it has no version yet. With ``compact_every``
-    set, every that many micro-batches the log is folded into a new base version.
+    The store starts from the bookings when it has no version yet. Every ``compact_every``
+    micro-batches (by default each one) the log is folded into a new version of the keyed
+    table; a larger value amortizes that rewrite on a large table, and reads fold the
+    remaining epochs on the fly. ``0`` leaves compaction to the caller.
     """
     if upsert.current_version_path(spark, store) is None:
         upsert.initialize(spark, store, bookings_once)
