@@ -2,9 +2,9 @@
 
 ``Window.orderBy(...)`` with no partition key sends every row to one task. These operators
 range-partition the rows instead, compute within each range, and correct each range with a
-per-range summary (at most one row per partition, so it is bounded by the partition count,
-not the data). Range partitioning on a tie-breaking second key keeps even a value held by a
-third of all rows spread over many tasks.
+per-range summary: one row per partition, bounded by the partition count and not the data,
+folded in order on the driver and broadcast back. Range partitioning on a tie-breaking
+second key keeps even a value held by a third of all rows spread over many tasks.
 """
 
 from __future__ import annotations
@@ -32,44 +32,56 @@ def _ranged(partitioned: DataFrame) -> DataFrame:
     return partitioned.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
+def _small_frame(spark, rows: list[tuple], schema: str) -> DataFrame:
+    """A frame from per-partition summary rows (one per partition: bounded by the
+    partition count, not the data)."""
+    return spark.createDataFrame(rows, schema)
+
+
 def global_rank(df: DataFrame, value_col: str, tie_col: str, out_col: str = "rank",
                 descending: bool = True, num_partitions: int | None = None) -> DataFrame:
     """``rank()`` over the whole frame by ``value_col``: equal values share the lowest rank
-    and the next rank skips (1 + rows with a strictly better value).
+    and the next rank skips (1 + rows with a strictly better value). NULLs rank last.
 
     ``tie_col`` is a unique key that spreads equal values over partitions. A row's rank is
-    its rank within its range, plus the rows of earlier ranges, minus the rows of earlier
-    ranges that tie with it (only an earlier range's last value can tie).
+    its rank within its range, plus the rows of earlier ranges, minus the earlier rows that
+    hold the same value. Values only get worse from range to range, so only a range's first
+    value can occur earlier, in the ranges just before it; folding the per-range summaries
+    in order with a running (value, count) tail gives that count for every range.
     """
     n = num_partitions or _default_partitions(df)
     v = F.col(value_col)
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     ranged = _ranged(df.repartitionByRange(n, order, F.col(tie_col).asc()))
-    w_local = Window.partitionBy(_PID).orderBy(order)
-    local = ranged.withColumn("_local_rank", F.rank().over(w_local))
-    # Summary per range: row count, its last (worst) value and how many rows hold it.
-    last_value = F.min(v) if descending else F.max(v)
-    summary = (ranged.groupBy(_PID)
-               .agg(F.count(F.lit(1)).alias("_rows"), last_value.alias("_last")))
-    at_last = (ranged.join(summary.select(_PID, "_last"), _PID)
-               .where(F.col(value_col) == F.col("_last"))
-               .groupBy(_PID).agg(F.count(F.lit(1)).alias("_at_last")))
-    summary = summary.join(at_last, _PID, "left").fillna(0, ["_at_last"])
-    # Earlier ranges, seen from each range: a join of the summary with itself, bounded by
-    # partitions squared.
-    s2 = summary.select(F.col(_PID).alias("_p2"), F.col("_rows").alias("_r2"),
-                        F.col("_last").alias("_l2"), F.col("_at_last").alias("_a2"))
-    earlier = (summary.select(_PID).join(s2, F.col("_p2") < F.col(_PID), "left")
-               .groupBy(_PID)
-               .agg(F.coalesce(F.sum("_r2"), F.lit(0)).alias("_offset"),
-                    F.collect_list(F.struct("_l2", "_a2")).alias("_tails")))
-    out = local.join(F.broadcast(earlier), _PID, "left")
-    ties = F.aggregate(
-        F.col("_tails"), F.lit(0).cast("bigint"),
-        lambda acc, t: acc + F.when(t["_l2"] == F.col(value_col), t["_a2"]).otherwise(0))
-    rank = F.col("_local_rank") + F.col("_offset") - ties
+    local = ranged.withColumn(
+        "_local_rank", F.rank().over(Window.partitionBy(_PID).orderBy(order)))
+    best, worst = (F.max, F.min) if descending else (F.min, F.max)
+    stats = (ranged.groupBy(_PID)
+             .agg(F.count(F.lit(1)).alias("rows"), F.count(v).alias("filled"),
+                  best(v).alias("first"), worst(v).alias("worst")))
+    stats = stats.withColumn(
+        "last", F.when(F.col("filled") < F.col("rows"), F.lit(None)).otherwise(F.col("worst")))
+    at_last = (ranged.join(stats.select(_PID, "last"), _PID)
+               .groupBy(_PID).agg(F.count_if(v.eqNullSafe(F.col("last"))).alias("at_last")))
+    summary = sorted(stats.join(at_last, _PID).collect(), key=lambda r: r[_PID])
+    rows, offset = [], 0
+    tail_value, tail_count = object(), 0   # the last value so far and its rows at the end
+    for r in summary:
+        carry = tail_count if r["first"] == tail_value else 0
+        rows.append((r[_PID], offset, carry, r["first"]))
+        offset += r["rows"]
+        if r["at_last"] == r["rows"] and r["last"] == tail_value:
+            tail_count += r["rows"]
+        else:
+            tail_value, tail_count = r["last"], r["at_last"]
+    vtype = dict(df.dtypes)[value_col]
+    per_range = _small_frame(df.sparkSession, rows,
+                             f"{_PID} int, _offset bigint, _carry bigint, _first {vtype}")
+    out = local.join(F.broadcast(per_range), _PID, "left")
+    carry = F.when(v.eqNullSafe(F.col("_first")), F.col("_carry")).otherwise(F.lit(0))
+    rank = F.col("_local_rank") + F.col("_offset") - carry
     return (out.withColumn(out_col, rank.cast("int"))
-            .drop(_PID, "_local_rank", "_offset", "_tails"))
+            .drop(_PID, "_local_rank", "_offset", "_carry", "_first"))
 
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -78,18 +90,23 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     (NULL for the first). ``order_col`` must be unique.
 
     Rows are range-partitioned on ``order_col``; each range takes a running max, and the
-    maxima of earlier ranges (one value per range) complete it.
+    maximum of all earlier ranges (one value per range, folded in order) completes it.
     """
     n = num_partitions or _default_partitions(df)
     ranged = _ranged(df.repartitionByRange(n, F.col(order_col).asc()))
     w = (Window.partitionBy(_PID).orderBy(F.col(order_col).asc())
          .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local_max", F.max(value_col).over(w))
-    maxima = ranged.groupBy(_PID).agg(F.max(value_col).alias("_range_max"))
-    m2 = maxima.select(F.col(_PID).alias("_p2"), F.col("_range_max").alias("_m2"))
-    earlier = (maxima.select(_PID).join(m2, F.col("_p2") < F.col(_PID), "left")
-               .groupBy(_PID).agg(F.max("_m2").alias("_before")))
-    out = local.join(F.broadcast(earlier), _PID, "left")
+    maxima = sorted(ranged.groupBy(_PID).agg(F.max(value_col).alias("m")).collect(),
+                    key=lambda r: r[_PID])
+    rows, running = [], None
+    for r in maxima:
+        rows.append((r[_PID], running))
+        if r["m"] is not None:
+            running = r["m"] if running is None else max(running, r["m"])
+    vtype = dict(df.dtypes)[value_col]
+    before = _small_frame(df.sparkSession, rows, f"{_PID} int, _before {vtype}")
+    out = local.join(F.broadcast(before), _PID, "left")
     best = F.greatest(F.col("_local_max"), F.col("_before"))
     return out.withColumn(out_col, best).drop(_PID, "_local_max", "_before")
 

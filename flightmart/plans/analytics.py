@@ -429,31 +429,35 @@ def connections_within_day(flights: DataFrame, min_minutes: int = 45, max_hours:
     A range join made an equi-join: each first leg is repeated into the hour buckets its
     connection window touches (at most ``max_hours`` + 2), and second legs are keyed by
     (origin airport, departure hour). Only flights at the same hub within hours of each
-    other meet, and the exact window is then checked.
+    other meet, and the exact window is then checked. Both legs are first counted per
+    distinct (airports, time) key, so identical flights meet once and their counts
+    multiply instead of emitting one row per pair.
     """
     lo_us = min_minutes * 60_000_000
     hi_us = max_hours * 3_600_000_000
     hour_us = 3_600_000_000
     f1 = (flights.where(F.col("arrival_date").isNotNull()
                         & F.col("destination_airport_id").isNotNull())
-          .select(F.col("origin_airport_id").alias("origin"),
-                  F.col("destination_airport_id").alias("hub"),
-                  F.col("departure_date").cast("date").alias("day"),
-                  F.unix_micros("arrival_date").alias("_arr")))
+          .groupBy(F.col("origin_airport_id").alias("origin"),
+                   F.col("destination_airport_id").alias("hub"),
+                   F.col("departure_date").cast("date").alias("day"),
+                   F.unix_micros("arrival_date").alias("_arr"))
+          .agg(F.count(F.lit(1)).alias("_n1")))
     f1 = f1.withColumn("_bucket", F.explode(F.sequence(
         F.floor((F.col("_arr") + lo_us) / hour_us).cast("bigint"),
         F.floor((F.col("_arr") + hi_us) / hour_us).cast("bigint"))))
     f2 = (flights.where(F.col("origin_airport_id").isNotNull())
-          .select(F.col("origin_airport_id").alias("hub"),
-                  F.col("destination_airport_id").alias("_dest"),
-                  F.unix_micros("departure_date").alias("_dep"))
+          .groupBy(F.col("origin_airport_id").alias("hub"),
+                   F.col("destination_airport_id").alias("_dest"),
+                   F.unix_micros("departure_date").alias("_dep"))
+          .agg(F.count(F.lit(1)).alias("_n2"))
           .withColumn("_bucket", F.floor(F.col("_dep") / hour_us).cast("bigint")))
     pairs = (f1.join(f2, ["hub", "_bucket"])
              .where((F.col("_dep") >= F.col("_arr") + lo_us)
                     & (F.col("_dep") <= F.col("_arr") + hi_us)
                     & (F.col("_dest") != F.col("origin"))))
     return (pairs.groupBy("origin", "hub", "day")
-            .agg(F.count(F.lit(1)).alias("connections"),
+            .agg(F.sum(F.col("_n1") * F.col("_n2")).alias("connections"),
                  F.countDistinct("_dest").alias("reachable")))
 
 

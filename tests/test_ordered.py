@@ -29,3 +29,19 @@ def test_prefix_max_before_matches_running_max(spark):
         running = v if running is None else max(running, v)
     for k, m in got.items():
         assert (None if pd.isna(m) else int(m)) == want[k]
+
+
+def test_global_rank_with_nulls_and_ascending(spark):
+    rnd = random.Random(9)
+    # Made-up values: a hot value spanning many ranges, NULLs, and scattered values.
+    rows = [(i, None if i % 11 == 0 else (7 if i % 2 == 0 else rnd.randint(0, 20)))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "id bigint, v bigint")
+    pdf = pd.DataFrame(rows, columns=["id", "v"]).set_index("id")
+    for desc in (True, False):
+        got = global_rank(df, "v", "id", "r", descending=desc, num_partitions=9) \
+            .toPandas().set_index("id")["r"].sort_index()
+        filled = pdf["v"].dropna()
+        want = filled.rank(method="min", ascending=not desc).reindex(pdf.index)
+        want = want.fillna(len(filled) + 1).astype(int).sort_index()
+        assert (got == want).all()
