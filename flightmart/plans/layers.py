@@ -17,7 +17,7 @@ from flightmart.functions import validate_batch
 from flightmart.operators import medallion as M
 from flightmart.operators.joins import hot_keys
 from flightmart.session import use_utc
-from flightmart.sources.tables import read_source
+from flightmart.sources.tables import read_layer, read_source
 
 
 class Layers:
@@ -86,6 +86,64 @@ class Layers:
         return hot_keys(self.raw("booking"), "passenger_id")
 
 
+class CatalogLayers(Layers):
+    """The same frames read from the stored silver and gold tables of one batch.
+
+    Once a batch has run, reports read the written tables instead of re-deriving them from
+    the raw files: each read is pruned to the batch's partition (and gold bookings to their
+    years). Unique gold flights are rebuilt from stored silver, which aggregates bookings
+    per flight, rather than de-duplicating the stored one-row-per-booking form.
+    """
+
+    def __init__(self, spark: SparkSession, batch: str = DEFAULT_BATCH):
+        validate_batch(batch)
+        self.spark = use_utc(spark)
+        self.source_dir = None
+        self.batch = batch
+
+    def _stored(self, layer: str, table: str) -> DataFrame:
+        return read_layer(self.spark, layer, table, self.batch)
+
+    def raw(self, name: str) -> DataFrame:
+        raise ValueError("stored layers have no raw tables; use the silver frames")
+
+    @cached_property
+    def silver_airline(self) -> DataFrame:
+        return self._stored("silver", "d_airline")
+
+    @cached_property
+    def silver_airport(self) -> DataFrame:
+        return self._stored("silver", "d_airport")
+
+    @cached_property
+    def silver_passenger(self) -> DataFrame:
+        return self._stored("silver", "d_passenger")
+
+    @cached_property
+    def silver_flight(self) -> DataFrame:
+        return self._stored("silver", "d_flight")
+
+    @cached_property
+    def silver_booking(self) -> DataFrame:
+        return self._stored("silver", "f_booking")
+
+    @cached_property
+    def gold_booking(self) -> DataFrame:
+        return M.gold_booking(self._stored("gold", "f_booking"), self.batch)
+
+    @cached_property
+    def gold_flight(self) -> DataFrame:
+        return self._stored("gold", "d_flight")
+
+    @cached_property
+    def hot_flights(self) -> dict:
+        return hot_keys(self.silver_booking, "flight_id")
+
+    @cached_property
+    def hot_passengers(self) -> dict:
+        return hot_keys(self.silver_booking, "passenger_id")
+
+
 def distinct_bookings(df: DataFrame) -> DataFrame:
     """One row per booking_id.
 
