@@ -167,13 +167,19 @@ def read_layer(spark: SparkSession, layer: str, table: str, batch: str | None =
 
 
 def stored_batches(spark: SparkSession, layer: str, table: str) -> list[str]:
-    """The distinct batch stamps a layer table holds, read from its partition folders.
+    """The distinct batch stamps a layer table holds.
 
-    The file listing the scan would do anyway answers it; no rows are read.
+    Answered from the catalog's partition list (tables are registered with their
+    partitions); for a table without one, from its file listing. No rows are read.
     """
+    name = table_name(layer, table)
+    try:
+        specs = [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    except Exception:
+        specs = spark.table(name).inputFiles()
     out = set()
-    for f in spark.table(table_name(layer, table)).inputFiles():
-        for part in f.split("/"):
+    for spec in specs:
+        for part in spec.split("/"):
             key, sep, value = part.partition("=")
             if sep and key == "batchrun_date":
                 out.add(unquote(value))
