@@ -117,7 +117,8 @@ def booking_status_history(bookings_once: DataFrame, changes: DataFrame) -> Data
 
 
 def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,
-                                flights: DataFrame) -> DataFrame:
+                                flights: DataFrame, hot_flights: dict | None = None
+                                ) -> DataFrame:
     """As-of join: each booking's status at its flight's departure.
 
     The departure is attached to each booking, then to each of its changes; the changes
@@ -126,7 +127,7 @@ def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,
     """
     b = skew_join(bookings_once.select("booking_id", "flight_id", "booking_status"),
                   flights.select("flight_id", F.col("departure_date").alias("departure")),
-                  "flight_id")
+                  "flight_id", "inner", hot_flights)
     ch = (distinct_changes(changes).where(F.col("booking_status").isNotNull())
           .select("booking_id", "changed_at", "change_id",
                   F.col("booking_status").alias("_new_status")))

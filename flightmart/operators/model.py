@@ -23,9 +23,13 @@ NUMERIC_FEATURES = ["lead_days", "booked_days", "price", "log_price", "booking_h
 CATEGORICAL_FEATURES = ["gender", "origin", "destination", "weekday"]
 
 
-def booking_features(bookings_once: DataFrame, flights: DataFrame, passengers: DataFrame
-                     ) -> DataFrame:
-    """One feature row per distinct booking with a parsable booking time."""
+def booking_features(bookings_once: DataFrame, flights: DataFrame, passengers: DataFrame,
+                     bookings: DataFrame | None = None) -> DataFrame:
+    """One feature row per distinct booking with a parsable booking time.
+
+    Hot flights and passengers are measured on ``bookings`` (the raw rows, cheaper than the
+    de-duplicated ones) when given.
+    """
     t = booking_instant("booking_date")
     b = (bookings_once.select("booking_id", "flight_id", "passenger_id", "ticket_price",
                               "booking_status", t.alias("t"))
@@ -36,8 +40,9 @@ def booking_features(bookings_once: DataFrame, flights: DataFrame, passengers: D
                         F.col("destination_airport_id").alias("_d"))
     px = passengers.select("passenger_id", F.col("dob").alias("_dob"),
                            F.col("gender").alias("_g"))
-    hot_f = hot_keys(bookings_once, "flight_id")
-    hot_p = hot_keys(bookings_once, "passenger_id")
+    source = bookings if bookings is not None else bookings_once
+    hot_f = hot_keys(source, "flight_id")
+    hot_p = hot_keys(source, "passenger_id")
     j = skew_join(skew_join(b, fl, "flight_id", "left", hot_f), px, "passenger_id", "left",
                   hot_p)
     lead = (F.unix_seconds("_dep") - F.unix_seconds("t")) / F.lit(86400.0)
@@ -94,14 +99,15 @@ def score(model, features: DataFrame) -> DataFrame:
                     vector_to_array("probability")[1].cast("double").alias("p_cancel")))
 
 
-def cancellation_risk(bookings_once: DataFrame, flights: DataFrame, passengers: DataFrame
-                      ) -> DataFrame:
+def cancellation_risk(bookings_once: DataFrame, flights: DataFrame, passengers: DataFrame,
+                      bookings: DataFrame | None = None) -> DataFrame:
     """Fit on the training fold and score every booking with a parsable time.
 
     Features are checkpointed once, so the several passes of fitting and the scoring pass
     read stored rows instead of recomputing the joins.
     """
     checkpoint_root(bookings_once.sparkSession)
-    feats = booking_features(bookings_once, flights, passengers).checkpoint(eager=True)
+    feats = booking_features(bookings_once, flights, passengers, bookings).checkpoint(
+        eager=True)
     model = fit_cancellation_model(feats)
     return score(model, feats)

@@ -21,7 +21,7 @@ from flightmart.functions import (
     normalize_country_loose,
     normalize_flight_number,
 )
-from flightmart.operators.joins import skew_join
+from flightmart.operators.joins import hot_keys, skew_join
 from flightmart.operators.ordered import global_rank, keyed_sequence
 from flightmart.plans.layers import Layers, confirmed, distinct_bookings
 from flightmart.session import use_utc
@@ -220,13 +220,14 @@ def booking_sessions(bookings_once: DataFrame, gap_minutes: int = 30) -> DataFra
 
 
 def passenger_trip_chains(silver_bookings_once: DataFrame, flights: DataFrame,
-                          min_minutes: int = 30, max_hours: int = 24) -> DataFrame:
+                          min_minutes: int = 30, max_hours: int = 24,
+                          hot: dict | None = None) -> DataFrame:
     """Chain each passenger's confirmed flights into trips of connecting legs."""
     pairs = (confirmed(silver_bookings_once).where(F.col("passenger_id").isNotNull())
              .select("passenger_id", "flight_id").distinct())
     legs = (skew_join(pairs, flights.select("flight_id", "origin_airport_id",
                                             "destination_airport_id", "departure_date",
-                                            "arrival_date"), "flight_id")
+                                            "arrival_date"), "flight_id", "inner", hot)
             .where(F.col("arrival_date").isNotNull()
                    & F.col("origin_airport_id").isNotNull()
                    & F.col("destination_airport_id").isNotNull()))
@@ -252,32 +253,37 @@ def passenger_trip_chains(silver_bookings_once: DataFrame, flights: DataFrame,
 
 # ---------------------------------------------------------------- lead time
 
-def _booking_leads(bookings_once: DataFrame, flights: DataFrame) -> DataFrame:
+def _booking_leads(bookings_once: DataFrame, flights: DataFrame, hot: dict | None = None
+                   ) -> DataFrame:
     """Bookings with a parsable time and a known flight, with whole lead days (floored)."""
     t = booking_instant("booking_date")
     b = (bookings_once.select("booking_id", "flight_id", "booking_status", "ticket_price",
                               t.alias("t"))
          .where(F.col("t").isNotNull()))
-    joined = skew_join(b, flights.select("flight_id", "departure_date"), "flight_id")
+    joined = skew_join(b, flights.select("flight_id", "departure_date"), "flight_id", "inner",
+                       hot)
     seconds = F.unix_seconds("departure_date") - F.unix_seconds("t")
     return joined.withColumn("lead_days", F.floor(seconds / F.lit(86400)).cast("bigint"))
 
 
-def booking_lead_time_profile(bookings_once: DataFrame, flights: DataFrame) -> DataFrame:
+def booking_lead_time_profile(bookings_once: DataFrame, flights: DataFrame,
+                              hot: dict | None = None) -> DataFrame:
     """Bookings and mean fare per lead-time band and status."""
     d = F.col("lead_days")
     band = (F.when(d < 0, "after_departure").when(d <= 6, "0-6").when(d <= 29, "7-29")
             .when(d <= 89, "30-89").when(d <= 180, "90-180").otherwise(">180"))
-    return (_booking_leads(bookings_once, flights)
+    return (_booking_leads(bookings_once, flights, hot)
             .groupBy(band.alias("band"), "booking_status")
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.avg("ticket_price").cast("double").alias("mean_fare")))
 
 
-def cancellation_by_lead_time(bookings_once: DataFrame, flights: DataFrame) -> DataFrame:
+def cancellation_by_lead_time(bookings_once: DataFrame, flights: DataFrame,
+                              hot: dict | None = None) -> DataFrame:
     """Cancellation rate per week booked ahead (0 to 25 weeks)."""
     status = F.lower(F.trim(F.col("booking_status")))
-    rows = _booking_leads(bookings_once, flights).where(F.col("lead_days").between(0, 180))
+    rows = _booking_leads(bookings_once, flights, hot).where(
+        F.col("lead_days").between(0, 180))
     return (rows.groupBy(F.floor(F.col("lead_days") / 7).cast("int").alias("lead_week"))
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.count_if(status == "cancelled").alias("cancelled"))
@@ -512,21 +518,23 @@ def booking_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def passenger_trip_chains_job(spark: SparkSession, source_dir: str) -> DataFrame:
     L = _layers(spark, source_dir)
-    return passenger_trip_chains(L.silver_bookings_once, L.raw("flight"))
+    return passenger_trip_chains(L.silver_bookings_once, L.raw("flight"), hot=L.hot_flights)
 
 
 def booking_lead_time_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return booking_lead_time_profile(
-        distinct_bookings(read_source(spark, source_dir, "booking")),
-        read_source(spark, source_dir, "flight"))
+    raw = read_source(spark, source_dir, "booking")
+    return booking_lead_time_profile(distinct_bookings(raw),
+                                     read_source(spark, source_dir, "flight"),
+                                     hot_keys(raw, "flight_id"))
 
 
 def cancellation_by_lead_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return cancellation_by_lead_time(
-        distinct_bookings(read_source(spark, source_dir, "booking")),
-        read_source(spark, source_dir, "flight"))
+    raw = read_source(spark, source_dir, "booking")
+    return cancellation_by_lead_time(distinct_bookings(raw),
+                                     read_source(spark, source_dir, "flight"),
+                                     hot_keys(raw, "flight_id"))
 
 
 def country_route_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import changes as C
+from flightmart.operators.joins import hot_keys
 from flightmart.operators.sketches import flight_routes
 from flightmart.plans.layers import distinct_bookings
 from flightmart.session import new_run_folder, use_utc
@@ -20,6 +21,10 @@ def _inputs(spark: SparkSession, source_dir: str):
             read_source(spark, source_dir, "booking_change"))
 
 
+def _hot_flights(spark: SparkSession, source_dir: str) -> dict:
+    return hot_keys(read_source(spark, source_dir, "booking"), "flight_id")
+
+
 def booking_change_merge_job(spark: SparkSession, source_dir: str, store: str | None = None
                              ) -> DataFrame:
     """Upsert the whole change feed into a stored current-booking table and read it back."""
@@ -39,7 +44,8 @@ def booking_status_history_job(spark: SparkSession, source_dir: str) -> DataFram
 def booking_status_at_departure_job(spark: SparkSession, source_dir: str) -> DataFrame:
     bookings, changes = _inputs(spark, source_dir)
     return C.booking_status_at_departure(bookings, changes,
-                                         read_source(spark, source_dir, "flight"))
+                                         read_source(spark, source_dir, "flight"),
+                                         _hot_flights(spark, source_dir))
 
 
 def price_change_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,9 +45,9 @@ def booking_sample_by_status_job(spark: SparkSession, source_dir: str,
 
 def cancellation_risk_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return cancellation_risk(distinct_bookings(read_source(spark, source_dir, "booking")),
-                             read_source(spark, source_dir, "flight"),
-                             read_source(spark, source_dir, "passenger"))
+    raw = read_source(spark, source_dir, "booking")
+    return cancellation_risk(distinct_bookings(raw), read_source(spark, source_dir, "flight"),
+                             read_source(spark, source_dir, "passenger"), raw)
 
 
 def generate_synthetic_dataset(spark: SparkSession, airlines: DataFrame, airports: DataFrame,
