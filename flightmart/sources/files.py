@@ -30,16 +30,18 @@ BRONZE_SCHEMAS = {
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: str | T.StructType,
+             multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header and a declared schema.
 
-    Quoted fields may hold commas and line breaks; surrounding spaces are kept; an empty
-    field, quoted or not, reads as NULL.
+    Quoted fields may hold commas; surrounding spaces are kept; an empty field, quoted or
+    not, reads as NULL. Files are split across tasks; ``multi_line`` allows line breaks
+    inside quoted fields, at the price of reading each file in one task.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("encoding", "UTF-8")
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -67,7 +69,7 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.option("header", True).csv(path).columns
     schema = ", ".join(f"`{c}` string" for c in header)
     return (spark.read.schema(schema).option("header", True)
-            .option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
