@@ -23,6 +23,9 @@ HOT_SHARE = 0.001
 MAX_HOT_KEYS = 1000
 # Fewest sub-keys a hot key's rows are spread over.
 MIN_SALTS = 8
+# Sub-keys per average partition's worth of a hot key's rows: several small sub-keys per
+# partition even out where the hash puts them.
+SALTS_PER_PARTITION = 4
 SALT = "_salt"
 
 
@@ -39,8 +42,8 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     each should be salted over (at most ``max_keys`` keys).
 
     One Spark job: counts per key combine map-side, then the ``max_keys`` largest counts
-    and the row total come back together; only those reach the driver. A key's salts bring
-    its rows down to about the average shuffle partition.
+    and the row total come back together; only those reach the driver. A key's salts cut
+    its rows to about a quarter of the average shuffle partition each.
     """
     counts = (df.select(key).where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
@@ -53,7 +56,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     if not grand:
         return {}
     per_partition = max(1.0, grand / _partitions(df))
-    return {r["_k"]: max(MIN_SALTS, math.ceil(r["_n"] / per_partition))
+    return {r["_k"]: max(MIN_SALTS, math.ceil(SALTS_PER_PARTITION * r["_n"] / per_partition))
             for r in rows if not r["_total"] and r["_n"] > grand * share}
 
 
