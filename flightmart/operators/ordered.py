@@ -166,3 +166,47 @@ def keyed_sequence(df: DataFrame, key: str, ts: str, ties: list[str],
             + [f"_blast_{c}" for c in carry] + [f"_lsum_{c}" for c in running_sum]
             + [f"_bstart_{c}" for c in running_sum])
     return out.drop(*drop)
+
+
+def keyed_segments(df: DataFrame, key: str, ts: str, ties: list[str], carry: list[str],
+                   starts_new, bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """Split each key's rows, in (ts, ties) order, into segments; adds ``_segment`` (1, 2, ...
+    within the key).
+
+    ``starts_new(prev, cur)`` gets two dicts of Columns over ``carry`` (the previous row's
+    and this row's values) and returns whether this row opens a new segment; a key's first
+    row always does. One pass, like ``keyed_sequence``: breaks are found within each
+    (key, day) bucket, and each bucket's first row and segment offset are settled from the
+    per-bucket summaries (first and last rows, break counts) of the buckets before it.
+    """
+    cols = [F.col(ts)] + [F.col(c) for c in ties]
+    b = df.withColumn(BUCKET, F.floor(F.unix_micros(ts) / F.lit(bucket_micros)))
+    w_local = Window.partitionBy(key, BUCKET).orderBy(*cols)
+    upto = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = {c: F.lag(c).over(w_local) for c in carry}
+    cur = {c: F.col(c) for c in carry}
+    local = (b.withColumn("_lpos", F.row_number().over(w_local))
+             .withColumn("_lbrk", F.when(F.col("_lpos") == 1, F.lit(0))
+                         .when(starts_new(prev, cur), F.lit(1)).otherwise(F.lit(0))))
+    local = local.withColumn("_lseg", F.sum("_lbrk").over(upto))
+    order = F.struct(*cols)
+    summary = local.groupBy(key, BUCKET).agg(
+        F.sum("_lbrk").alias("_breaks"),
+        *[F.min_by(c, order).alias(f"_first_{c}") for c in carry],
+        *[F.max_by(c, order).alias(f"_last_{c}") for c in carry])
+    w_b = Window.partitionBy(key).orderBy(BUCKET)
+    before = w_b.rowsBetween(Window.unboundedPreceding, -1)
+    has_prev = F.lag(F.lit(1)).over(w_b).isNotNull()
+    prev_b = {c: F.lag(f"_last_{c}").over(w_b) for c in carry}
+    first_b = {c: F.col(f"_first_{c}") for c in carry}
+    summary = summary.withColumn(
+        "_first_breaks", F.when(~has_prev, F.lit(1))
+        .when(starts_new(prev_b, first_b), F.lit(1)).otherwise(F.lit(0)))
+    summary = summary.select(
+        key, BUCKET, "_first_breaks",
+        F.coalesce(F.sum(F.col("_first_breaks") + F.col("_breaks")).over(before), F.lit(0))
+        .alias("_seg_before"))
+    out = local.join(summary, [key, BUCKET])
+    segment = F.col("_seg_before") + F.col("_first_breaks") + F.col("_lseg")
+    return (out.withColumn("_segment", segment.cast("bigint"))
+            .drop(BUCKET, "_lpos", "_lbrk", "_lseg", "_first_breaks", "_seg_before"))

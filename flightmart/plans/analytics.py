@@ -22,7 +22,7 @@ from flightmart.functions import (
     normalize_flight_number,
 )
 from flightmart.operators.joins import hot_keys, skew_join
-from flightmart.operators.ordered import global_rank, keyed_sequence
+from flightmart.operators.ordered import global_rank, keyed_segments
 from flightmart.plans.layers import Layers, confirmed, distinct_bookings
 from flightmart.session import use_utc
 from flightmart.sources.tables import read_source
@@ -204,15 +204,14 @@ def booking_sessions(bookings_once: DataFrame, gap_minutes: int = 30) -> DataFra
         "string" else F.col("booking_date").cast("timestamp")
     rows = (bookings_once.select("booking_id", "passenger_id", "booking_status", t.alias("t"))
             .where(F.col("passenger_id").isNotNull() & F.col("t").isNotNull()))
-    # Per-passenger order without a per-passenger window (see keyed_sequence).
-    seq = keyed_sequence(rows, "passenger_id", "t", ["booking_id"], carry=["t"])
-    gap = F.unix_micros("t") - F.unix_micros("_prev_t")
-    starts = (seq.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60_000_000)),
-                                            1).otherwise(0))
-              .drop("_pos", "_prev_t"))
-    numbered = keyed_sequence(starts, "passenger_id", "t", ["booking_id"],
-                              running_sum=["_new"]).withColumnRenamed("_sum__new", "_session")
-    return (numbered.groupBy("passenger_id", "_session")
+    # Per-passenger order without a per-passenger window (see keyed_segments).
+
+    def new_session(prev, cur):
+        return (F.unix_micros(cur["t"]) - F.unix_micros(prev["t"])) > F.lit(
+            gap_minutes * 60_000_000)
+
+    numbered = keyed_segments(rows, "passenger_id", "t", ["booking_id"], ["t"], new_session)
+    return (numbered.groupBy("passenger_id", F.col("_segment").alias("_session"))
             .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),
                  F.count(F.lit(1)).alias("bookings"),
                  F.countDistinct("booking_status").alias("statuses"))
@@ -231,17 +230,17 @@ def passenger_trip_chains(silver_bookings_once: DataFrame, flights: DataFrame,
             .where(F.col("arrival_date").isNotNull()
                    & F.col("origin_airport_id").isNotNull()
                    & F.col("destination_airport_id").isNotNull()))
-    seq = keyed_sequence(legs, "passenger_id", "departure_date", ["flight_id"],
-                         carry=["destination_airport_id", "arrival_date"])
-    wait = F.unix_micros("departure_date") - F.unix_micros("_prev_arrival_date")
-    continues = ((F.col("origin_airport_id") == F.col("_prev_destination_airport_id"))
-                 & (wait >= F.lit(min_minutes * 60_000_000))
-                 & (wait <= F.lit(max_hours * 3_600_000_000)))
-    flagged = (seq.withColumn("_new", F.when(continues, 0).otherwise(1))
-               .drop("_pos", "_prev_destination_airport_id", "_prev_arrival_date"))
-    numbered = (keyed_sequence(flagged, "passenger_id", "departure_date", ["flight_id"],
-                               running_sum=["_new"])
-                .withColumn("trip_no", F.col("_sum__new").cast("int")))
+    def new_trip(prev, cur):
+        wait = F.unix_micros(cur["departure_date"]) - F.unix_micros(prev["arrival_date"])
+        continues = ((cur["origin_airport_id"] == prev["destination_airport_id"])
+                     & (wait >= F.lit(min_minutes * 60_000_000))
+                     & (wait <= F.lit(max_hours * 3_600_000_000)))
+        return ~F.coalesce(continues, F.lit(False))
+
+    carry = ["origin_airport_id", "destination_airport_id", "departure_date", "arrival_date"]
+    numbered = (keyed_segments(legs, "passenger_id", "departure_date", ["flight_id"], carry,
+                               new_trip)
+                .withColumn("trip_no", F.col("_segment").cast("int")))
     first = F.struct("departure_date", "flight_id")
     return (numbered.groupBy("passenger_id", "trip_no")
             .agg(F.count(F.lit(1)).cast("int").alias("legs"),

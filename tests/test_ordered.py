@@ -45,3 +45,35 @@ def test_global_rank_with_nulls_and_ascending(spark):
         want = filled.rank(method="min", ascending=not desc).reindex(pdf.index)
         want = want.fillna(len(filled) + 1).astype(int).sort_index()
         assert (got == want).all()
+
+
+def test_keyed_segments_match_a_plain_window(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from flightmart.operators.ordered import keyed_segments
+
+    rnd = random.Random(4)
+    # Made-up event times: key 1 holds most rows, gaps around the 90-minute rule and across
+    # midnight, and equal times broken by id.
+    base = dt.datetime(2024, 1, 1, 22, 0)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), base + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 5)), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp, id bigint")
+
+    def rule(prev, cur):
+        return (F.unix_micros(cur["t"]) - F.unix_micros(prev["t"])) > F.lit(90 * 60_000_000)
+
+    got = keyed_segments(df, "k", "t", ["id"], ["t"], rule)
+    w = Window.partitionBy("k").orderBy("t", "id")
+    gap = F.unix_micros("t") - F.unix_micros(F.lag("t").over(w))
+    flag = F.when(gap.isNull() | (gap > F.lit(90 * 60_000_000)), 1).otherwise(0)
+    want = (df.withColumn("_f", flag)
+            .withColumn("_segment", F.sum("_f").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .drop("_f"))
+    cols = ["k", "t", "id", "_segment"]
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    assert want.select(cols).exceptAll(got.select(cols)).count() == 0
+
