@@ -56,15 +56,22 @@ def _commit(spark: SparkSession, store: str, base: str, folded: list[str]) -> No
     commit_record(spark, f"{store}/{POINTER}", (base, sorted(folded)), POINTER_SCHEMA)
 
 
+STATE_TYPES = [("status_key", "struct<changed_at:timestamp,change_id:bigint,v:string>"),
+               ("price_key", "struct<changed_at:timestamp,change_id:bigint,v:double>"),
+               ("last_changed_at", "timestamp"), ("changes", "bigint")]
+
+
+def _empty_state(bookings_once: DataFrame) -> DataFrame:
+    state = bookings_once.select(*BOOKING_COLUMNS)
+    for c, t in STATE_TYPES:
+        state = state.withColumn(c, F.lit(None).cast(t))
+    return state
+
+
 def initialize(spark: SparkSession, store: str, bookings_once: DataFrame) -> None:
     """Create the store from the bookings, with no change applied yet."""
     base = f"{store}/base/{uuid.uuid4().hex[:12]}"
-    state = bookings_once.select(*BOOKING_COLUMNS)
-    for c, t in [("status_key", "struct<changed_at:timestamp,change_id:bigint,v:string>"),
-                 ("price_key", "struct<changed_at:timestamp,change_id:bigint,v:double>"),
-                 ("last_changed_at", "timestamp"), ("changes", "bigint")]:
-        state = state.withColumn(c, F.lit(None).cast(t))
-    state.write.mode("overwrite").parquet(f"{base}/state")
+    _empty_state(bookings_once).write.mode("overwrite").parquet(f"{base}/state")
     spark.createDataFrame([], "change_id bigint").write.mode("overwrite").parquet(
         f"{base}/applied")
     _commit(spark, store, base, [])
@@ -113,14 +120,22 @@ def _log_epochs(spark: SparkSession, store: str) -> list[str]:
     return sorted(out)
 
 
-def _folded_state(spark: SparkSession, store: str):
+def _folded_state(spark: SparkSession, store: str, start: DataFrame | None = None):
     """The base state with every unfolded log epoch folded in, the applied ids after the
-    fold, the epochs it covers and the count of changes naming no booking."""
+    fold, the epochs it covers and the changes naming no booking.
+
+    ``start`` replaces a missing base with the bookings themselves (a new store).
+    """
     p = _pointer(spark, store)
-    if p is None:
+    if p is None and start is None:
         raise FileNotFoundError(f"no committed version in {store}")
-    state = spark.read.parquet(f"{p['base']}/state")
-    applied = spark.read.parquet(f"{p['base']}/applied")
+    if p is None:
+        p = {"base": None, "folded": []}
+        state = _empty_state(start)
+        applied = spark.createDataFrame([], "change_id bigint")
+    else:
+        state = spark.read.parquet(f"{p['base']}/state")
+        applied = spark.read.parquet(f"{p['base']}/applied")
     epochs = [e for e in _log_epochs(spark, store) if e not in set(p["folded"])]
     if not epochs:
         return state, applied, list(p["folded"]), None
@@ -144,15 +159,16 @@ def _folded_state(spark: SparkSession, store: str):
             sorted(set(p["folded"]) | set(epochs)), unknown)
 
 
-def compact(spark: SparkSession, store: str) -> dict:
-    """Fold the unfolded log epochs into a new base version and commit it."""
-    state, applied, folded, unknown = _folded_state(spark, store)
-    if unknown is None:
+def compact(spark: SparkSession, store: str, start: DataFrame | None = None) -> dict:
+    """Fold the unfolded log epochs into a new base version and commit it (``start``:
+    the bookings of a store that has no base yet)."""
+    state, applied, folded, unknown = _folded_state(spark, store, start)
+    if unknown is None and start is None:
         return {"ignored_changes": 0, "folded": folded}
     base = f"{store}/base/{uuid.uuid4().hex[:12]}"
     state.write.mode("overwrite").parquet(f"{base}/state")
     applied.write.mode("overwrite").parquet(f"{base}/applied")
-    ignored = unknown.count()
+    ignored = 0 if unknown is None else unknown.count()
     _commit(spark, store, base, folded)
     return {"ignored_changes": ignored, "folded": folded}
 
@@ -162,8 +178,12 @@ def merge_changes(spark: SparkSession, store: str, bookings_once: DataFrame | No
                   ) -> dict:
     """Upsert: insert bookings the store lacks, append the changes, optionally compact.
 
-    Changes naming no stored booking are ignored and counted at compaction.
+    Changes naming no stored booking are ignored and counted at compaction. A new store
+    with immediate compaction folds the first changes straight into its first base.
     """
+    if bookings_once is not None and compact_now and _pointer(spark, store) is None:
+        append_changes(spark, store, changes, epoch)
+        return compact(spark, store, start=bookings_once)
     if bookings_once is not None:
         insert_bookings(spark, store, bookings_once)
     append_changes(spark, store, changes, epoch)
