@@ -5,6 +5,7 @@ import pytest
 from flightmart.plans import batch
 
 
+# Made-up bad arguments: an unknown layer, an unknown table, and two malformed batches.
 @pytest.mark.parametrize("layer,table,run", [("bronze", "booking", "20250821"),
                                               ("gold", "ticket", "20250821"),
                                               ("silver", "booking", "2025-08-21"),

@@ -18,6 +18,7 @@ def test_batch_must_be_a_real_date():
 
 
 def test_silver_airport_keys_and_countries(spark):
+    # Made-up airports covering each country rule.
     rows = [(1, "AAA", "A", "c", "USA"), (2, "BBB", "B", "c", "UK"), (3, "ccc", "C", "c", "UAE"),
             (4, None, "D", "c", "usa"), (5, "EEE", "E", "c", None), (0, "ZZZ", "Z", "c", "Germany ")]
     df = spark.createDataFrame(rows, "airport_id bigint, airport_code string, airport_name string, "
@@ -33,6 +34,7 @@ def test_silver_airport_keys_and_countries(spark):
 
 
 def test_silver_passenger(spark):
+    # Made-up passengers: birthdays on the batch date, a leap day, NULLs, a future dob.
     rows = [(1, "Ana", "Ruiz", "F", dt.date(2000, 8, 21)), (2, "Bo", "Lind", "M", dt.date(2001, 8, 21)),
             (3, "Cy", None, "m", dt.date(2004, 2, 29)), (4, "Di", "Ek", None, None),
             (5, " Ed", "Ox ", " M", dt.date(2030, 1, 1))]
@@ -72,6 +74,7 @@ def test_silver_booking_parsing_and_rounding(spark):
 
 def test_silver_flight_durations(spark):
     ts = dt.datetime
+    # Made-up flights: overnight, a half minute, arriving before departure, no arrival.
     rows = [(10, ts(2024, 3, 1, 23, 30), ts(2024, 3, 2, 7, 5)),
             (11, ts(2023, 1, 5, 8, 0), ts(2023, 1, 5, 8, 2, 30)),
             (13, ts(2026, 2, 1, 9, 0), ts(2026, 2, 1, 8, 58, 30)),

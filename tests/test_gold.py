@@ -10,6 +10,8 @@ TS = dt.datetime
 
 
 def fixtures(spark):
+    # Made-up airports and flights: a lower-case and a NULL code, an unknown airport (99),
+    # a same-airport route and a flight nobody booked.
     airports = spark.createDataFrame(
         [(1, "AAA", "USA"), (2, "BBB", "UK"), (3, "ccc", "UAE"), (4, None, "usa"), (5, "EEE", None)],
         "airport_id bigint, airport_code string, country string") \
