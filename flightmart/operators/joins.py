@@ -3,8 +3,8 @@
 A fact table joined to a dimension on a key such as flight_id sends every row of a key to
 one task. When one flight carries a tenth (or a third) of all bookings, that task does a
 tenth of the join. ``skew_join`` salts the hot keys: a hot key's fact rows are spread over
-sub-keys by a hash of the row, as many as bring its rows near the average partition size,
-and only that key's dimension rows are repeated once per sub-key. Everything happens in one
+sub-keys by a hash of the row, enough to cut each to about a quarter of the average
+partition, and only that key's dimension rows are repeated once per sub-key. Everything happens in one
 pass over the fact. Hot keys are those holding more than ``share`` of the rows, so there
 are at most 1/share of them, which bounds the repeated dimension rows. The salt is a hash,
 not a random draw, so a retried task routes every row exactly as before.
