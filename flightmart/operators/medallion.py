@@ -150,8 +150,9 @@ def gold_booking(silver_bookings: DataFrame, batch: str = DEFAULT_BATCH) -> Data
     return silver_bookings.where(F.col("booking_year") >= F.lit(cutoff_year(batch)))
 
 
-def _flights_with_route(silver_flights: DataFrame, silver_airports: DataFrame) -> DataFrame:
-    """Flights whose origin and destination both match an airport, with their route."""
+def flights_with_route(silver_flights: DataFrame, silver_airports: DataFrame) -> DataFrame:
+    """Flights whose origin and destination both match an airport, with their route (NULL
+    when either airport has no code)."""
     codes = silver_airports.select("airport_id", "airport_code")
     origin = codes.select(F.col("airport_id").alias("origin_airport_id"),
                           F.col("airport_code").alias("_origin_code"))
@@ -194,7 +195,7 @@ def gold_flight(silver_flights: DataFrame, silver_bookings: DataFrame,
     millions of bookings is generated by many tasks rather than one.
     """
     counts = recent_bookings_per_flight(silver_bookings, batch)
-    flights = _flights_with_route(silver_flights, silver_airports)
+    flights = flights_with_route(silver_flights, silver_airports)
     joined = flights.join(counts, "flight_id", "inner")
     # Columns silver gained beyond the standard ones are carried after them, so gold's
     # stored schema can widen instead of dropping them.

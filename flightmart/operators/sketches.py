@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.medallion import flights_with_route
+
 # HLL sketch size: 2^14 registers, about 0.8% relative standard error. Small groups stay in
 # the sketch's exact list and set modes.
 HLL_LG_K = 14
@@ -18,14 +20,8 @@ HLL_LG_K = 14
 
 def flight_routes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """flight_id → route for flights whose airports both exist (codes may be NULL)."""
-    codes = airports.select("airport_id", "airport_code")
-    o = codes.select(F.col("airport_id").alias("origin_airport_id"),
-                     F.col("airport_code").alias("_o"))
-    d = codes.select(F.col("airport_id").alias("destination_airport_id"),
-                     F.col("airport_code").alias("_d"))
-    return (flights.select("flight_id", "origin_airport_id", "destination_airport_id")
-            .join(o, "origin_airport_id").join(d, "destination_airport_id")
-            .select("flight_id", F.concat("_o", F.lit(" → "), "_d").alias("route")))
+    ends = flights.select("flight_id", "origin_airport_id", "destination_airport_id")
+    return flights_with_route(ends, airports).select("flight_id", "route")
 
 
 def approx_distinct_passengers_per_route(bookings: DataFrame, flights: DataFrame,
