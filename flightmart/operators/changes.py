@@ -107,13 +107,12 @@ def booking_status_history(bookings_once: DataFrame, changes: DataFrame) -> Data
     versions = first.unionByName(ch).withColumn(
         "_order_ts", F.when(F.col("_src") == 0, F.lit("0001-01-01 00:00:00").cast("timestamp"))
         .otherwise(F.col("valid_from")))
-    asc = keyed_sequence(versions, "booking_id", "_order_ts", ["change_id"])
-    both = keyed_sequence(asc.withColumnRenamed("_pos", "version"), "booking_id", "_order_ts",
-                          ["change_id"], carry=["valid_from"], descending=True)
-    return both.select(
-        "booking_id", F.col("version").cast("int"), "booking_status", "valid_from",
-        F.col("_prev_valid_from").alias("valid_to"),
-        F.col("_prev_valid_from").isNull().alias("is_current"))
+    seq = keyed_sequence(versions, "booking_id", "_order_ts", ["change_id"],
+                         carry_next=["valid_from"])
+    return seq.select(
+        "booking_id", F.col("_pos").cast("int").alias("version"), "booking_status",
+        "valid_from", F.col("_next_valid_from").alias("valid_to"),
+        F.col("_next_valid_from").isNull().alias("is_current"))
 
 
 def booking_status_at_departure(bookings_once: DataFrame, changes: DataFrame,

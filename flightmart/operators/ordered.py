@@ -117,13 +117,15 @@ DAY_MICROS = 86_400_000_000
 
 def keyed_sequence(df: DataFrame, key: str, ts: str, ties: list[str],
                    carry: list[str] = (), running_sum: list[str] = (),
-                   bucket_micros: int = DAY_MICROS, descending: bool = False) -> DataFrame:
+                   bucket_micros: int = DAY_MICROS, descending: bool = False,
+                   carry_next: list[str] = ()) -> DataFrame:
     """Position, previous-row values and running sums within each key, in (ts, ties) order.
 
     Adds ``_pos`` (1, 2, ... within the key), ``_prev_<c>`` for each ``carry`` column (the
     previous row's value; NULL for the first row) and ``_sum_<c>`` for each ``running_sum``
-    column (the sum up to and including the row). ``ts`` must not be NULL. With
-    ``descending`` the order is reversed, so ``_prev_<c>`` is the next row's value.
+    column (the sum up to and including the row), and ``_next_<c>`` for each ``carry_next``
+    column (the next row's value; NULL for the last). ``ts`` must not be NULL. With
+    ``descending`` the order is reversed.
 
     Rather than one window per key, which puts a key holding a third of all rows on one
     task, rows are windowed per (key, time bucket); each bucket then takes its offset,
@@ -138,13 +140,18 @@ def keyed_sequence(df: DataFrame, key: str, ts: str, ties: list[str],
     local = b.withColumn("_lpos", F.row_number().over(w_local))
     for c in carry:
         local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w_local))
+    for c in carry_next:
+        local = local.withColumn(f"_lnext_{c}", F.lead(c).over(w_local))
+    local = local.withColumn("_lcount", F.count(F.lit(1)).over(Window.partitionBy(key, BUCKET)))
     for c in running_sum:
         local = local.withColumn(f"_lsum_{c}", F.sum(c).over(upto))
     last = F.struct(*cols)
     pick_last = F.min_by if descending else F.max_by
+    pick_first = F.max_by if descending else F.min_by
     summary = b.groupBy(key, BUCKET).agg(
         F.count(F.lit(1)).alias("_n"),
         *[pick_last(c, last).alias(f"_last_{c}") for c in carry],
+        *[pick_first(c, last).alias(f"_bfirst_{c}") for c in carry_next],
         *[F.sum(c).alias(f"_bsum_{c}") for c in running_sum])
     w_b = Window.partitionBy(key).orderBy(F.col(BUCKET).desc() if descending
                                           else F.col(BUCKET))
@@ -153,6 +160,7 @@ def keyed_sequence(df: DataFrame, key: str, ts: str, ties: list[str],
         key, BUCKET,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         *[F.lag(f"_last_{c}").over(w_b).alias(f"_blast_{c}") for c in carry],
+        *[F.lead(f"_bfirst_{c}").over(w_b).alias(f"_bnext_{c}") for c in carry_next],
         *[F.coalesce(F.sum(f"_bsum_{c}").over(before), F.lit(0)).alias(f"_bstart_{c}")
           for c in running_sum])
     out = local.join(summary, [key, BUCKET])
@@ -160,9 +168,14 @@ def keyed_sequence(df: DataFrame, key: str, ts: str, ties: list[str],
     for c in carry:
         out = out.withColumn(f"_prev_{c}", F.when(F.col("_lpos") == 1, F.col(f"_blast_{c}"))
                              .otherwise(F.col(f"_lprev_{c}")))
+    for c in carry_next:
+        out = out.withColumn(f"_next_{c}",
+                             F.when(F.col("_lpos") == F.col("_lcount"), F.col(f"_bnext_{c}"))
+                             .otherwise(F.col(f"_lnext_{c}")))
     for c in running_sum:
         out = out.withColumn(f"_sum_{c}", F.col(f"_bstart_{c}") + F.col(f"_lsum_{c}"))
-    drop = ([BUCKET, "_lpos", "_offset"] + [f"_lprev_{c}" for c in carry]
+    drop = ([BUCKET, "_lpos", "_lcount", "_offset"] + [f"_lprev_{c}" for c in carry]
+            + [f"_lnext_{c}" for c in carry_next] + [f"_bnext_{c}" for c in carry_next]
             + [f"_blast_{c}" for c in carry] + [f"_lsum_{c}" for c in running_sum]
             + [f"_bstart_{c}" for c in running_sum])
     return out.drop(*drop)

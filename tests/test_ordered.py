@@ -77,3 +77,25 @@ def test_keyed_segments_match_a_plain_window(spark):
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
     assert want.select(cols).exceptAll(got.select(cols)).count() == 0
 
+
+
+def test_keyed_sequence_next_values(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from flightmart.operators.ordered import keyed_sequence
+
+    rnd = random.Random(8)
+    # Made-up times spread over several days per key, one key holding most rows.
+    rows = [(rnd.choice([1, 1, 2]), dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randint(0, 9000)),
+             i, rnd.randint(0, 9)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp, id bigint, v bigint")
+    got = keyed_sequence(df, "k", "t", ["id"], carry_next=["v"])
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.select("k", "t", "id", "v", F.row_number().over(w).alias("_pos"),
+                     F.lead("v").over(w).alias("_next_v"))
+    cols = want.columns
+    assert got.select(cols).exceptAll(want).count() == 0
+    assert want.exceptAll(got.select(cols)).count() == 0
