@@ -45,19 +45,43 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     and the row total come back together; only those reach the driver. A key's salts cut
     its rows to about a quarter of the average shuffle partition each.
     """
-    counts = (df.select(key).where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-    top = (counts.orderBy(F.col("_n").desc()).limit(max_keys)
-           .select(F.col(key).alias("_k"), "_n", F.lit(False).alias("_total")))
-    total = counts.agg(F.sum("_n").alias("_n")).select(
-        F.lit(None).cast(dict(counts.dtypes)[key]).alias("_k"), "_n", F.lit(True).alias("_total"))
-    rows = top.unionByName(total).collect()
-    grand = next((r["_n"] for r in rows if r["_total"]), None)
-    if not grand:
-        return {}
-    per_partition = max(1.0, grand / _partitions(df))
-    return {r["_k"]: max(MIN_SALTS, math.ceil(SALTS_PER_PARTITION * r["_n"] / per_partition))
-            for r in rows if not r["_total"] and r["_n"] > grand * share}
+    return hot_keys_by(df, [key], share, max_keys)[key]
+
+
+def hot_keys_by(df: DataFrame, keys: list[str], share: float = HOT_SHARE,
+                max_keys: int = MAX_HOT_KEYS) -> dict[str, dict]:
+    """``hot_keys`` for several key columns of one type, answered by one Spark job."""
+    types = {dict(df.dtypes)[k] for k in keys}
+    if len(types) > 1:
+        return {k: hot_keys(df, k, share, max_keys) for k in keys}
+    key_type = types.pop()
+    parts = []
+    for i, key in enumerate(keys):
+        counts = (df.select(key).where(F.col(key).isNotNull())
+                  .groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+        parts.append(counts.orderBy(F.col("_n").desc()).limit(max_keys)
+                     .select(F.lit(i).alias("_i"), F.col(key).alias("_k"), "_n",
+                             F.lit(False).alias("_total")))
+        parts.append(counts.agg(F.sum("_n").alias("_n"))
+                     .select(F.lit(i).alias("_i"), F.lit(None).cast(key_type).alias("_k"),
+                             "_n", F.lit(True).alias("_total")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    rows = union.collect()
+    per_partition_div = _partitions(df)
+    out = {}
+    for i, key in enumerate(keys):
+        mine = [r for r in rows if r["_i"] == i]
+        grand = next((r["_n"] for r in mine if r["_total"]), None)
+        if not grand:
+            out[key] = {}
+            continue
+        per_partition = max(1.0, grand / per_partition_div)
+        out[key] = {r["_k"]: max(MIN_SALTS, math.ceil(SALTS_PER_PARTITION * r["_n"]
+                                                      / per_partition))
+                    for r in mine if not r["_total"] and r["_n"] > grand * share}
+    return out
 
 
 def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import booking_instant
-from flightmart.operators.joins import hot_keys, skew_join
+from flightmart.operators.joins import hot_keys_by, skew_join
 from flightmart.session import checkpoint_root
 
 NUMERIC_FEATURES = ["lead_days", "booked_days", "price", "log_price", "booking_hour",
@@ -41,8 +41,8 @@ def booking_features(bookings_once: DataFrame, flights: DataFrame, passengers: D
     px = passengers.select("passenger_id", F.col("dob").alias("_dob"),
                            F.col("gender").alias("_g"))
     source = bookings if bookings is not None else bookings_once
-    hot_f = hot_keys(source, "flight_id")
-    hot_p = hot_keys(source, "passenger_id")
+    hot = hot_keys_by(source, ["flight_id", "passenger_id"])
+    hot_f, hot_p = hot["flight_id"], hot["passenger_id"]
     j = skew_join(skew_join(b, fl, "flight_id", "left", hot_f), px, "passenger_id", "left",
                   hot_p)
     lead = (F.unix_seconds("_dep") - F.unix_seconds("t")) / F.lit(86400.0)

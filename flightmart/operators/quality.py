@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart.functions import booking_instant, round_price, surrogate_key
-from flightmart.operators.joins import hot_keys, skew_join
+from flightmart.operators.joins import hot_keys_by, skew_join
 
 VALID_STATUSES = ["Confirmed", "Cancelled", "Pending"]
 
@@ -34,9 +34,10 @@ def booking_validation(bookings: DataFrame, flights: DataFrame, passengers: Data
     fl = flights.select("flight_id", F.col("departure_date").alias("_dep"),
                         F.lit(True).alias("_flight_known"))
     px = passengers.select("passenger_id", F.lit(True).alias("_pax_known"))
-    hot_flights = hot_keys(bookings, "flight_id") if hot_flights is None else hot_flights
-    hot_passengers = (hot_keys(bookings, "passenger_id") if hot_passengers is None
-                      else hot_passengers)
+    if hot_flights is None or hot_passengers is None:
+        hot = hot_keys_by(bookings, ["flight_id", "passenger_id"])
+        hot_flights = hot["flight_id"] if hot_flights is None else hot_flights
+        hot_passengers = hot["passenger_id"] if hot_passengers is None else hot_passengers
     j = skew_join(skew_join(b, fl, "flight_id", "left", hot_flights),
                   px, "passenger_id", "left", hot_passengers)
     status = F.col("booking_status")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightmart import DEFAULT_BATCH
 from flightmart.functions import validate_batch
 from flightmart.operators import medallion as M
-from flightmart.operators.joins import hot_keys
+from flightmart.operators.joins import hot_keys_by
 from flightmart.session import use_utc
 from flightmart.sources.tables import read_layer, read_source
 
@@ -76,14 +76,20 @@ class Layers:
         return distinct_bookings(self.silver_booking)
 
     @cached_property
+    def _hot(self) -> dict:
+        """Hot flights and passengers of the booking rows, counted on the raw key columns
+        in one job."""
+        return hot_keys_by(self.raw("booking"), ["flight_id", "passenger_id"])
+
+    @property
     def hot_flights(self) -> dict:
-        """Flights holding a large share of booking rows, counted on the raw key column."""
-        return hot_keys(self.raw("booking"), "flight_id")
+        """Flights holding a large share of booking rows."""
+        return self._hot["flight_id"]
 
-    @cached_property
+    @property
     def hot_passengers(self) -> dict:
         """Passengers holding a large share of booking rows."""
-        return hot_keys(self.raw("booking"), "passenger_id")
+        return self._hot["passenger_id"]
 
 
 class CatalogLayers(Layers):
@@ -136,12 +142,8 @@ class CatalogLayers(Layers):
         return self._stored("gold", "d_flight")
 
     @cached_property
-    def hot_flights(self) -> dict:
-        return hot_keys(self.silver_booking, "flight_id")
-
-    @cached_property
-    def hot_passengers(self) -> dict:
-        return hot_keys(self.silver_booking, "passenger_id")
+    def _hot(self) -> dict:
+        return hot_keys_by(self.silver_booking, ["flight_id", "passenger_id"])
 
 
 def distinct_bookings(df: DataFrame) -> DataFrame:
