@@ -23,6 +23,7 @@ from flightmart.functions import (
 )
 from flightmart.operators.joins import hot_keys, skew_join
 from flightmart.operators.ordered import global_rank, keyed_segments
+from flightmart.operators.sketches import flight_routes
 from flightmart.plans.layers import Layers, confirmed, distinct_bookings
 from flightmart.session import use_utc
 from flightmart.sources.tables import read_source
@@ -179,6 +180,31 @@ def passenger_lifetime_value(silver_bookings_once: DataFrame) -> DataFrame:
                          "last_booking", "spend_rank")
 
 
+def passenger_route_affinity(silver_bookings_once: DataFrame, routes: DataFrame,
+                             min_bookings: int = 5, top: int = 3) -> DataFrame:
+    """Each frequent passenger's most booked routes and their share of the passenger's
+    confirmed bookings.
+
+    Passengers with at least ``min_bookings`` confirmed bookings on known routes keep their
+    ``top`` routes by bookings (ties by route text). Bookings are counted per (passenger,
+    route) first, so the ranking window sees at most one row per route even for a
+    passenger holding a third of all bookings.
+    """
+    per = (confirmed(silver_bookings_once).where(F.col("passenger_id").isNotNull())
+           .join(routes.where(F.col("route").isNotNull()), "flight_id")
+           .groupBy("passenger_id", "route").agg(F.count(F.lit(1)).alias("bookings")))
+    w_all = Window.partitionBy("passenger_id")
+    ranked = (per.withColumn("_total", F.sum("bookings").over(w_all))
+              .where(F.col("_total") >= F.lit(min_bookings))
+              .withColumn("route_rank", F.row_number().over(
+                  Window.partitionBy("passenger_id")
+                  .orderBy(F.col("bookings").desc(), F.col("route").asc())).cast("int")))
+    return (ranked.where(F.col("route_rank") <= F.lit(top))
+            .select("passenger_id", "route", "bookings",
+                    (F.col("bookings") / F.col("_total")).cast("double").alias("share"),
+                    "route_rank"))
+
+
 def passenger_cohort_retention(silver_bookings_once: DataFrame) -> DataFrame:
     """Cohorts by first booking month and the share of each that books in later months."""
     months = (silver_bookings_once
@@ -506,6 +532,12 @@ def passenger_lifetime_value_job(spark: SparkSession, source_dir: str) -> DataFr
     return passenger_lifetime_value(_layers(spark, source_dir).silver_bookings_once)
 
 
+def passenger_route_affinity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    L = _layers(spark, source_dir)
+    return passenger_route_affinity(L.silver_bookings_once,
+                                    flight_routes(L.raw("flight"), L.raw("airport")))
+
+
 def passenger_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return passenger_cohort_retention(_layers(spark, source_dir).silver_bookings_once)
 
