@@ -316,6 +316,29 @@ def cancellation_by_lead_time(bookings_once: DataFrame, flights: DataFrame,
                         (F.col("cancelled") / F.col("bookings")).cast("double")))
 
 
+def booking_pace_by_route(bookings_once: DataFrame, flights: DataFrame, routes: DataFrame,
+                          hot: dict | None = None) -> DataFrame:
+    """How early flights fill: per route and departure month, confirmed bookings with a
+    parsable time and the shares made at least 90, 30 and 7 days before departure.
+
+    Lead days are counted per booking and then per flight (combined map-side) before the
+    flights meet their routes.
+    """
+    leads = _booking_leads(confirmed(bookings_once), flights, hot)
+    d = F.col("lead_days")
+    per_flight = (leads.groupBy("flight_id", F.trunc("departure_date", "month").alias("month"))
+                  .agg(F.count(F.lit(1)).alias("_n"),
+                       F.count_if(d >= 90).alias("_90"), F.count_if(d >= 30).alias("_30"),
+                       F.count_if(d >= 7).alias("_7")))
+    per_route = (per_flight.join(routes.where(F.col("route").isNotNull()), "flight_id")
+                 .groupBy("route", "month")
+                 .agg(*[F.sum(c).alias(c) for c in ("_n", "_90", "_30", "_7")]))
+    share = lambda c: (F.col(c) / F.col("_n")).cast("double")
+    return per_route.select("route", "month", F.col("_n").cast("bigint").alias("bookings"),
+                            share("_90").alias("share_90d"), share("_30").alias("share_30d"),
+                            share("_7").alias("share_7d"))
+
+
 # ---------------------------------------------------------------- flights and airports
 
 def _flights_with_countries(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -568,6 +591,16 @@ def cancellation_by_lead_time_job(spark: SparkSession, source_dir: str) -> DataF
                                      hot_keys(raw, "flight_id"))
 
 
+def booking_pace_by_route_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    raw = read_source(spark, source_dir, "booking")
+    flights = read_source(spark, source_dir, "flight")
+    return booking_pace_by_route(distinct_bookings(raw), flights,
+                                 flight_routes(flights, read_source(spark, source_dir,
+                                                                    "airport")),
+                                 hot_keys(raw, "flight_id"))
+
+
 def country_route_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return country_route_matrix(read_source(spark, source_dir, "flight"),
