@@ -34,7 +34,7 @@ def booking_validation_job(spark: SparkSession, source_dir: str, out_dir: str |
                                    _src(spark, source_dir, "passenger"))
     cols = ["booking_id", "flight_id", "passenger_id", "booking_date", "ticket_price",
             "booking_status", "reason"]
-    (checked.select(*cols, "valid").write.mode("overwrite").partitionBy("valid")
+    (checked.select(*cols, "valid").write.mode("errorifexists").partitionBy("valid")
      .parquet(out_dir))
     counts = {r["reason"]: r["rows"] for r in booking_validation_counts(spark, out_dir).collect()}
     logging.getLogger("flightmart").info("booking validation rows per reason: %s", counts)
@@ -92,7 +92,8 @@ def booking_dedupe_job(spark: SparkSession, source_dir: str, out_dir: str | None
                        ) -> DataFrame:
     """Write the de-duplicated bookings and return them as stored."""
     out_dir = out_dir or new_run_folder(spark, "booking_dedupe")
-    Q.booking_dedupe(_src(spark, source_dir, "booking")).write.mode("overwrite").parquet(out_dir)
+    Q.booking_dedupe(_src(spark, source_dir, "booking")).write.mode("errorifexists") \
+        .parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

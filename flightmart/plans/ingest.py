@@ -52,7 +52,7 @@ def booking_stream_hourly_counts_job(spark: SparkSession, source_dir: str) -> Da
     dirs = S.new_stream_dirs(new_run_folder(spark, "streams"), "hourly_counts")
     S.hourly_booking_counts(spark, table_glob(source_dir, "booking"), dirs["sink"],
                             dirs["checkpoint"])
-    return spark.read.parquet(dirs["sink"])
+    return S.hourly_result(spark, dirs["sink"])
 
 
 def booking_change_stream_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,13 +56,13 @@ def generate_synthetic_dataset(spark: SparkSession, airlines: DataFrame, airport
     """Generate and write the three tables under ``out_dir``; returns their paths."""
     use_utc(spark)
     paths = {t: f"{out_dir}/{t}.parquet" for t in ("passenger", "flight", "booking")}
-    G.generate_passengers(spark, passengers, seed).write.mode("overwrite").parquet(
+    G.generate_passengers(spark, passengers, seed).write.mode("errorifexists").parquet(
         paths["passenger"])
-    G.generate_flights(spark, flights, airlines, airports, seed).write.mode("overwrite") \
+    G.generate_flights(spark, flights, airlines, airports, seed).write.mode("errorifexists") \
         .parquet(paths["flight"])
     fl = spark.read.parquet(paths["flight"])
     G.generate_bookings(spark, bookings, fl, flights, passengers, seed) \
-        .write.mode("overwrite").parquet(paths["booking"])
+        .write.mode("errorifexists").parquet(paths["booking"])
     return paths
 
 

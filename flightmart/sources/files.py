@@ -7,6 +7,8 @@ registered in the catalog as ``bronze.<name>``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +53,10 @@ def csv_scan(spark: SparkSession, path: str, schema: str | T.StructType,
 
 
 def csv_sink(df: DataFrame, path: str, line_sep: str = "\n") -> None:
-    """Write CSV files with a header and no index column; NULL is an empty field, an empty
-    string is quoted, dates are yyyy-MM-dd and timestamps keep microseconds."""
-    (df.write.mode("overwrite")
+    """Write CSV files with a header and no index column to a new folder ``path``; NULL is
+    an empty field, an empty string is quoted, dates are yyyy-MM-dd and timestamps keep
+    microseconds. An existing folder is an error, never replaced."""
+    (df.write.mode("errorifexists")
      .option("header", True)
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
@@ -85,10 +88,11 @@ def bronze_register(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def land_bronze(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
-    """Write one table as Parquet under ``root/bronze/name``, replacing earlier contents,
-    register it as ``bronze.name`` and return the registered table."""
-    path = f"{root.rstrip('/')}/bronze/{name}"
-    df.write.mode("overwrite").parquet(path)
+    """Write one table as Parquet into a new version folder under ``root/bronze/name``,
+    move the catalog name ``bronze.name`` to it (replacing what the name showed, without
+    deleting earlier landings) and return the registered table."""
+    path = f"{root.rstrip('/')}/bronze/{name}/{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return bronze_register(spark, path, f"bronze.{name}")
 
 

@@ -4,9 +4,10 @@ A run reads the stored mark ``lo`` (a one-field JSON record ``lastload``; none o
 run), finds the source's latest booking instant ``hi``, lands rows with lo < t ≤ hi as a
 Parquet folder named by the lower bound, and only then commits ``hi`` as the new mark.
 
-Because the folder is named by ``lo``, a run that failed after landing and before
-committing is repaired by the retry: the retry has the same ``lo`` and replaces the slice,
-even if ``hi`` has moved meanwhile. An empty slice lands nothing and keeps the mark. Rows at
+Slices are kept per ``lo``: a run that failed after landing and before committing is
+repaired by the retry, which has the same ``lo`` and stores a new attempt that supersedes
+the failed one (a versioned record names the current attempt of each slice, and the
+bronze table's partition for that slice moves to it), even if ``hi`` has moved meanwhile. An empty slice lands nothing and keeps the mark. Rows at
 or below the mark that arrive late, or change in place, are not picked up: that is the limit
 of a high-water mark on the booking time.
 """
@@ -14,15 +15,18 @@ of a high-water mark on the booking time.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightmart.functions import booking_instant
 from flightmart.sources.records import commit_record, latest_record
 
 MARK_FILE = "_load_mark"
 SLICES = "slices"
+SLICE_RECORDS = "_slices"
 NO_MARK = "none"
 
 
@@ -56,29 +60,52 @@ def slice_name(lo: _dt.datetime | None) -> str:
 
 
 def incremental_land(slice_df: DataFrame, state_dir: str, lo) -> str:
-    """Store one slice as a Parquet folder named by its lower bound, replacing it."""
-    path = f"{state_dir}/{SLICES}/slice_{slice_name(lo)}"
-    slice_df.write.mode("overwrite").parquet(path)
+    """Store one slice in a new attempt folder under the slice's lower bound."""
+    path = f"{state_dir}/{SLICES}/slice_{slice_name(lo)}/attempt_{uuid.uuid4().hex[:12]}"
+    slice_df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def register_bronze(spark: SparkSession, state_dir: str, table: str = "bronze.booking"
-                    ) -> None:
-    """Make ``table`` the catalog table over every landed slice of ``state_dir``.
+def record_slice(spark: SparkSession, state_dir: str, lo, path: str) -> None:
+    """Make ``path`` the stored attempt of the slice starting at ``lo``. A retry records its
+    own attempt, which supersedes the failed one without deleting it."""
+    commit_record(spark, f"{state_dir}/{SLICE_RECORDS}", (slice_name(lo), path),
+                  "slice string, path string")
 
-    Slices are folders under one parent, so the table reads them all; after each landing
-    its file listing is refreshed, which is how a slice is appended.
-    """
-    path = f"{state_dir}/{SLICES}"
+
+def current_slices(spark: SparkSession, state_dir: str) -> dict[str, str]:
+    """The stored attempt of every slice: the newest record per lower bound."""
+    try:
+        rows = (spark.read.schema("slice string, path string, v bigint")
+                .json(f"{state_dir}/{SLICE_RECORDS}").collect())
+    except Exception:
+        return {}
+    latest: dict[str, str] = {}
+    for r in sorted(rows, key=lambda r: r["v"]):
+        latest[r["slice"]] = r["path"]
+    return latest
+
+
+def register_bronze(spark: SparkSession, state_dir: str, lo, path: str, schema: T.StructType,
+                    table: str = "bronze.booking") -> None:
+    """Append a stored slice to the catalog table ``table``: one partition per slice,
+    located at the slice's stored attempt (a retry moves the partition to its attempt)."""
+    root = f"{state_dir}/{SLICES}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
     if spark.catalog.tableExists(table):
         location = next((r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
                          if r[0] == "Location"), "")
-        if location.replace("file:", "").rstrip("/").endswith(path.replace("file:", "")):
-            spark.catalog.refreshTable(table)
-            return
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=path, source="parquet", recursiveFileLookup="true")
+        if not location.replace("file:", "").rstrip("/").endswith(root.replace("file:", "")):
+            spark.sql(f"DROP TABLE {table}")
+    if not spark.catalog.tableExists(table):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({cols}, `slice` string) USING parquet "
+                  f"PARTITIONED BY (`slice`) LOCATION '{root}'")
+    name = slice_name(lo)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (`slice`='{name}') "
+              f"LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} PARTITION (`slice`='{name}') SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
 
 
 def incremental_load(spark: SparkSession, source: DataFrame, state_dir: str,
@@ -100,8 +127,9 @@ def incremental_load(spark: SparkSession, source: DataFrame, state_dir: str,
     rows = spark.read.parquet(path).count()
     if rows == 0:
         return {"lo": lo, "hi": lo, "path": path, "rows": 0}
+    record_slice(spark, state_dir, lo, path)
     if bronze_table:
-        register_bronze(spark, state_dir, bronze_table)
+        register_bronze(spark, state_dir, lo, path, slice_df.schema, bronze_table)
     if fail_before_commit:
         raise RuntimeError("load stopped before committing the mark")
     watermark_commit(spark, state_dir, hi)
@@ -109,6 +137,8 @@ def incremental_load(spark: SparkSession, source: DataFrame, state_dir: str,
 
 
 def bronze_booking(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    """All landed slices: the accumulated bronze booking table."""
-    return (spark.read.schema(schema).option("recursiveFileLookup", True)
-            .parquet(f"{state_dir}/{SLICES}"))
+    """All stored slices (the current attempt of each): the accumulated bronze bookings."""
+    paths = list(current_slices(spark, state_dir).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -9,8 +9,8 @@ Layout under the store folder:
 * ``_current``: versioned pointer records naming the base version and the log epochs it
   folded (see ``flightmart.sources.records``).
 
-A merge appends one log epoch, so its cost follows the batch, not the table. Writing an
-epoch replaces that epoch's folder, so a replayed micro-batch writes the same rows again.
+A merge appends one log epoch, so its cost follows the batch, not the table. A replayed
+micro-batch writes a second folder for its epoch, whose repeated change ids the fold drops.
 Reading folds the unfolded epochs into the base on the fly; ``compact`` writes the folded
 result as a new base version and commits it by rewriting the pointer, so a failed compaction
 leaves the previous version current. The fold is an ordered max per booking, de-duplicated
@@ -71,8 +71,8 @@ def _empty_state(bookings_once: DataFrame) -> DataFrame:
 def initialize(spark: SparkSession, store: str, bookings_once: DataFrame) -> None:
     """Create the store from the bookings, with no change applied yet."""
     base = f"{store}/base/{uuid.uuid4().hex[:12]}"
-    _empty_state(bookings_once).write.mode("overwrite").parquet(f"{base}/state")
-    spark.createDataFrame([], "change_id bigint").write.mode("overwrite").parquet(
+    _empty_state(bookings_once).write.mode("errorifexists").parquet(f"{base}/state")
+    spark.createDataFrame([], "change_id bigint").write.mode("errorifexists").parquet(
         f"{base}/applied")
     _commit(spark, store, base, [])
 
@@ -91,8 +91,8 @@ def insert_bookings(spark: SparkSession, store: str, bookings_once: DataFrame) -
     for c in STATE_COLUMNS:
         new = new.withColumn(c, F.lit(None).cast(dict(old.dtypes)[c]))
     base = f"{store}/base/{uuid.uuid4().hex[:12]}"
-    old.unionByName(new).write.mode("overwrite").parquet(f"{base}/state")
-    spark.read.parquet(f"{p['base']}/applied").write.mode("overwrite").parquet(
+    old.unionByName(new).write.mode("errorifexists").parquet(f"{base}/state")
+    spark.read.parquet(f"{p['base']}/applied").write.mode("errorifexists").parquet(
         f"{base}/applied")
     _commit(spark, store, base, list(p["folded"]))
     return spark.read.parquet(f"{base}/state").count() - old.count()
@@ -100,10 +100,15 @@ def insert_bookings(spark: SparkSession, store: str, bookings_once: DataFrame) -
 
 def append_changes(spark: SparkSession, store: str, changes: DataFrame,
                    epoch: int | None = None) -> str:
-    """Write one merge's distinct changes as a log epoch (replacing it if it exists)."""
-    name = f"epoch={epoch if epoch is not None else time.time_ns()}"
+    """Write one merge's distinct changes as a new log folder for its epoch.
+
+    A replayed micro-batch writes another folder for the same epoch instead of replacing
+    the first; the fold drops repeated change ids, so the copy changes nothing.
+    """
+    number = epoch if epoch is not None else time.time_ns()
+    name = f"epoch={number}-{uuid.uuid4().hex[:8]}"
     (distinct_changes(changes.select(*CHANGE_COLUMNS))
-     .write.mode("overwrite").parquet(f"{store}/{LOG}/{name}"))
+     .write.mode("errorifexists").parquet(f"{store}/{LOG}/{name}"))
     return name
 
 
@@ -166,8 +171,8 @@ def compact(spark: SparkSession, store: str, start: DataFrame | None = None) ->
     if unknown is None and start is None:
         return {"ignored_changes": 0, "folded": folded}
     base = f"{store}/base/{uuid.uuid4().hex[:12]}"
-    state.write.mode("overwrite").parquet(f"{base}/state")
-    applied.write.mode("overwrite").parquet(f"{base}/applied")
+    state.write.mode("errorifexists").parquet(f"{base}/state")
+    applied.write.mode("errorifexists").parquet(f"{base}/applied")
     ignored = 0 if unknown is None else unknown.count()
     _commit(spark, store, base, folded)
     return {"ignored_changes": ignored, "folded": folded}

@@ -91,18 +91,26 @@ def hourly_counts(bookings: DataFrame) -> DataFrame:
 def hourly_booking_counts(spark: SparkSession, source_path: str, result_path: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
-    """Maintain the hourly counts; each micro-batch replaces the stored result with the
-    complete aggregate (one row per hour)."""
+    """Maintain the hourly counts; each micro-batch writes the complete aggregate (one row
+    per hour) as a new folder under ``result_path``; ``hourly_result`` reads the newest."""
     stream = booking_stream(spark, source_path, max_files_per_trigger)
 
     def write_result(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.write.mode("errorifexists").parquet(
+            f"{result_path}/epoch={epoch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     writer = (hourly_counts(stream).writeStream.outputMode("complete")
               .foreachBatch(write_result).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
+def hourly_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The newest complete hourly aggregate written by ``hourly_booking_counts``."""
+    folders = sorted({part for f in spark.read.parquet(result_path).inputFiles()
+                      for part in f.split("/") if part.startswith("epoch=")})
+    return spark.read.parquet(f"{result_path}/{folders[-1]}")
+
+
 def upsert_changes(spark: SparkSession, bookings_once: DataFrame, change_path: str,
                    store: str, checkpoint: str, max_files_per_trigger: int | None = None,
                    available_now: bool = True, compact_every: int = 1):
