@@ -52,3 +52,15 @@ def test_silver_write_rejects_a_changed_schema(spark, data_dir, tmp_path):
     with pytest.raises(ValueError, match="do not match"):
         write_table(spark, flights.withColumn("extra", F.lit(1)), "silver", "d_flight", root,
                     ["batchrun_date"])
+
+
+def test_jobs_never_overwrite_a_given_folder(spark, data_dir, tmp_path):
+    from flightmart.plans import checks
+
+    folder = str(data_dir / "sf0.001")
+    out = tmp_path / "dedupe"
+    checks.booking_dedupe_job(spark, folder, str(out))
+    before = sorted(p.name for p in out.iterdir())
+    with pytest.raises(Exception):
+        checks.booking_dedupe_job(spark, folder, str(out))
+    assert sorted(p.name for p in out.iterdir()) == before
