@@ -8,7 +8,8 @@ restarts where it left off without losing or repeating rows:
   sink commits each batch once.
 * ``hourly_booking_counts``: de-duplicated bookings counted per UTC hour of booking time.
   Late rows update their own hour however late they arrive, so there is no watermark; the
-  aggregate state holds one row per hour, and each micro-batch rewrites the result.
+  aggregate state holds one row per hour, and each micro-batch writes the complete result
+  as a new folder (``hourly_result`` reads the newest).
 * ``upsert_changes``: each micro-batch of the change feed is appended to the current-booking
   store's change log under its batch id (a replayed batch rewrites the same epoch) and
   folded into a new version of the keyed table; a late change older than the applied one
