@@ -79,7 +79,7 @@ def ensure_table(spark: SparkSession, df: DataFrame, name: str, path: str,
 
 
 def _check_schema(spark: SparkSession, df: DataFrame, name: str, widen: bool) -> DataFrame:
-    """Compare the new rows' schema with the stored table before overwriting it.
+    """Compare the new rows' schema with the stored table before replacing it.
 
     Without ``widen`` a different column list or type raises. With ``widen`` the stored
     columns keep their order and type, new columns follow, and stored columns missing from
@@ -101,8 +101,8 @@ def _check_schema(spark: SparkSession, df: DataFrame, name: str, widen: bool) ->
             raise ValueError(f"{name}: columns {new.fieldNames()} do not match stored "
                              f"{old.fieldNames()}; use the widening write")
         return df
-    # Build the widened row shape from the stored schema (not from the stored rows, which
-    # would make the overwrite read its own target).
+    # Build the widened row shape from the stored schema alone, without reading the
+    # stored rows.
     empty_old = spark.createDataFrame([], T.StructType(list(old.fields)))
     return empty_old.unionByName(df, allowMissingColumns=True)
 
