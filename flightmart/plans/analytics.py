@@ -127,7 +127,7 @@ def route_monthly_revenue(gold_bookings_once: DataFrame, gold_flights_unique: Da
     return per.withColumn("prev_revenue", prev.cast(MONEY))
 
 
-def route_demand_forecast(gold_bookings_once: DataFrame, gold_flights_unique: DataFrame,
+def route_demand_forecast(bookings_once: DataFrame, flight_routes_df: DataFrame,
                           alpha: float = 0.5) -> DataFrame:
     """Next month's confirmed bookings per route from its monthly booking history.
 
@@ -135,10 +135,10 @@ def route_demand_forecast(gold_bookings_once: DataFrame, gold_flights_unique: Da
     exponentially with weight ``alpha`` on the latest month; the forecast is the smoothed
     level after the last observed month, for the month that follows it.
     """
-    per_flight = (confirmed(gold_bookings_once).where(F.col("booking_date").isNotNull())
+    per_flight = (confirmed(bookings_once).where(F.col("booking_date").isNotNull())
                   .groupBy("flight_id", F.trunc("booking_date", "month").alias("month"))
                   .agg(F.count(F.lit(1)).alias("_n")))
-    monthly = (per_flight.join(gold_flights_unique.select("flight_id", "route"), "flight_id")
+    monthly = (per_flight.join(flight_routes_df.select("flight_id", "route"), "flight_id")
                .where(F.col("route").isNotNull())
                .groupBy("route", "month").agg(F.sum("_n").alias("bookings")))
     bounds = monthly.groupBy("route").agg(F.min("month").alias("_first"),
@@ -547,8 +547,10 @@ def route_monthly_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def route_demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast from each route's whole history: every silver booking, every flight."""
     L = _layers(spark, source_dir)
-    return route_demand_forecast(L.gold_bookings_once, L.gold_flight_unique)
+    return route_demand_forecast(L.silver_bookings_once,
+                                 flight_routes(L.raw("flight"), L.raw("airport")))
 
 
 def passenger_lifetime_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
