@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.llm import decontaminate, sharding, simhash
-from flightmart.session import checkpoint_root
+from flightmart.llm import (
+    decontaminate,
+    language,
+    quality_rules,
+    sharding,
+    simhash,
+    token_files,
+    url_filter,
+)
+from flightmart.session import checkpoint_root, new_run_folder
 
 #: 40 shards: four regions with two racks of five shards each.
 SHARD_TREE = sharding.even_tree(regions=4, racks=2, shards=5)
 
+#: Verdicts that hold whatever the URL classifier says.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block",
+             "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     checkpoint_root(spark)
@@ -48,3 +63,46 @@ def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
         .alias("contaminated"), "longest", "longest_at")
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: one part of all, dealt by its id's CRC-32."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents' token ids to files, and describe each document as read back.
+
+    The environment variable TOKENIZER_DIR names the folder with the tokenizer's file.
+    """
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    path = new_run_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, source_dir, "documents"), path, tokenizer)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language; a quarter of the documents takes no part in learning."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = _held_out(4, 2)
+    profiles = language.learn_profiles(docs.where(~held_out))
+    return language.predict_languages(docs, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL."""
+    model = url_filter.train(url_filter.example_labels(spark))
+    return url_filter.judge_urls(_table(spark, source_dir, "pages"), model, URL_RULES)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality score; a fifth of the documents takes no part in learning."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = _held_out(5, 0)
+    model = quality_rules.train(docs, _table(spark, source_dir, "labels").where(~held_out))
+    return quality_rules.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from flightmart.llm.neighbours import with_next
+from flightmart.llm.neighbours import unpack, with_next
 from flightmart.llm.words import NON_SPACE, hash_words, mix, shingles, small_batches
 
 BITS = 128
@@ -128,24 +128,23 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     pairs = with_next(docs.select(key, F.coalesce(text, F.lit("")).alias(text)), key, text,
                       _fingerprint_column, "fingerprint")
-    n = F.char_length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.left("text", n - half),
-                      F.left(F.coalesce("next.text", F.lit("")), half))
     rows = pairs.select(
-        F.col("key"), n.cast("long").alias("n_chars"), "fingerprint",
+        F.col("key"), "fingerprint",
         F.coalesce("next.fingerprint", "fingerprint").alias("next_fingerprint"),
-        edited.alias("edited"))
-    schema = T.StructType([*rows.schema.fields[:4],
-                           T.StructField("edited_fingerprint", T.StringType()),
-                           T.StructField("edited_sha256", T.StringType())])
+        "packed", F.col("next.packed").alias("next_packed"))
+    schema = T.StructType([*rows.schema.fields[:3], T.StructField("n_chars", T.LongType()),
+                           T.StructField("edited_sha256", T.StringType()),
+                           T.StructField("edited_fingerprint", T.StringType())])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(4)
-            digests = [hashlib.sha256(t.encode()).hexdigest() for t in texts.to_pylist()]
-            columns = [*batch.columns[:4], _fingerprint_column(texts), pa.array(digests)]
+            texts = unpack(batch.column(3))
+            edited = [a[:len(a) - len(a) // 2] + b[:len(a) // 2]
+                      for a, b in zip(texts, unpack(batch.column(4)))]
+            columns = [*batch.columns[:3], pa.array([len(a) for a in texts], pa.int64()),
+                       pa.array([hashlib.sha256(x.encode()).hexdigest() for x in edited]),
+                       _fingerprint_column(pa.array(edited, pa.large_string()))]
             yield pa.RecordBatch.from_arrays(
                 [c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
