@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from flightmart.llm import (
     decontaminate,
+    jaccard,
     language,
+    line_dedup,
     quality_rules,
     sharding,
     simhash,
     token_files,
+    unigram,
     url_filter,
 )
 from flightmart.session import checkpoint_root, new_run_folder
@@ -106,3 +109,23 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_rules.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text decoded from them.
+
+    The environment variable TOKENIZER_DIR names the folder with the model file.
+    """
+    model = unigram.load_model(str(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    encoded = unigram.encode_documents(_table(spark, source_dir, "documents"), model)
+    return unigram.decode_documents(encoded, model).withColumn("n_ids", F.size("ids"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the runs of lines that an earlier one has."""
+    return line_dedup.drop_repeated_lines(_table(spark, source_dir, "documents"))
+
+
+def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies."""
+    return jaccard.near_duplicates(_table(spark, source_dir, "documents"))
