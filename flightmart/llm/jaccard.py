@@ -6,8 +6,8 @@ reaches a threshold, and linked documents form a component.
 1. Equal sets count as one. What is left of a group of copies is one set.
 2. Shingles are ordered from rare to common. Linked sets share one of the first shingles of
    either, so only those are indexed, and only where two sets have them.
-3. Similar sets are put into groups: those with the same most shared shingle, in blocks of
-   about ``BLOCK`` sets. The token-group matrix says which blocks have which shingle.
+3. Similar sets are put into groups of a block or more, by the shingles they share most. The
+   token-group matrix says which blocks have which shingle.
 4. Each set is sent to the blocks that share one of its first shingles. A block keeps the union
    of its shingles; only if that holds enough of a set's shingles is it opened, and the set
    compared with its members. A set yields one link for each component within the block.
@@ -28,7 +28,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightmart.llm.components import connected_components
-from flightmart.llm.words import NON_SPACE, hash_words, mix, shingles, small_batches
+from flightmart.llm.words import (
+    NON_SPACE,
+    hash_words,
+    mix,
+    pack_texts,
+    shingles,
+    small_batches,
+    unpack_texts,
+)
 
 #: Sets in a block, about.
 BLOCK = 256
@@ -127,13 +135,13 @@ def _links(sent: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) found in the blocks.
 
     ``sent`` has a row for each set and block: group, block, guest (whether the set is compared
-    with the block's members or is one), id and text.
+    with the block's members or is one), id and packed text.
     """
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, ids, sets, block = None, [], [], None
+        place, ids, sets, block = None, [], [], None
 
         def batch_of(links: list[tuple[int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -145,15 +153,16 @@ def _links(sent: DataFrame, size: int, percent: int) -> DataFrame:
             return made
 
         own: list[tuple[int, int]] = []
-        for batch in small_batches(batches):
-            found = shingles(hash_words(batch.column(4), NON_SPACE), size)
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
+            texts = pa.array(unpack_texts(batch.column(4)), pa.large_string())
+            found = shingles(hash_words(texts, NON_SPACE), size)
             where = zip(*(batch.column(i).to_pylist() for i in range(4)))
             for i, (group, number, guest, key) in enumerate(where):
                 tokens = np.unique(found.hashes[found.starts[i]:found.starts[i + 1]])
-                if (group, number) != at:
+                if (group, number) != place:
                     if sets and block is None:
                         close()
-                    at, ids, sets, block = (group, number), [], [], None
+                    place, ids, sets, block = (group, number), [], [], None
                 if not guest:
                     ids.append(key)
                     sets.append(tokens)
@@ -168,7 +177,65 @@ def _links(sent: DataFrame, size: int, percent: int) -> DataFrame:
         yield batch_of(own)
 
     return (sent.repartition("group", "block").sortWithinPartitions("group", "block", "guest")
-            .select("group", "block", "guest", "id", "text").mapInArrow(run, schema))
+            .select("group", "block", "guest", "id", "packed").mapInArrow(run, schema))
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Rows (id, packed): each document's key and compressed text."""
+    schema = T.StructType([T.StructField("id", T.LongType()),
+                           T.StructField("packed", T.BinaryType())])
+    arrow = to_arrow_schema(schema)
+    return docs.select("key", "text").mapInArrow(lambda batches: (
+        pa.RecordBatch.from_arrays([b.column(0).cast(arrow.field(0).type),
+                                    pack_texts(b.column(1)).cast(arrow.field(1).type)],
+                                   schema=arrow) for b in batches), schema)
+
+
+def _shared(bodies: DataFrame, percent: int) -> DataFrame:
+    """Which first shingles could link which sets: id, n, token, room and sets.
+
+    Let x and y link, and let their first common shingle stand at place i in x. What x has
+    before it is not in y, so they share ``n(x) - i`` shingles at most, and linking needs
+    ``room(x) = 100 n(x) - (100 + percent) i`` to be ``percent * n(y)`` or more. Rows without
+    any other set to meet that go, and so do shingles left with one set.
+    """
+    tokens = bodies.select("id", "n", F.posexplode("first").alias("at", "token")).select(
+        "id", "n", "token", (100 * F.col("n") - (100 + percent) * F.col("at")).alias("room"))
+    of_token = tokens.groupBy("token").agg(
+        F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"), F.sum("n").alias("sum_n"),
+        F.max("room").alias("most"), F.sum("room").alias("sum_room")).where(F.col("sets") > 1)
+    pair = F.col("sets") == 2  # then the other set's own figures are known
+    least = F.when(pair, F.col("sum_n") - F.col("n")).otherwise(F.col("least"))
+    most = F.when(pair, F.col("sum_room") - F.col("room")).otherwise(F.col("most"))
+    able = (tokens.join(of_token, "token")
+            .where((F.col("room") >= percent * least) & (most >= percent * F.col("n")))
+            .select("id", "n", "token", "room").checkpoint())
+    left = able.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > 1)
+    return able.join(left, "token")
+
+
+def _grouped(shared: DataFrame) -> DataFrame:
+    """Deal sets to groups and blocks: id, group and block.
+
+    ``shared`` has the sets' shared shingles (id, token, sets). A set first goes by its most
+    shared shingle. Twice it then takes over the most shared one that any set next to it goes
+    by, which brings whole clusters together. Clusters beyond a block stay as they were first
+    grouped, in blocks of about ``BLOCK``.
+    """
+    label = F.shiftleft("sets", 40) + F.pmod("token", F.lit(1 << 40))
+    own = shared.groupBy("id").agg(F.max(label).alias("own"))
+    wide = own.select("id", F.col("own").alias("wide"))
+    edges = shared.select("id", "token")
+    for _ in range(2):
+        met = edges.join(wide, "id").groupBy("token").agg(F.max("wide").alias("wide"))
+        wide = edges.join(met, "token").groupBy("id").agg(F.max("wide").alias("wide"))
+    both = own.join(wide, "id").checkpoint()
+    sizes = [both.groupBy(x).agg(F.count(F.lit(1)).alias(f"{x}_sets")) for x in ("own", "wide")]
+    fits = F.col("wide_sets") <= BLOCK
+    return both.join(sizes[0], "own").join(sizes[1], "wide").select(
+        "id", F.when(fits, F.col("wide")).otherwise(F.col("own")).alias("group"),
+        F.when(fits, -1).otherwise(F.pmod(F.xxhash64("id"), F.ceil(F.col("own_sets") / BLOCK)))
+        .alias("block"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4,
@@ -184,24 +251,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sets = _sets(docs, size, percent).checkpoint()
     bodies = (sets.where(F.col("n") > 0).groupBy("body", "n")
               .agg(F.min("key").alias("id"), F.first("first").alias("first")))
-    tokens = (bodies.where(F.col("id").isNotNull())
-              .select("id", F.explode("first").alias("token")))
-    shared = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets"))
-                         .where(F.col("sets") > 1), "token").checkpoint()
-    home = shared.groupBy("id").agg(F.max(F.struct("sets", "token")).alias("most")).select(
-        "id", F.col("most.token").alias("group"))
-    blocks = home.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    home = (home.join(blocks, "group")
-            .select("id", "group", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
-            .checkpoint())
-    placed = shared.select("id", "token").join(home, "id")
-    matrix = placed.select("token", F.struct("group", "block").alias("to")).distinct()
-    guests = (placed.select("id", "token", F.struct("group", "block").alias("own"))
-              .join(matrix, "token").where(F.col("to") < F.col("own"))
+    shared = _shared(bodies.where(F.col("id").isNotNull()), percent).checkpoint()
+    home = _grouped(shared).checkpoint()
+    placed = shared.join(home, "id").withColumn("own", F.struct("group", "block"))
+    matrix = placed.groupBy("token", F.col("own").alias("to")).agg(
+        F.min("n").alias("least"), F.max("room").alias("most_room"))
+    guests = (placed.join(matrix, "token")
+              .where((F.col("to") < F.col("own")) & (F.col("room") >= percent * F.col("least"))
+                     & (F.col("most_room") >= percent * F.col("n")))
               .select("id", "to.group", "to.block", F.lit(True).alias("guest")).distinct())
     sent = home.select("id", "group", "block", F.lit(False).alias("guest")).unionByName(guests)
-    texts = docs.join(home.select(F.col("id").alias("key")), "key").dropDuplicates(["key"])
-    links = _links(sent.join(texts.withColumnRenamed("key", "id"), "id"), size, percent)
+    texts = _packed(docs).join(home.select("id"), "id").dropDuplicates(["id"])
+    links = _links(sent.join(texts, "id"), size, percent)
     components = connected_components(links)
     known = (bodies.select("body", "n", "id").join(
         components, "id", "left").select("body", "n", F.coalesce("component", "id").alias("c")))

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flightmart.llm.words import pack_texts
+
 #: Keys drawn for each range; more make the ranges more even.
 KEYS_PER_RANGE = 16
 
@@ -26,17 +27,11 @@ def _range_ends(docs: DataFrame, key: str) -> np.ndarray:
     return np.unique(np.concatenate([ends, most]))
 
 
-def unpack(packed: pa.Array) -> list[str]:
-    """The texts of a packed column; a null becomes an empty text."""
-    read = zstandard.ZstdDecompressor().decompress
-    return ["" if x is None else read(x).decode() for x in packed.to_pylist()]
-
-
 def with_next(docs: DataFrame, key: str, text: str,
               describe: Callable[[pa.Array], pa.Array], described: str) -> DataFrame:
     """Rows (key, packed, described, next) in descending key order; after the last, the first.
 
-    ``packed`` is the text compressed for the shuffle, to be read with ``unpack``; ``describe``
+    ``packed`` is the text compressed for the shuffle, to be read with ``unpack_texts``; ``describe``
     makes a string for each text; ``next`` holds the next document's packed and described. The keys are cut into ranges, and the first document of each range is also
     dealt to the range that comes before it, where it closes the sequence. Null keys come last;
     equal keys are ordered by their packed text. Without any key but nulls, the last row has no next one.
@@ -49,7 +44,6 @@ def with_next(docs: DataFrame, key: str, text: str,
     arrow = to_arrow_schema(schema)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
             at, first = np.zeros(len(keys), dtype=np.int32), np.zeros(len(keys), dtype=bool)
@@ -58,8 +52,7 @@ def with_next(docs: DataFrame, key: str, text: str,
                 values = keys.drop_null().to_numpy(zero_copy_only=False)
                 at[known] = np.searchsorted(ends, values)
                 first[known] = ends[at[known]] == values
-            packed = pa.array([pack(x.encode()) for x in texts.to_pylist()], pa.binary())
-            values = [keys, packed, describe(texts), at, np.zeros(len(keys), dtype=bool)]
+            values = [keys, pack_texts(texts), describe(texts), at, np.zeros(len(keys), dtype=bool)]
             whole = pa.RecordBatch.from_arrays(
                 [(v if isinstance(v, pa.Array) else pa.array(v)).cast(f.type)
                  for v, f in zip(values, arrow)], schema=arrow)

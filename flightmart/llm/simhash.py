@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from flightmart.llm.neighbours import unpack, with_next
-from flightmart.llm.words import NON_SPACE, hash_words, mix, shingles, small_batches
+from flightmart.llm.neighbours import with_next
+from flightmart.llm.words import (
+    NON_SPACE,
+    hash_words,
+    mix,
+    shingles,
+    small_batches,
+    unpack_texts,
+)
 
 BITS = 128
 #: Bytes of text fingerprinted at a time; the votes take 128 bytes a word.
@@ -139,9 +146,9 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = unpack(batch.column(3))
+            texts = unpack_texts(batch.column(3))
             edited = [a[:len(a) - len(a) // 2] + b[:len(a) // 2]
-                      for a, b in zip(texts, unpack(batch.column(4)))]
+                      for a, b in zip(texts, unpack_texts(batch.column(4)))]
             columns = [*batch.columns[:3], pa.array([len(a) for a in texts], pa.int64()),
                        pa.array([hashlib.sha256(x.encode()).hexdigest() for x in edited]),
                        _fingerprint_column(pa.array(edited, pa.large_string()))]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 #: Everything but white space: ``[^\x20\x09-\x0D]+``.
 NON_SPACE = np.ones(256, dtype=bool)
@@ -128,3 +129,15 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
             stop = min(max(stop, row + 1), len(column))
             yield batch.slice(row, stop - row)
             row = stop
+
+
+def pack_texts(texts: pa.Array) -> pa.Array:
+    """Compress each text of a column, to shuffle it at a third to half of its size."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack((t or "").encode()) for t in texts.to_pylist()], pa.binary())
+
+
+def unpack_texts(packed: pa.Array) -> list[str]:
+    """The texts of a packed column; a null stands for an empty text, as one was packed."""
+    read = zstandard.ZstdDecompressor().decompress
+    return ["" if x is None else read(x).decode() for x in packed.to_pylist()]
