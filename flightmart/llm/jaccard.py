@@ -41,7 +41,7 @@ from flightmart.llm.words import (
 #: Sets in a block, about.
 BLOCK = 256
 #: Counters of how common shingles are; they only decide an order.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 23
 
 
 def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -50,17 +50,24 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     arrow = to_arrow_schema(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(COUNTERS, dtype=np.int64)
+        n, held, size_held = np.zeros(COUNTERS, dtype=np.int32), [], 0
         for batch in small_batches(batches):
             found = shingles(hash_words(batch.column(0), NON_SPACE), size).hashes
-            n += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        at = np.flatnonzero(n > 8 + 4 * n.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], schema=arrow)
+            held.append((found % np.uint64(COUNTERS)).astype(np.int32))
+            size_held += len(found)
+            if size_held > COUNTERS // 4:
+                n += np.bincount(np.concatenate(held), minlength=COUNTERS).astype(np.int32)
+                held, size_held = [], 0
+        if held:
+            n += np.bincount(np.concatenate(held), minlength=COUNTERS).astype(np.int32)
+        at = np.flatnonzero(n > 2 + 4 * n.mean())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(at), pa.array(n[at].astype(np.int64))], schema=arrow)
 
     found = (docs.select("text").mapInArrow(count, schema).groupBy("at")
              .agg(F.sum("n").alias("n")).toArrow())  # at most COUNTERS rows
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    counts[found["at"].to_numpy()] = found["n"].to_numpy()
+    counts = np.zeros(COUNTERS, dtype=np.int32)
+    counts[found["at"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
     return counts
 
 
