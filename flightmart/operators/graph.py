@@ -8,6 +8,8 @@ checkpoint folder, so lineage stays one round deep.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +33,11 @@ def flight_nodes(flights: DataFrame) -> DataFrame:
             .where(F.col("id").isNotNull()).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
-                         ) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected components: each node labelled with the smallest node id it reaches.
 
-    Labels spread one hop per round (min over neighbours) until no label changes.
+    Every round spreads labels by one hop (min over neighbours) and then replaces each label
+    by that label's own, so a long chain takes few rounds. It ends when no label changes.
     """
     und = (edges.select("src", "dst")
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -44,11 +46,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     und = und.checkpoint(eager=True)
     labels = nodes.select(F.col("id"), F.col("id").alias("comp")).distinct().checkpoint(
         eager=True)
-    for i in range(1, max_iter + 1):
+    while True:
         pushed = (labels.join(und, labels["id"] == und["src"])
                   .select(F.col("dst").alias("id"), F.col("comp")))
         new = (labels.unionByName(pushed).groupBy("id").agg(F.min("comp").alias("comp")))
-        new = new.checkpoint(eager=True)
+        of_label = new.select(F.col("id").alias("comp"), F.col("comp").alias("_next"))
+        new = (new.join(of_label, "comp").select("id", F.col("_next").alias("comp"))
+               .checkpoint(eager=True))
         changed = (new.join(labels.withColumnRenamed("comp", "_old"), "id")
                    .where(F.col("comp") < F.col("_old")).limit(1).count())
         labels = new
@@ -70,7 +74,7 @@ def route_network_components(airports: DataFrame, flights: DataFrame) -> DataFra
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 1000, nodes: DataFrame | None = None) -> DataFrame:
+             nodes: DataFrame | None = None) -> DataFrame:
     """PageRank over weighted directed edges; dangling nodes spread their rank evenly.
 
     rank(v) = (1-d)/N + d * (Σ_a rank(a) w(a,v) / out(a) + Σ_dangling rank / N), iterated
@@ -97,7 +101,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     everything = Window.partitionBy()
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"),
                          F.lit(None).cast("double").alias("prev"))
-    for _ in range(max_iter):
+    while True:
         contrib = (ranks.join(trans, ranks["id"] == trans["src"])
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
@@ -110,7 +114,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                  .select("id", new_rank.alias("rank"), "prev")
                  .checkpoint(eager=True))
         moved = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-        if moved is not None and moved <= tol:
+        if moved is None or moved <= tol:
             break
     return ranks.select("id", "rank")
 
@@ -121,7 +125,7 @@ def airport_rank(flights: DataFrame) -> DataFrame:
         F.col("id").alias("airport_id"), "rank")
 
 
-def min_hops(edges: DataFrame, max_hops: int = 1000) -> DataFrame:
+def min_hops(edges: DataFrame) -> DataFrame:
     """Fewest edges from every node to every other node it can reach (breadth first from
     all sources at once; each round extends only the pairs found in the round before)."""
     spark = edges.sparkSession
@@ -131,7 +135,7 @@ def min_hops(edges: DataFrame, max_hops: int = 1000) -> DataFrame:
     known = e.select(F.col("src").alias("origin"), F.col("dst").alias("destination"),
                      F.lit(1).alias("hops")).checkpoint(eager=True)
     frontier = known
-    for hop in range(2, max_hops + 1):
+    for hop in count(2):
         step = (frontier.join(e, frontier["destination"] == e["src"])
                 .select("origin", F.col("dst").alias("destination"))
                 .where(F.col("origin") != F.col("destination")).distinct())

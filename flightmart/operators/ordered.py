@@ -97,15 +97,20 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     w = (Window.partitionBy(_PID).orderBy(F.col(order_col).asc())
          .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local_max", F.max(value_col).over(w))
-    maxima = sorted(ranged.groupBy(_PID).agg(F.max(value_col).alias("m")).collect(),
-                    key=lambda r: r[_PID])
+    vtype = dict(df.dtypes)[value_col]
+    # Instants pass the driver as microseconds: Python's times depend on the driver's zone.
+    instant = vtype == "timestamp"
+    most = F.unix_micros(F.max(value_col)) if instant else F.max(value_col)
+    maxima = sorted(ranged.groupBy(_PID).agg(most.alias("m")).collect(), key=lambda r: r[_PID])
     rows, running = [], None
     for r in maxima:
         rows.append((r[_PID], running))
         if r["m"] is not None:
             running = r["m"] if running is None else max(running, r["m"])
-    vtype = dict(df.dtypes)[value_col]
-    before = _small_frame(df.sparkSession, rows, f"{_PID} int, _before {vtype}")
+    before = _small_frame(df.sparkSession, rows,
+                          f"{_PID} int, _before {'bigint' if instant else vtype}")
+    if instant:
+        before = before.withColumn("_before", F.timestamp_micros("_before"))
     out = local.join(F.broadcast(before), _PID, "left")
     best = F.greatest(F.col("_local_max"), F.col("_before"))
     return out.withColumn(out_col, best).drop(_PID, "_local_max", "_before")

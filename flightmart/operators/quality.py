@@ -7,7 +7,7 @@ Each check is one aggregation or join plan; nothing is collected row by row.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,7 +250,7 @@ def fold_name_udf():
             if v is None:
                 return None
             text = " ".join(ud.normalize("NFKC", v).split())
-            return text.casefold() or None
+            return text.casefold()
         return s.map(one)
 
     return F.pandas_udf(fold, T.StringType())
@@ -260,7 +260,8 @@ def passenger_duplicate_candidates(passengers: DataFrame) -> DataFrame:
     """Passengers sharing a normalized first name, last name and birth date.
 
     Unicode NFKC normalization and full case folding have no built-in Spark function, so
-    only that text step runs in a vectorized pandas UDF; grouping is a Spark aggregate.
+    only that text step runs in a vectorized pandas UDF. Names of only spaces are empty, not
+    missing. A window groups the rows, so each name is folded once.
     """
     fold_name = fold_name_udf()
     keyed = (passengers.select("passenger_id", "dob",
@@ -268,10 +269,10 @@ def passenger_duplicate_candidates(passengers: DataFrame) -> DataFrame:
                                fold_name("last_name").alias("_l"))
              .where(F.col("_f").isNotNull() & F.col("_l").isNotNull()
                     & F.col("dob").isNotNull()))
-    groups = (keyed.groupBy("_f", "_l", "dob")
-              .agg(F.min("passenger_id").alias("group_id"), F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= 2))
-    return keyed.join(groups, ["_f", "_l", "dob"]).select("passenger_id", "group_id")
+    same = Window.partitionBy("_f", "_l", "dob")
+    return (keyed.withColumn("group_id", F.min("passenger_id").over(same))
+            .withColumn("_n", F.count(F.lit(1)).over(same)).where(F.col("_n") >= 2)
+            .select("passenger_id", "group_id"))
 
 
 def layer_reconciliation(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:

@@ -181,7 +181,8 @@ def passenger_lifetime_value(silver_bookings_once: DataFrame) -> DataFrame:
 
 
 def passenger_route_affinity(silver_bookings_once: DataFrame, routes: DataFrame,
-                             min_bookings: int = 5, top: int = 3) -> DataFrame:
+                             min_bookings: int = 5, top: int = 3, hot: dict | None = None
+                             ) -> DataFrame:
     """Each frequent passenger's most booked routes and their share of the passenger's
     confirmed bookings.
 
@@ -190,8 +191,10 @@ def passenger_route_affinity(silver_bookings_once: DataFrame, routes: DataFrame,
     route) first, so the ranking window sees at most one row per route even for a
     passenger holding a third of all bookings.
     """
-    per = (confirmed(silver_bookings_once).where(F.col("passenger_id").isNotNull())
-           .join(routes.where(F.col("route").isNotNull()), "flight_id")
+    bookings = (confirmed(silver_bookings_once).where(F.col("passenger_id").isNotNull())
+                .select("passenger_id", "flight_id"))
+    per = (skew_join(bookings, routes.where(F.col("route").isNotNull()), "flight_id", "inner",
+                     hot)
            .groupBy("passenger_id", "route").agg(F.count(F.lit(1)).alias("bookings")))
     w_all = Window.partitionBy("passenger_id")
     ranked = (per.withColumn("_total", F.sum("bookings").over(w_all))
@@ -287,8 +290,8 @@ def _booking_leads(bookings_once: DataFrame, flights: DataFrame, hot: dict | Non
          .where(F.col("t").isNotNull()))
     joined = skew_join(b, flights.select("flight_id", "departure_date"), "flight_id", "inner",
                        hot)
-    seconds = F.unix_seconds("departure_date") - F.unix_seconds("t")
-    return joined.withColumn("lead_days", F.floor(seconds / F.lit(86400)).cast("bigint"))
+    micros = F.unix_micros("departure_date") - F.unix_micros("t")
+    return joined.withColumn("lead_days", F.floor(micros / F.lit(86_400_000_000)).cast("bigint"))
 
 
 def booking_lead_time_profile(bookings_once: DataFrame, flights: DataFrame,
@@ -538,12 +541,12 @@ def airline_market_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def route_rank_within_airline_job(spark: SparkSession, source_dir: str) -> DataFrame:
     L = _layers(spark, source_dir)
-    return route_rank_within_airline(L.gold_bookings_once, L.gold_flight_unique)
+    return route_rank_within_airline(L.gold_bookings_once, L.routed_flights)
 
 
 def route_monthly_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     L = _layers(spark, source_dir)
-    return route_monthly_revenue(L.gold_bookings_once, L.gold_flight_unique)
+    return route_monthly_revenue(L.gold_bookings_once, L.routed_flights)
 
 
 def route_demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -560,7 +563,8 @@ def passenger_lifetime_value_job(spark: SparkSession, source_dir: str) -> DataFr
 def passenger_route_affinity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     L = _layers(spark, source_dir)
     return passenger_route_affinity(L.silver_bookings_once,
-                                    flight_routes(L.raw("flight"), L.raw("airport")))
+                                    flight_routes(L.raw("flight"), L.raw("airport")),
+                                    hot=L.hot_flights)
 
 
 def passenger_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def approx_distinct_passengers_per_route_job(spark: SparkSession, source_dir: st
 def approx_fare_quantiles_by_route_job(spark: SparkSession, source_dir: str) -> DataFrame:
     L = Layers(spark, source_dir, DEFAULT_BATCH)
     rows = skew_join(confirmed(L.gold_bookings_once),
-                     L.gold_flight_unique.select("flight_id", "route"), "flight_id", "inner",
+                     L.routed_flights.select("flight_id", "route"), "flight_id", "inner",
                      L.hot_flights)
     return S.approx_fare_quantiles_by_route(rows)
 

@@ -66,6 +66,15 @@ class Layers:
         return M.gold_flight(self.silver_flight, self.silver_booking, self.silver_airport,
                              self.batch, unique=True)
 
+    @cached_property
+    def routed_flights(self) -> DataFrame:
+        """Flights with their route, for lookups from gold bookings.
+
+        A flight that a gold booking names is recently booked by definition, so such a lookup
+        needs no second pass over the bookings to find gold flights.
+        """
+        return M.flights_with_route(self.silver_flight, self.silver_airport)
+
     @cached_property
     def gold_bookings_once(self) -> DataFrame:
         """Gold bookings with each booking_id once (re-landed copies are identical)."""
@@ -149,10 +158,10 @@ class CatalogLayers(Layers):
 def distinct_bookings(df: DataFrame) -> DataFrame:
     """One row per booking_id.
 
-    Copies of a booking are equal in every column, so keeping any one is exact. The shuffle
-    is on booking_id, which has no hot values.
+    Copies of a booking are equal in every column, so distinct rows are distinct bookings. They
+    are combined by hash, where keeping one row per id would sort all text columns.
     """
-    return df.dropDuplicates(["booking_id"])
+    return df.distinct()
 
 
 def confirmed(df: DataFrame, status_col: str = "booking_status") -> DataFrame:

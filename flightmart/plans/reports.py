@@ -93,14 +93,20 @@ def booking_star(gold_bookings_once: DataFrame, silver_passengers: DataFrame,
         "airline_country")
 
 
-def passenger_kpis(star: DataFrame) -> DataFrame:
-    """Distinct passengers, bookings and confirmed revenue per gender and ten-year age band."""
+def passenger_kpis(gold_bookings_once: DataFrame, silver_passengers: DataFrame) -> DataFrame:
+    """Distinct passengers, bookings and confirmed revenue per gender and ten-year age band.
+
+    Bookings are summed per passenger first, so each passenger is looked up once.
+    """
+    fare = F.when(F.col("booking_status") == "Confirmed", F.col("ticket_price"))
+    per_passenger = gold_bookings_once.groupBy("passenger_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(fare).alias("fares"))
     band = (F.floor(F.col("age") / 10) * 10).cast("bigint")
-    return (star.groupBy(F.col("gender"), band.alias("age_band"))
-            .agg(F.countDistinct("passenger_id").alias("passengers"),
-                 F.count(F.lit(1)).alias("bookings"),
-                 money_sum_or_zero(F.when(F.col("booking_status") == "Confirmed",
-                                           F.col("ticket_price"))).alias("revenue")))
+    return (per_passenger
+            .join(silver_passengers.select("passenger_id", "gender", "age"), "passenger_id", "left")
+            .groupBy(F.col("gender"), band.alias("age_band"))
+            .agg(F.count("passenger_id").alias("passengers"), F.sum("n").alias("bookings"),
+                 money_sum_or_zero("fares").alias("revenue")))
 
 
 def flight_kpis(gold_flights_unique: DataFrame, silver_airlines: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ def flight_kpis(gold_flights_unique: DataFrame, silver_airlines: DataFrame) -> D
 def top_routes_job(spark: SparkSession, source_dir: str, batch: str = DEFAULT_BATCH,
                    k: int = 10) -> DataFrame:
     L = Layers(spark, source_dir, batch)
-    return top_routes(L.gold_bookings_once, L.gold_flight_unique, k)
+    return top_routes(L.gold_bookings_once, L.routed_flights, k)
 
 
 def booking_kpis_job(spark: SparkSession, source_dir: str, batch: str = DEFAULT_BATCH
@@ -139,13 +145,14 @@ def booking_trend_job(spark: SparkSession, source_dir: str, batch: str = DEFAULT
 def booking_star_job(spark: SparkSession, source_dir: str, batch: str = DEFAULT_BATCH
                      ) -> DataFrame:
     L = Layers(spark, source_dir, batch)
-    return booking_star(L.gold_bookings_once, L.silver_passenger, L.gold_flight_unique,
+    return booking_star(L.gold_bookings_once, L.silver_passenger, L.routed_flights,
                         L.silver_airline, L.hot_flights, L.hot_passengers)
 
 
 def passenger_kpis_job(spark: SparkSession, source_dir: str, batch: str = DEFAULT_BATCH
                        ) -> DataFrame:
-    return passenger_kpis(booking_star_job(spark, source_dir, batch))
+    L = Layers(spark, source_dir, batch)
+    return passenger_kpis(L.gold_bookings_once, L.silver_passenger)
 
 
 def flight_kpis_job(spark: SparkSession, source_dir: str, batch: str = DEFAULT_BATCH

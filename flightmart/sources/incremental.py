@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart.functions import booking_instant
-from flightmart.sources.records import commit_record, latest_record
+from flightmart.sources.records import commit_record, latest_record, read_if_there
 
 MARK_FILE = "_load_mark"
 SLICES = "slices"
@@ -30,28 +30,45 @@ SLICE_RECORDS = "_slices"
 NO_MARK = "none"
 
 
+_EPOCH = _dt.datetime(1970, 1, 1)
+
+
+def _instant(mark: _dt.datetime) -> F.Column:
+    """A mark as a Spark timestamp.
+
+    Marks are UTC times without a zone. They travel as microseconds, because Python would read
+    such a time in the driver's own zone, where an hour may occur twice.
+    """
+    return F.timestamp_micros(F.lit((mark - _EPOCH) // _dt.timedelta(microseconds=1)))
+
+
 def watermark_read(spark: SparkSession, state_dir: str) -> _dt.datetime | None:
     """The committed mark, or None before the first commit."""
-    rec = latest_record(spark, f"{state_dir}/{MARK_FILE}", "lastload timestamp")
-    return None if rec is None else rec["lastload"]
+    rec = latest_record(spark, f"{state_dir}/{MARK_FILE}", "lastload string")
+    if rec is None:
+        return None
+    mark = _dt.datetime.fromisoformat(rec["lastload"].replace("Z", "+00:00"))
+    return mark.astimezone(_dt.timezone.utc).replace(tzinfo=None)
 
 
 def watermark_commit(spark: SparkSession, state_dir: str, hi: _dt.datetime) -> None:
     """Store ``hi`` as the new mark: a one-field JSON record ``lastload``, written as a new
     version so that a crash during the commit leaves the previous mark readable."""
-    commit_record(spark, f"{state_dir}/{MARK_FILE}", (hi,), "lastload timestamp")
+    commit_record(spark, f"{state_dir}/{MARK_FILE}",
+                  (f"{hi.isoformat(timespec='microseconds')}Z",), "lastload string")
 
 
 def watermark_latest(source: DataFrame, time_col: F.Column) -> _dt.datetime | None:
-    """The source's latest instant (one aggregate row)."""
-    return source.agg(F.max(time_col)).first()[0]
+    """The source's latest instant, in UTC (one aggregate row)."""
+    micros = source.agg(F.unix_micros(F.max(time_col))).first()[0]
+    return None if micros is None else _EPOCH + _dt.timedelta(microseconds=micros)
 
 
 def incremental_extract(source: DataFrame, time_col: F.Column, lo, hi) -> DataFrame:
     """Rows with lo < t ≤ hi (no lower bound when ``lo`` is None); NULL t never passes."""
-    cond = time_col <= F.lit(hi)
+    cond = time_col <= _instant(hi)
     if lo is not None:
-        cond = cond & (time_col > F.lit(lo))
+        cond = cond & (time_col > _instant(lo))
     return source.where(cond)
 
 
@@ -75,11 +92,9 @@ def record_slice(spark: SparkSession, state_dir: str, lo, path: str) -> None:
 
 def current_slices(spark: SparkSession, state_dir: str) -> dict[str, str]:
     """The stored attempt of every slice: the newest record per lower bound."""
-    try:
-        rows = (spark.read.schema("slice string, path string, v bigint")
-                .json(f"{state_dir}/{SLICE_RECORDS}").collect())
-    except Exception:
-        return {}
+    reader = spark.read.schema("slice string, path string, v bigint").option("mode", "FAILFAST")
+    records = read_if_there(reader, f"{state_dir}/{SLICE_RECORDS}", "json")
+    rows = [] if records is None else records.collect()
     latest: dict[str, str] = {}
     for r in sorted(rows, key=lambda r: r["v"]):
         latest[r["slice"]] = r["path"]

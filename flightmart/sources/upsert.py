@@ -33,7 +33,7 @@ from flightmart.operators.changes import (
     distinct_changes,
 )
 from flightmart.operators.joins import hot_keys, skew_join
-from flightmart.sources.records import commit_record, latest_record
+from flightmart.sources.records import commit_record, latest_record, read_if_there
 
 POINTER = "_current"
 LOG = "log"
@@ -113,10 +113,8 @@ def append_changes(spark: SparkSession, store: str, changes: DataFrame,
 
 
 def _log_epochs(spark: SparkSession, store: str) -> list[str]:
-    try:
-        files = spark.read.parquet(f"{store}/{LOG}").inputFiles()
-    except Exception:
-        return []
+    log = read_if_there(spark.read, f"{store}/{LOG}", "parquet")
+    files = [] if log is None else log.inputFiles()
     out = set()
     for f in files:
         for part in f.split("/"):

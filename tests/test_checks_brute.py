@@ -11,8 +11,7 @@ from flightmart.plans.checks import passenger_duplicate_candidates_job
 def fold(v):
     if v is None:
         return None
-    text = " ".join(unicodedata.normalize("NFKC", v).split()).casefold()
-    return text or None
+    return " ".join(unicodedata.normalize("NFKC", v).split()).casefold()
 
 
 def test_duplicate_candidates(spark, data_dir):
@@ -35,9 +34,10 @@ def test_fold_keeps_accents_and_ignores_case_and_spaces(spark):
     # Made-up passengers: 1 and 2 differ only in case and spacing; 3 has an accent.
     rows = [(1, " Ana  María ", "RUIZ", "2000-01-01"), (2, "ana maría", "ruiz", "2000-01-01"),
             (3, "Ana Maria", "Ruiz", "2000-01-01"), (4, "Ｂｏ", "Lind", "1990-05-05"),
-            (5, "Bo", "Lind", "1990-05-05"), (6, None, "Lind", "1990-05-05")]
+            (5, "Bo", "Lind", "1990-05-05"), (6, None, "Lind", "1990-05-05"),
+            (7, "  ", "Lind", "1990-05-05"), (8, " ", "lind", "1990-05-05")]
     df = spark.createDataFrame(rows, "passenger_id bigint, first_name string, last_name string, "
                                      "dob string").selectExpr("passenger_id", "first_name",
                                                               "last_name", "cast(dob as date) dob")
     got = {r.passenger_id: r.group_id for r in passenger_duplicate_candidates(df).collect()}
-    assert got == {1: 1, 2: 1, 4: 4, 5: 4}
+    assert got == {1: 1, 2: 1, 4: 4, 5: 4, 7: 7, 8: 7}

@@ -80,3 +80,9 @@ def test_components_and_hops(spark, data_dir):
     got_h = {(r.origin, r.destination): r.hops
              for r in G.min_hops_between_airports(flights).collect()}
     assert got_h == hops
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1, 150).selectExpr("id src", "id + 1 dst", "1L w")
+    nodes = spark.range(1, 151)
+    assert {r.comp for r in G.connected_components(nodes, edges).collect()} == {1}

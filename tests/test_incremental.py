@@ -1,6 +1,7 @@
 """Incremental loads by a stored mark, including a failure before the commit."""
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -54,3 +55,31 @@ def test_landed_slices_form_the_bronze_table(spark, tmp_path):
     I.incremental_load(spark, source(spark, [103, 105, 106, 100, 101, 102]), state)
     assert sorted(r.booking_id for r in spark.table("bronze.booking").collect()) == \
         [100, 101, 102, 103, 105]
+
+
+def test_unreadable_mark_stops_the_load(spark, tmp_path):
+    state = str(tmp_path / "state")
+    I.incremental_load(spark, source(spark, [103]), state, bronze_table=None)
+    for mark in (tmp_path / "state" / I.MARK_FILE).glob("v=*/part-*.json"):
+        mark.write_text("not a mark")
+        (mark.parent / f".{mark.name}.crc").unlink()
+    with pytest.raises(Exception):
+        I.incremental_load(spark, source(spark, [103, 100]), state, bronze_table=None)
+    assert landed(spark, state) == [103]
+
+
+def test_marks_do_not_depend_on_the_local_zone(spark, tmp_path, monkeypatch):
+    """Both instants of the hour that New York's clocks repeat land, each once."""
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        rows = [(1, 1, 1, "2024-11-03T05:30:00.000Z", 1.0, "Confirmed"),
+                (2, 1, 1, "2024-11-03T06:30:00.000Z", 1.0, "Confirmed")]
+        state = str(tmp_path / "state")
+        for n in (1, 2, 2):
+            I.incremental_load(spark, spark.createDataFrame(rows[:n], SCHEMA), state,
+                               bronze_table=None)
+        assert landed(spark, state) == [1, 2]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
