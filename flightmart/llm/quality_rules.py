@@ -128,4 +128,7 @@ def keep_good(docs: DataFrame, model: RuleModel, text: str = "text", least: floa
               ) -> DataFrame:
     """The documents that score ``least`` or more, with all their columns."""
     rows = with_statistics(docs, text, {"row": F.struct(*map(F.col, docs.columns))})
+    # A filter would be moved below the statistics and compute them anew for every rule; it
+    # cannot pass a generator.
+    rows = rows.select("row", F.explode(F.array("stats")).alias("stats"))
     return rows.where(model.score() >= least).select("row.*")
