@@ -29,13 +29,25 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
+from flightmart.llm.words import small_batches, text_bytes
+
 MAGIC = b"IDPL"
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
-#: Words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
-#: Marks that never join the letters or digits before them.
-MARKS = ".,;:!?*&%$#)"
+#: Bytes of text encoded at a time; one longer text is still taken whole.
+CHUNK_BYTES = 1 << 23
+#: Words encoded in one call of the tokenizer.
+RUN_UNITS = 500
+
+#: ASCII letters.
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[0x41:0x5B] = LETTERS[0x61:0x7B] = True
+#: First bytes of characters that are never white space.
+STARTS = np.zeros(256, dtype=bool)
+STARTS[0x21:0x7F] = STARTS[0xC3:0xE1] = STARTS[0xE4:0xF5] = True
+#: White space that never joins a visible character after it.
+BREAKS = np.zeros(256, dtype=bool)
+BREAKS[[0x09, 0x0A, 0x0D]] = True
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -73,80 +85,88 @@ def unpack_ids(segment: bytes, start: int = 0, stop: int | None = None) -> np.nd
 
 
 class WordEncoder:
-    """Encode texts with a byte-level BPE tokenizer, each different word once.
+    """Encode texts with a byte-level BPE tokenizer, each different word of a batch once.
 
-    Such a tokenizer starts a new unit at every space before a visible character, so a text cut
-    there has the same ids as the whole. Strings of special tokens count as ordinary text.
+    Such a tokenizer never joins a letter with a mark, digit or white space after it, nor a space
+    before a visible character with what stands before that. A text cut there has the same ids
+    as the whole. Strings of special tokens count as ordinary text.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
+        # In such a vocabulary, each character of a piece stands for one byte.
+        pieces = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.n_bytes = np.zeros(max(pieces.values(), default=-1) + 1, dtype=np.int64)
+        self.n_bytes[list(pieces.values())] = [len(p) for p in pieces]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [np.array(x.ids, dtype="<u4") for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space.
+    def _encode_units(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units in a row, and where each unit's ids start.
 
-        Marks after a letter or digit form a unit of their own, so they are encoded apart.
+        Units that start with a space and a visible character are encoded in runs; how many
+        bytes each id stands for tells where one unit ends and the next begins.
         """
-        cores = [w.rstrip(MARKS) for w in words]
-        cut = [bool(c) and c != w and c[-1].isalnum() for c, w in zip(cores, words)]
-        wholes = list({c if x else w for c, w, x in zip(cores, words, cut)} - self.known.keys())
-        self.known.update(zip(wholes, self._encode([" " + w for w in wholes])))
-        for core, word, x in zip(cores, words, cut):
-            if x:
-                tail = word[len(core):]
-                if tail not in self.tails:
-                    self.tails[tail] = self._encode([tail])[0]
-                self.known[word] = self.known[core] + self.tails[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [text.split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-            self.tails.clear()
-        new = {w for words in cut for w in words[1:] if w not in self.known}
-        # Only what starts with a visible character can be cut off; the rest stays attached.
-        alone = [w for w in new if w and ("!" <= w[0] <= "~" or w[0].isalpha())]
-        self._learn(alone)
-        attached = new.difference(alone)
-        out = []
-        for words in cut:
-            if attached and not attached.isdisjoint(words[1:]):
-                out.append(self._encode_attached(words))
-            else:
-                head = self._encode([words[0]])[0] if words[0] else b""
-                out.append(head + b"".join(map(self.known.__getitem__, words[1:])))
-        return out
-
-    def _encode_attached(self, words: list[str]) -> bytes:
-        """As ``encode``, for a text where some spaces belong to what stands before them."""
-        parts, held = [], words[0]
-        for word in words[1:]:
-            if word in self.known:
-                if held:
-                    parts.append(self._encode([held])[0])
-                parts.append(self.known[word])
-                held = ""
-            elif held or not parts:
-                held += " " + word
-            else:
-                # The word before it was written already: take it back and go on from there.
-                parts.pop()
-                held = " " + previous + " " + word
-            previous = word
-        return b"".join([*parts, self._encode([held])[0] if held else b""])
+        raw, ends = text_bytes(units)
+        sizes = np.diff(ends)
+        second = raw[np.minimum(ends[:-1] + 1, len(raw) - 1)]
+        joins = (raw[ends[:-1]] == 0x20) & (sizes > 1) & STARTS[second]
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        n = int(joins.sum())
+        units = units.take(pa.array(order))
+        runs = ["".join(units[at:min(at + RUN_UNITS, n)].to_pylist())
+                for at in range(0, n, RUN_UNITS)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *self._encode(runs + units[n:].to_pylist())])
+        before = np.concatenate([[0], np.cumsum(self.n_bytes[ids])])
+        starts = np.searchsorted(before, np.concatenate([[0], np.cumsum(sizes[order])]))
+        lengths = np.empty(len(order), dtype=np.int64)
+        lengths[order] = np.diff(starts)
+        first = np.empty(len(order), dtype=np.int64)
+        first[order] = starts[:-1]
+        return ids[spans(first, lengths)], np.concatenate([[0], np.cumsum(lengths)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids start; a null has none."""
+        raw, ends = text_bytes(texts)
+        raw, ends = raw[ends[0]:ends[-1]], ends - ends[0]
+        if not len(raw):
+            return np.zeros(0, "<u4"), np.zeros(len(ends), dtype=np.int64)
+        letter = LETTERS[raw]
+        # U+00C0 to U+00FF, without the signs for times and divided by, are letters as well.
+        latin = np.flatnonzero((raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7))
+        letter[latin] = letter[latin + 1] = True
+        cut = np.zeros(len(raw), dtype=bool)
+        cut[1:] = letter[:-1] & ~letter[1:] & (raw[1:] < 0x80)
+        # Of white space before a visible character, the last one stands apart from the others.
+        edges = ends[:-1][ends[:-1] < len(raw)]
+        visible = STARTS[raw[1:]]
+        visible[edges[edges > 0] - 1] = False
+        cut[1:] |= BREAKS[raw[:-1]] & visible
+        cut[:-1] |= (BREAKS[raw[:-1]] | (raw[:-1] == 0x20)) & visible
+        cut[edges] = True
+        at = np.flatnonzero(cut)
+        units = pa.LargeStringArray.from_buffers(
+            len(at), pa.py_buffer(np.append(at, len(raw))), pa.py_buffer(raw))
+        coded = units.dictionary_encode()
+        ids, starts = self._encode_units(coded.dictionary)
+        unit = coded.indices.to_numpy()
+        lengths = np.diff(starts)[unit]
+        of_text = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(at, ends)]
+        return ids[spans(starts[unit], lengths)], of_text
+
+
+def spans(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``first[i]`` to ``first[i] + lengths[i]`` of every i, in a row."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(first - before, lengths)
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> WordEncoder:
-    """The encoder of this Python worker; its tasks share what it has learned."""
+    """The encoder of this Python worker, which its tasks share."""
     return WordEncoder(tokenizer)
 
 
@@ -164,29 +184,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
         T.StructField("lengths", T.ArrayType(T.LongType())),
         T.StructField("ids", T.BinaryType())])
     arrow = to_arrow_schema(schema)
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, segment = _encoder(tokenizer), TaskContext.get().partitionId(), 0
-        keys, parts, size = [], [], 0
+        keys, parts, lengths, size = [], [], [], 0
 
         def made() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(parts), "<u4")
-            row = [part, segment, len(ids), keys, [len(p) // 4 for p in parts], pack_ids(ids)]
+            row = [part, segment, size, keys, lengths, pack_ids(np.concatenate(parts))]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], f.type) for v, f in zip(row, arrow)], schema=arrow)
 
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows = batch.slice(at, 200)
-                encoded = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
-                for k, ids in zip(rows.column(0).to_pylist(), encoded):
-                    keys.append(k)
-                    parts.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= SEGMENT_IDS:
-                        yield made()
-                        keys, parts, size, segment = [], [], 0, segment + 1
+        for batch in small_batches(batches, "t", CHUNK_BYTES):
+            ids, starts = encoder.encode(batch.column(1))
+            bounds = zip(starts[:-1].tolist(), starts[1:].tolist())
+            for k, (a, b) in zip(batch.column(0).to_pylist(), bounds):
+                keys.append(k)
+                parts += [ids[a:b], end]
+                lengths.append(b - a + 1)
+                size += b - a + 1
+                if size >= SEGMENT_IDS:
+                    yield made()
+                    keys, parts, lengths, size, segment = [], [], [], 0, segment + 1
         if keys:
             yield made()
 

@@ -61,7 +61,7 @@ class _Powers:
         return cls.table
 
 
-def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its texts; a null has no bytes."""
     if column.null_count:
         column = column.fill_null("")
@@ -75,7 +75,7 @@ def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(column: pa.Array, mask: np.ndarray, fold: bool = True) -> Words:
     """Hash every word of every text of a string column; ``fold`` lower-cases A-Z first."""
-    raw, ends = _text_bytes(column)
+    raw, ends = text_bytes(column)
     raw = raw[ends[0]:ends[-1]]
     raw = _LOWER[raw] if fold else raw
     ends = ends - ends[0]
@@ -122,7 +122,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
     """Cut Arrow batches into runs of rows with about ``limit`` bytes of text, or one row."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
-        _, ends = _text_bytes(column)
+        _, ends = text_bytes(column)
         row = 0
         while row < len(column):
             stop = int(np.searchsorted(ends, ends[row] + limit, side="right")) - 1

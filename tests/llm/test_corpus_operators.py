@@ -7,6 +7,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightmart.llm import (
@@ -137,7 +138,7 @@ def test_fingerprints(docs, odd):
     assert simhash.compare_edits(docs.limit(0)).count() == 0
 
 
-def test_token_files_come_back(spark, docs, odd, tmp_path, monkeypatch):
+def test_token_files_come_back(spark, docs, odd, tmp_path):
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
     plain = token_files.Tokenizer.from_str(tokenizer)
     token_files.write_token_files(docs, f"{tmp_path}/a", tokenizer)
@@ -151,6 +152,19 @@ def test_token_files_come_back(spark, docs, odd, tmp_path, monkeypatch):
     assert token_files.read_token_files(spark, f"{tmp_path}/b").count() == 5
 
 
+def test_texts_are_cut_where_the_tokenizer_cuts():
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    encoder, draw = token_files.WordEncoder(tokenizer), random.Random(7)
+    parts = ["a", "B", "é", "÷", "ª", "日", "😀", "\u0301", "1", "²", "ll", "'s", "'", ",", ".", "-",
+             " ", " ", "  ", "\n", "\r", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000",
+             "\0", "<|endoftext|>"]
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(1, 12)))
+                         for _ in range(20_000)), ""]
+    plain = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    ids, starts = encoder.encode(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [x.ids for x in plain]
+
+
 def test_segments_open_in_part():
     ids = np.random.default_rng(0).integers(0, 1 << 32, 150_000, dtype=np.uint32)
     segment = token_files.pack_ids(ids)
