@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from flightmart.llm.words import small_batches, text_bytes
+from flightmart.llm.words import encode_units, small_batches, spans, text_bytes
 
 MAGIC = b"IDPL"
 BLOCK_IDS = 1 << 16
@@ -147,21 +147,7 @@ class WordEncoder:
         cut[1:] |= BREAKS[raw[:-1]] & visible
         cut[:-1] |= (BREAKS[raw[:-1]] | (raw[:-1] == 0x20)) & visible
         cut[edges] = True
-        at = np.flatnonzero(cut)
-        units = pa.LargeStringArray.from_buffers(
-            len(at), pa.py_buffer(np.append(at, len(raw))), pa.py_buffer(raw))
-        coded = units.dictionary_encode()
-        ids, starts = self._encode_units(coded.dictionary)
-        unit = coded.indices.to_numpy()
-        lengths = np.diff(starts)[unit]
-        of_text = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(at, ends)]
-        return ids[spans(starts[unit], lengths)], of_text
-
-
-def spans(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions ``first[i]`` to ``first[i] + lengths[i]`` of every i, in a row."""
-    before = np.cumsum(lengths) - lengths
-    return np.arange(lengths.sum()) + np.repeat(first - before, lengths)
+        return encode_units(raw, ends, cut, self._encode_units)
 
 
 @lru_cache(maxsize=1)

@@ -6,30 +6,37 @@ character that no piece covers becomes its bytes' pieces. A space is written as
 U+2581, and one marker is put before the text; decoding undoes both, so that every text comes
 back exactly. A marker that stands in the text itself is encoded as bytes.
 
-Pieces have markers at their start only, so a text can be split before each run of spaces, and
-each different word is solved once per worker.
+Where no piece holds two bytes side by side, every split has a cut. Texts are cut there, each
+different part of a batch is solved once, and parts of equal length are solved together.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
+from flightmart.llm.words import encode_units, small_batches, text_bytes
+
 MARKER = "▁"
-#: Words that a worker remembers before it starts afresh.
-CACHED_WORDS = 500_000
+#: Bytes of text encoded at a time; one longer text is still taken whole.
+CHUNK_BYTES = 1 << 23
+#: Fewer parts of one length are solved one by one.
+LEAST_TOGETHER = 32
 #: How far a character without a piece scores below the least piece.
 UNKNOWN_PENALTY = 10.0
+#: Bytes of the UTF-8 character that starts with each byte.
+WIDTHS = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 
 
 class DoubleArray:
@@ -78,36 +85,29 @@ class UnigramModel:
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     trie: DoubleArray = field(init=False)
-    known: dict[str, bytes] = field(init=False, default_factory=dict)
 
     def __post_init__(self):
-        usable = {p: v for p, v in self.pieces.items() if p and MARKER not in p.lstrip(MARKER)}
+        # Spaces stand for markers within the trie, so a text's own markers match no piece.
+        usable = {p.replace(MARKER, " ").encode(): v for p, v in self.pieces.items() if p}
         self.scores = {i: s for i, s in usable.values()}
-        self.trie = DoubleArray({p.encode(): i for p, (i, _) in usable.items()})
-        spaced = [p.replace(MARKER, " ") for p in usable]
-        self.pairs = {p[i:i + 2] for p in spaced for i in range(len(p) - 1)}
+        self.trie = DoubleArray({p: i for p, (i, _) in usable.items()})
+        self.joined = np.zeros((256, 256), dtype=bool)
+        for piece in usable:
+            self.joined[list(piece[:-1]), list(piece[1:])] = True
         self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.bytes_of = {i: p.replace(MARKER, " ").encode() for p, (i, _) in self.pieces.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
-    def __getstate__(self):
-        return self.__dict__ | {"known": {}}
-
-    def solve(self, unit: str) -> list[int]:
-        """The best split of some spaces and what follows them; of equals, the first found."""
-        word, marker = unit.lstrip(" "), MARKER.encode()
-        plain = marker * (len(unit) - len(word)) + word.encode()
-        # A marker of the text's own turns into bytes that no piece has.
-        data = marker * (len(unit) - len(word)) + word.encode().replace(marker, b"\xff\xff\xff")
+    def solve(self, part: str) -> list[int]:
+        """The best split of a text with spaces for markers; of equals, the first found."""
+        data = part.encode()
         base, check, scores, n = self.trie.base, self.trie.check, self.scores, len(data)
-        best, start, piece_to = [-math.inf] * n + [-math.inf], [0] * (n + 1), [-1] * (n + 1)
-        best[0] = 0.0
+        best, start, piece_to = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
         for at in range(n):
             so_far = best[at]
             if so_far == -math.inf:
                 continue
-            first = plain[at]
-            end = at + (1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4)
+            end = at + int(WIDTHS[data[at]])
             node, covered = 0, False
             for i in range(at, n):
                 child = base[node] + data[i] + 1
@@ -127,37 +127,96 @@ class UnigramModel:
             if piece_to[at] >= 0:
                 ids.append(piece_to[at])
             else:
-                ids += [self.byte_ids[b] for b in plain[start[at]:at][::-1]]
+                ids += [self.byte_ids[b] for b in data[start[at]:at][::-1]]
             at = start[at]
         return ids[::-1]
 
-    def _learn(self, unit: str) -> None:
-        """Remember a unit's ids.
+    def solve_together(self, data: np.ndarray) -> np.ndarray:
+        """As ``solve``, for parts of equal length: their bytes are the rows of ``data``.
 
-        Where no piece has two characters side by side every split has a cut, so marks after a
-        word are mostly solved apart from it.
+        Each row of the result has the part's ids in order, at the places where they start, and
+        -1 elsewhere.
         """
-        cuts = [i for i in range(len(unit) - 1, 0, -1) if unit[i - 1:i + 1] not in self.pairs]
-        parts, end = [], len(unit)
-        for cut in [*cuts, 0]:
-            part, end = unit[cut:end], cut
-            if part not in self.known:
-                self.known[part] = np.array(self.solve(part), dtype=np.int32).tobytes()
-            parts.append(self.known[part])
-        self.known[unit] = b"".join(parts[::-1])
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers; an empty text has none."""
-        if not text:
-            return b""
-        units = re.findall(" +[^ ]*", " " + text)
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for unit in units:
-            if unit not in known:
-                self._learn(unit)
-        return b"".join(map(known.__getitem__, units))
+        base, check = (np.frombuffer(x, np.int32) for x in (self.trie.base, self.trie.check))
+        scores = np.zeros(max(self.scores, default=0) + 1)
+        scores[list(self.scores)] = list(self.scores.values())
+        count, n = data.shape
+        best = np.full((n + 1, count), -math.inf)
+        start = np.zeros((n + 1, count), dtype=np.int64)
+        piece_to = np.full((n + 1, count), -1, dtype=np.int64)
+        best[0] = 0.0
+
+        def improve(end, rows: np.ndarray, score: np.ndarray, at: int, piece) -> None:
+            better = score > best[end, rows]
+            end = end[better] if isinstance(end, np.ndarray) else end
+            rows = rows[better]
+            best[end, rows], start[end, rows] = score[better], at
+            piece_to[end, rows] = piece[better] if isinstance(piece, np.ndarray) else piece
+
+        for at in range(n):
+            reached = np.flatnonzero(best[at] > -math.inf)
+            ends = at + WIDTHS[data[:, at]]
+            covered = np.zeros(count, dtype=bool)
+            rows, node = reached, np.zeros(len(reached), dtype=np.int64)
+            for i in range(at, n):
+                child = base[node] + data[rows, i] + np.int64(1)
+                known = check[child] == node
+                rows, node = rows[known], child[known]
+                if not len(rows):
+                    break
+                leaf = base[node]
+                whole = check[leaf] == node
+                found, piece = rows[whole], base[leaf[whole]]
+                covered[found[ends[found] == i + 1]] = True
+                improve(i + 1, found, best[at, found] + scores[piece], at, piece)
+            bare = reached[~covered[reached]]
+            improve(ends[bare], bare, best[at, bare] + self.unknown, at, -1)
+
+        out = np.full((count, n), -1, dtype=np.int32)
+        rows, at = np.arange(count), np.full(count, n)
+        byte_ids = np.array(self.byte_ids)
+        while len(rows):
+            first, piece = start[at, rows], piece_to[at, rows]
+            out[rows, first] = piece
+            for i in range(4):
+                bare = (piece < 0) & (first + i < at)
+                r, c = rows[bare], first[bare] + i
+                out[r, c] = byte_ids[data[r, c]]
+            rows, at = rows[first > 0], first[first > 0]
+        return out
+
+    def _solve_all(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts in a row, and where each part's ids start."""
+        raw, ends = text_bytes(parts)
+        sizes = np.diff(ends)
+        placed, lengths = np.full(len(raw), -1, dtype=np.int32), np.zeros(len(sizes), np.int64)
+        order = np.argsort(sizes, kind="stable")
+        for same in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+            if len(same) >= LEAST_TOGETHER:
+                at = ends[same][:, None] + np.arange(sizes[same[0]])
+                placed[at] = found = self.solve_together(raw[at])
+                lengths[same] = (found >= 0).sum(1)
+                continue
+            for i in same.tolist():
+                ids = self.solve(parts[i].as_py())
+                placed[ends[i]:ends[i] + len(ids)] = ids
+                lengths[i] = len(ids)
+        return placed[placed >= 0], np.concatenate([[0], np.cumsum(lengths)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each one's start; null and empty have none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        empty = pc.equal(pc.binary_length(texts), 0)
+        raw, ends = text_bytes(pc.if_else(
+            empty, "", pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts,
+                                                   pa.scalar("", pa.large_string()))))
+        raw, ends = raw[ends[0]:ends[-1]], ends - ends[0]
+        if not len(raw):
+            return np.zeros(0, np.int32), np.zeros(len(ends), dtype=np.int64)
+        cut = np.ones(len(raw), dtype=bool)
+        cut[1:] = ~self.joined[raw[:-1], raw[1:]] & ((raw[1:] & 0xC0) != 0x80)
+        cut[ends[:-1][ends[:-1] < len(raw)]] = True
+        return encode_units(raw, ends, cut, self._solve_all)
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; ids of control pieces stand for nothing."""
@@ -192,18 +251,13 @@ def encode_documents(docs: DataFrame, model: UnigramModel, key: str = "doc_id",
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value.encode
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
-                found = [encode(t.as_py() or "") for t in rows.column(1)]
-                ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                yield pa.RecordBatch.from_arrays(
-                    [c.cast(f.type) for c, f in zip((rows.column(0), ids), arrow)], schema=arrow)
+        for batch in small_batches(batches, "text", CHUNK_BYTES):
+            ids, starts = shared.value.encode(batch.column(1))
+            ids = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
+            yield pa.RecordBatch.from_arrays(
+                [c.cast(f.type) for c, f in zip((batch.column(0), ids), arrow)], schema=arrow)
 
-    return docs.select(key, text).mapInArrow(run, schema)
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, model: UnigramModel, ids: str = "ids",

@@ -7,7 +7,7 @@ belong to words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,6 +117,31 @@ def shingles(words: Words, size: int) -> Words:
     return Words(value, starts)
 
 
+def spans(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``first[i]`` to ``first[i] + lengths[i]`` of every i, in a row."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(first - before, lengths)
+
+
+def encode_units(raw: np.ndarray, ends: np.ndarray, cut: np.ndarray,
+                 encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Encode texts unit by unit, each different unit once.
+
+    The texts' bytes are ``raw``, text i ends at ``ends[i + 1]``, and a unit starts wherever
+    ``cut`` is true. ``encode`` gives the ids of some units in a row, and where each one's start;
+    so does the result for the texts.
+    """
+    at = np.flatnonzero(cut)
+    units = pa.LargeStringArray.from_buffers(
+        len(at), pa.py_buffer(np.append(at, len(raw))), pa.py_buffer(raw)).dictionary_encode()
+    ids, starts = encode(units.dictionary)
+    unit = units.indices.to_numpy()
+    lengths = np.diff(starts)[unit]
+    of_text = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(at, ends)]
+    return ids[spans(starts[unit], lengths)], of_text
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
                   limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows with about ``limit`` bytes of text, or one row."""

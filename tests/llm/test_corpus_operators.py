@@ -194,6 +194,11 @@ def test_best_split_has_the_greatest_score():
         ids = model.solve(" " + word)
         assert sum(model.scores[i] for i in ids) == pytest.approx(best("▁" + word))
     assert model.solve("é") == [100 + 0xC3, 100 + 0xA9]
+    draw = random.Random(3)
+    words = ["".join(draw.choices("ab é😀▁", k=draw.randint(1, 6))) for _ in range(3000)]
+    ids, starts = model.encode(pa.array([None, *words, ""]))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
+        [], *(model.solve(" " + w) for w in words), []]
 
 
 def test_language(spark, odd):
