@@ -483,12 +483,11 @@ def connections_within_day(flights: DataFrame, min_minutes: int = 45, max_hours:
                            ) -> DataFrame:
     """Two-leg connections at each hub, counted per origin, hub and day.
 
-    A range join made an equi-join: each first leg is repeated into the hour buckets its
-    connection window touches (at most ``max_hours`` + 2), and second legs are keyed by
-    (origin airport, departure hour). Only flights at the same hub within hours of each
-    other meet, and the exact window is then checked. Both legs are first counted per
-    distinct (airports, time) key, so identical flights meet once and their counts
-    multiply instead of emitting one row per pair.
+    A range join made an equi-join: second legs are gathered to one row per hub and departure
+    hour, and each first leg is repeated into the hours its connection window touches (at most
+    ``max_hours`` + 1). A first leg so meets a fixed number of rows, however many flights leave
+    the hub, and the exact window is checked within them. Both legs are first counted per
+    distinct (airports, time) key, so identical flights meet once and their counts multiply.
     """
     lo_us = min_minutes * 60_000_000
     hi_us = max_hours * 3_600_000_000
@@ -508,14 +507,19 @@ def connections_within_day(flights: DataFrame, min_minutes: int = 45, max_hours:
                    F.col("destination_airport_id").alias("_dest"),
                    F.unix_micros("departure_date").alias("_dep"))
           .agg(F.count(F.lit(1)).alias("_n2"))
-          .withColumn("_bucket", F.floor(F.col("_dep") / hour_us).cast("bigint")))
-    pairs = (f1.join(f2, ["hub", "_bucket"])
-             .where((F.col("_dep") >= F.col("_arr") + lo_us)
-                    & (F.col("_dep") <= F.col("_arr") + hi_us)
-                    & (F.col("_dest") != F.col("origin"))))
-    return (pairs.groupBy("origin", "hub", "day")
-            .agg(F.sum(F.col("_n1") * F.col("_n2")).alias("connections"),
-                 F.countDistinct("_dest").alias("reachable")))
+          .groupBy("hub", F.floor(F.col("_dep") / hour_us).cast("bigint").alias("_bucket"))
+          .agg(F.collect_list(F.struct("_dep", "_dest", "_n2")).alias("_legs")))
+    onward = F.filter("_legs", lambda leg: (
+        leg["_dep"].between(F.col("_arr") + lo_us, F.col("_arr") + hi_us)
+        & (leg["_dest"] != F.col("origin"))))
+    met = (f1.join(f2, ["hub", "_bucket"]).withColumn("_legs", onward)
+           .where(F.size("_legs") > 0))
+    flown = F.aggregate("_legs", F.lit(0).cast("bigint"), lambda n, leg: n + leg["_n2"])
+    return (met.groupBy("origin", "hub", "day")
+            .agg(F.sum(F.col("_n1") * flown).alias("connections"),
+                 F.size(F.array_distinct(F.flatten(F.collect_set(
+                     F.array_sort(F.array_distinct("_legs._dest")))))).cast("bigint")
+                 .alias("reachable")))
 
 
 # ---------------------------------------------------------------- jobs

@@ -92,7 +92,8 @@ def refresh(spark: SparkSession, layer: str, table: str, batch: str, root: str,
     """Rebuild one silver or gold table for a batch, replacing it; returns the stored table.
 
     Silver needs the bronze rows (``bronze``); gold reads the silver tables under the
-    catalog. Gold flights widen the stored schema when silver gains columns.
+    catalog. Flights widen the stored schema when they gain columns, and keep the columns that
+    a later refresh lacks.
     """
     _validate(layer, table, batch)
     use_utc(spark)
@@ -103,7 +104,7 @@ def refresh(spark: SparkSession, layer: str, table: str, batch: str, root: str,
     else:
         df = gold_frame(spark, table, batch, unique_flights)
     written = write_table(spark, df, layer, stored_name(table), root,
-                          partition_columns(table), widen=(layer == "gold" and table == "flight"))
+                          partition_columns(table), widen=table == "flight")
     if layer == "silver" and table == "booking":
         LOG.info("silver f_booking %s: %d rows with an unparseable booking date", batch,
                  unparsed_booking_dates(written))

@@ -7,11 +7,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightmart import DEFAULT_BATCH
 from flightmart.operators import quality as Q
 from flightmart.plans.layers import Layers, distinct_bookings
 from flightmart.session import new_run_folder, use_utc
+from flightmart.sources.files import bronze_register
 from flightmart.sources.tables import SOURCE_TABLES, read_source
 
 
@@ -24,9 +26,9 @@ def booking_validation_job(spark: SparkSession, source_dir: str, out_dir: str |
                            ) -> DataFrame:
     """Split bookings into a valid table and a quarantine table with reasons.
 
-    The checked rows are written once, partitioned by validity: ``valid=true`` under
-    ``out_dir`` is the valid table and ``valid=false`` the quarantine, each registered as its
-    own Parquet folder. The result is every row's booking_id, validity and reason, read back.
+    The rows are checked and written once, into one folder for each table under ``out_dir``.
+    The catalog names them ``quality.valid_booking`` and ``quality.quarantined_booking``; the
+    latter has the reasons. The result is every row's booking_id, validity and reason, read back.
     """
     out_dir = out_dir or new_run_folder(spark, "booking_validation")
     checked = Q.booking_validation(_src(spark, source_dir, "booking"),
@@ -36,22 +38,16 @@ def booking_validation_job(spark: SparkSession, source_dir: str, out_dir: str |
             "booking_status", "reason"]
     (checked.select(*cols, "valid").write.mode("errorifexists").partitionBy("valid")
      .parquet(out_dir))
+    stored = checked.select(*cols).schema
+    bronze_register(spark, f"{out_dir}/valid=true", "quality.valid_booking",
+                    T.StructType([f for f in stored if f.name != "reason"]))
+    bronze_register(spark, f"{out_dir}/valid=false", "quality.quarantined_booking", stored)
     counts = {r["reason"]: r["rows"] for r in booking_validation_counts(spark, out_dir).collect()}
     logging.getLogger("flightmart").info("booking validation rows per reason: %s", counts)
     return spark.read.parquet(out_dir).select(
         "booking_id", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
-def valid_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The valid table written by ``booking_validation_job``."""
-    return spark.read.parquet(f"{out_dir}/valid=true").drop("reason")
-
-
-def quarantined_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantine table written by ``booking_validation_job``: rows and reasons."""
-    return spark.read.parquet(f"{out_dir}/valid=false")
-
-
 def booking_validation_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows per reason (NULL for valid rows) from the tables ``booking_validation_job``
     wrote; only the partition folders and the reason column are read."""

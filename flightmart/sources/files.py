@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightmart.sources.tables import ensure_database
+from flightmart.sources.tables import ensure_database, forget_table
 
 # Declared bronze schemas of the CSV exports.
 BRONZE_SCHEMAS = {
@@ -78,12 +78,13 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def bronze_register(spark: SparkSession, path: str, table: str) -> DataFrame:
+def bronze_register(spark: SparkSession, path: str, table: str,
+                    schema: T.StructType | None = None) -> DataFrame:
     """Register landed Parquet at ``path`` as the catalog table ``table`` (replacing the
-    name, not the files) and return it."""
+    name, not the files) and return it. With a ``schema``, the folder may have no files."""
     ensure_database(spark, table.split(".")[0])
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
+    forget_table(spark, table)
+    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
     return spark.table(table)
 
 

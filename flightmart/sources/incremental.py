@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from flightmart.functions import booking_instant
 from flightmart.sources.records import commit_record, latest_record, read_if_there
+from flightmart.sources.tables import forget_table
 
 MARK_FILE = "_load_mark"
 SLICES = "slices"
@@ -111,7 +112,7 @@ def register_bronze(spark: SparkSession, state_dir: str, lo, path: str, schema:
         location = next((r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
                          if r[0] == "Location"), "")
         if not location.replace("file:", "").rstrip("/").endswith(root.replace("file:", "")):
-            spark.sql(f"DROP TABLE {table}")
+            forget_table(spark, table)
     if not spark.catalog.tableExists(table):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {table} ({cols}, `slice` string) USING parquet "

@@ -69,6 +69,18 @@ def _under(location: str | None, folder: str) -> bool:
     return _local_form(location).startswith(_local_form(folder))
 
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog name, if it exists, and keep its files.
+
+    A managed table would lose its files with its name, so it is refused.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its rows")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def ensure_table(spark: SparkSession, df: DataFrame, name: str, path: str,
                  partition_by: list[str]) -> None:
     """Create an empty partitioned external table from the query's schema unless it exists."""
@@ -115,7 +127,7 @@ def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root
     new version folder under ``root/layer/table``, and only then does the catalog name
     move to that folder, so a failed write leaves the previous version in place. Rows are
     rebalanced on the partition columns, so each partition folder gets a few evenly sized
-    files instead of one per task (AQE splits a single large partition value).
+    files instead of one per task. The batch stamp has one value in all rows and takes no part.
     """
     ensure_database(spark, layer)
     name = table_name(layer, table)
@@ -123,7 +135,7 @@ def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root
     if spark.catalog.tableExists(name) and not _under(table_location(spark, name), home):
         # The name belongs to a table kept elsewhere: this write starts a new one here.
         # The other table's files are left where they are.
-        spark.sql(f"DROP TABLE {name}")
+        forget_table(spark, name)
     shaped = _check_schema(spark, df, name, widen)
     if widen and spark.catalog.tableExists(name):
         # Partition columns go last in the catalog; keep the stored order.
@@ -135,7 +147,7 @@ def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root
         shaped = shaped.select(*[c for c in shaped.columns if c not in partition_by],
                                *partition_by)
     version = f"{root.rstrip('/')}/{layer}/{table}/{uuid.uuid4().hex[:12]}"
-    (shaped.hint("rebalance", *partition_by)
+    (shaped.hint("rebalance", *[c for c in partition_by if c != "batchrun_date"])
        .write.mode("errorifexists").format("parquet")
        .partitionBy(*partition_by)
        .save(version))
@@ -152,7 +164,7 @@ def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    forget_table(spark, name)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) "
               f"LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)

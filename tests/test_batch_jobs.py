@@ -64,3 +64,38 @@ def test_jobs_never_overwrite_a_given_folder(spark, data_dir, tmp_path):
     with pytest.raises(Exception):
         checks.booking_dedupe_job(spark, folder, str(out))
     assert sorted(p.name for p in out.iterdir()) == before
+
+
+def test_validation_writes_a_valid_and_a_quarantine_table(spark, data_dir, tmp_path):
+    from flightmart.plans import checks
+
+    rows = checks.booking_validation_job(spark, str(data_dir / "sf0.001"), str(tmp_path / "a"))
+    bad = sorted((r.booking_id, r.reason) for r in rows.where("not valid").collect())
+    stored = spark.table("quality.quarantined_booking")
+    assert sorted((r.booking_id, r.reason) for r in stored.collect()) == bad
+    good = spark.table("quality.valid_booking")
+    assert good.count() == rows.where("valid").count() and "reason" not in good.columns
+
+
+def test_a_managed_table_keeps_its_rows(spark, tmp_path):
+    from flightmart.sources.files import land_bronze
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS bronze")
+    spark.range(3).write.saveAsTable("bronze.kept_here")
+    with pytest.raises(ValueError, match="managed"):
+        land_bronze(spark, spark.range(1), "kept_here", str(tmp_path))
+    assert spark.table("bronze.kept_here").count() == 3
+
+
+def test_silver_flights_refresh_after_a_column_was_added(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from flightmart.sources.tables import read_source, write_table
+
+    flights = read_source(spark, str(data_dir / "sf0.001"), "flight")
+    root = str(tmp_path / "tables")
+    silver = batch.refresh(spark, "silver", "flight", "20250821", root, flights)
+    write_table(spark, silver.withColumn("gate", F.lit("A1")), "silver", "d_flight", root,
+                ["batchrun_date"], widen=True)
+    again = batch.refresh(spark, "silver", "flight", "20250821", root, flights)
+    assert again.count() == flights.count() and again.where("gate IS NOT NULL").count() == 0

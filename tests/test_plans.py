@@ -5,6 +5,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightmart.plans import analytics, batch, reports
 
@@ -45,3 +46,18 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("flight_number" not in s and "arrival_date" not in s
                            for s in schemas)
+
+
+def test_connections_at_a_busy_hub(spark):
+    # Made-up flights: 300 land at the hub at one hour, and 300 leave it two hours later.
+    leaves = F.col("id") >= 300
+    flights = spark.range(600).select(
+        F.when(leaves, 2).otherwise(1).cast("long").alias("origin_airport_id"),
+        F.when(leaves, 1 + F.col("id") % 10).otherwise(2).cast("long")
+        .alias("destination_airport_id"),
+        F.timestamp_micros(F.when(leaves, 7_200_000_000).otherwise(0) + F.col("id"))
+        .alias("departure_date"),
+        F.timestamp_micros(F.col("id") + 1).alias("arrival_date"))
+    found = analytics.connections_within_day(flights).where("origin = 1").collect()
+    # A tenth of the second legs returns to the first leg's origin.
+    assert [(r.hub, r.connections, r.reachable) for r in found] == [(2, 300 * 270, 9)]
