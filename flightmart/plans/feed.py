@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import changes as C
 from flightmart.operators.joins import hot_keys
+from flightmart.operators.occupancy import double_booked_passengers, flight_load_factor
 from flightmart.operators.sketches import flight_routes
 from flightmart.plans.layers import distinct_bookings
 from flightmart.session import new_run_folder, use_utc
@@ -69,3 +70,16 @@ def fare_change_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     routes = flight_routes(read_source(spark, source_dir, "flight"),
                            read_source(spark, source_dir, "airport"))
     return C.fare_change_impact(current, bookings, routes)
+
+
+def flight_load_factor_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    flights = read_source(spark, source_dir, "flight")
+    return flight_load_factor(booking_status_at_departure_job(spark, source_dir), flights,
+                              read_source(spark, source_dir, "flight_capacity"),
+                              flight_routes(flights, read_source(spark, source_dir, "airport")))
+
+
+def double_booked_passengers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return double_booked_passengers(C.booking_change_merge(*_inputs(spark, source_dir)),
+                                    read_source(spark, source_dir, "flight"),
+                                    _hot_flights(spark, source_dir))
