@@ -5,6 +5,7 @@ Layout under the store folder:
 * ``base/<version>/state``: the compacted table, one row per booking with its booking
   columns and change state (last status change, last price change, last change time, count);
 * ``base/<version>/applied``: the change ids folded into that state;
+* ``base/<version>/waiting``: changes whose booking has not arrived yet;
 * ``log/epoch=<id>``: the distinct changes of one merge (a micro-batch, or a batch feed);
 * ``_current``: versioned pointer records naming the base version and the log epochs it
   folded (see ``flightmart.sources.records``).
@@ -39,6 +40,8 @@ POINTER = "_current"
 LOG = "log"
 STATE_COLUMNS = ["status_key", "price_key", "last_changed_at", "changes"]
 CHANGE_COLUMNS = ["change_id", "booking_id", "booking_status", "ticket_price", "changed_at"]
+CHANGE_SCHEMA = ("change_id bigint, booking_id bigint, booking_status string, "
+                 "ticket_price double, changed_at timestamp")
 
 
 def new_store(root: str) -> str:
@@ -77,8 +80,18 @@ def initialize(spark: SparkSession, store: str, bookings_once: DataFrame) -> Non
     _commit(spark, store, base, [])
 
 
+def _waiting(spark: SparkSession, base: str) -> DataFrame:
+    """The changes that a base version keeps for bookings still to come."""
+    reader = spark.read.schema(CHANGE_SCHEMA)
+    found = read_if_there(reader, f"{base}/waiting", "parquet")
+    return spark.createDataFrame([], CHANGE_SCHEMA) if found is None else found
+
+
 def insert_bookings(spark: SparkSession, store: str, bookings_once: DataFrame) -> int:
-    """Add bookings the store does not hold yet (a new base version); returns how many."""
+    """Add bookings the store does not hold yet (a new base version); returns how many.
+
+    Changes that waited for them return to the log first, so the next fold applies them.
+    """
     p = _pointer(spark, store)
     if p is None:
         initialize(spark, store, bookings_once)
@@ -94,6 +107,10 @@ def insert_bookings(spark: SparkSession, store: str, bookings_once: DataFrame) -
     old.unionByName(new).write.mode("errorifexists").parquet(f"{base}/state")
     spark.read.parquet(f"{p['base']}/applied").write.mode("errorifexists").parquet(
         f"{base}/applied")
+    waiting = _waiting(spark, p["base"])
+    append_changes(spark, store, waiting.join(new.select("booking_id"), "booking_id", "left_semi"))
+    (waiting.join(new.select("booking_id"), "booking_id", "left_anti").select(*CHANGE_COLUMNS)
+     .write.mode("errorifexists").parquet(f"{base}/waiting"))
     _commit(spark, store, base, list(p["folded"]))
     return spark.read.parquet(f"{base}/state").count() - old.count()
 
@@ -142,10 +159,7 @@ def _folded_state(spark: SparkSession, store: str, start: DataFrame | None = Non
     epochs = [e for e in _log_epochs(spark, store) if e not in set(p["folded"])]
     if not epochs:
         return state, applied, list(p["folded"]), None
-    log = spark.read.schema(", ".join(
-        ["change_id bigint", "booking_id bigint", "booking_status string",
-         "ticket_price double", "changed_at timestamp"])).parquet(
-        *[f"{store}/{LOG}/{e}" for e in epochs])
+    log = spark.read.schema(CHANGE_SCHEMA).parquet(*[f"{store}/{LOG}/{e}" for e in epochs])
     fresh = distinct_changes(log).join(applied, "change_id", "left_anti")
     hot = hot_keys(log, "booking_id")
     known = skew_join(fresh, state.select("booking_id"), "booking_id", "left_semi", hot)
@@ -172,6 +186,11 @@ def compact(spark: SparkSession, store: str, start: DataFrame | None = None) ->
     state.write.mode("errorifexists").parquet(f"{base}/state")
     applied.write.mode("errorifexists").parquet(f"{base}/applied")
     ignored = 0 if unknown is None else unknown.count()
+    before = _pointer(spark, store)
+    kept = [] if unknown is None else [unknown.select(*CHANGE_COLUMNS)]
+    kept += [] if before is None else [_waiting(spark, before["base"])]
+    for i, changes in enumerate(kept):
+        changes.write.mode("append" if i else "errorifexists").parquet(f"{base}/waiting")
     _commit(spark, store, base, folded)
     return {"ignored_changes": ignored, "folded": folded}
 
@@ -181,7 +200,7 @@ def merge_changes(spark: SparkSession, store: str, bookings_once: DataFrame | No
                   ) -> dict:
     """Upsert: insert bookings the store lacks, append the changes, optionally compact.
 
-    Changes naming no stored booking are ignored and counted at compaction. A new store
+    Changes naming no stored booking are counted at compaction and wait for it. A new store
     with immediate compaction folds the first changes straight into its first base.
     """
     if bookings_once is not None and compact_now and _pointer(spark, store) is None:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from flightmart.operators import changes as C
 from flightmart.plans.layers import distinct_bookings
@@ -104,3 +105,22 @@ def test_replayed_epochs_and_repeated_compaction_change_nothing(spark, data_dir,
     want = sorted(C.booking_change_merge(bookings, changes).collect())
     for got in (before, after):
         assert sorted(got.collect()) == want
+
+
+def test_a_change_waits_for_its_booking(spark, tmp_path):
+    first = spark.createDataFrame(
+        [(1, 5, 7, "2024-01-01 10:00:00", 80.0, "Pending")],
+        "booking_id bigint, flight_id bigint, passenger_id bigint, booking_date string, "
+        "ticket_price double, booking_status string")
+    second = first.withColumn("booking_id", F.lit(2).cast("bigint"))
+    changes = spark.sql("SELECT 9L change_id, 2L booking_id, 'Cancelled' booking_status, "
+                        "CAST(NULL AS DOUBLE) ticket_price, TIMESTAMP'2024-01-02' changed_at")
+    store = upsert.new_store(str(tmp_path))
+    upsert.merge_changes(spark, store, first, changes.limit(0))
+    assert upsert.merge_changes(spark, store, None, changes)["ignored_changes"] == 1
+    upsert.merge_changes(spark, store, None, changes.withColumn("change_id", F.lit(10).cast(
+        "bigint")).withColumn("booking_id", F.lit(1).cast("bigint")))
+    upsert.merge_changes(spark, store, first.unionByName(second), changes.limit(0))
+    got = {r.booking_id: (r.booking_status, r.changes)
+           for r in upsert.read_current(spark, store).collect()}
+    assert got == {1: ("Cancelled", 1), 2: ("Cancelled", 1)}
