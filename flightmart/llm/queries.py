@@ -46,12 +46,12 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts, and how alike they are.
 
-    For documents whose id is divisible by 100, ``n_near`` counts the documents within three
-    bits, themselves included.
+    For documents whose id is divisible by 100, ``n_near`` counts the documents whose fingerprints
+    are as near as those of near copies, themselves included.
     """
     rows = simhash.compare_edits(_table(spark, source_dir, "documents")).checkpoint()
     asked = F.col("doc_id") % 100 == 0
-    near = simhash.near_counts(rows, rows.where(asked), radius=3)
+    near = simhash.near_counts(rows, rows.where(asked))
     return rows.join(near, "fingerprint", "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         "near_edited", "near_next", F.when(asked, F.col("n_near")).alias("n_near"))

@@ -16,6 +16,7 @@ from flightmart.llm import (
     language,
     line_dedup,
     quality_rules,
+    queries,
     sharding,
     simhash,
     token_files,
@@ -138,6 +139,28 @@ def test_fingerprints(docs, odd):
     assert simhash.compare_edits(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_counted(spark, docs, tmp_path):
+    draw = random.Random(5)
+    words = [f"{a}{b}" for a in VOCABULARY for b in VOCABULARY]
+    first, other = draw.choices(words, k=200), draw.choices(words, k=200)
+    # Made-up copies with three of 200 words changed: they share over 80% of five-word shingles.
+    copies = [[f"new{i}" if k % 60 == i + 20 else w for k, w in enumerate(first)] for i in range(8)]
+    texts = {100: first, 200: other, 9: first} | dict(enumerate(copies, 1))
+    rows = [(i, " ".join(t)) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    rows = queries.document_fingerprints(spark, str(tmp_path)).collect()
+    found = {r.doc_id: r.n_near for r in rows}
+    assert found == {100: 10, 200: 1} | {i: None for i in range(1, 10)}
+
+    prints = simhash.add_fingerprint(docs)
+    values = [int(r.fingerprint, 16) for r in prints.collect()]
+    counts = simhash.near_counts(prints, prints.where("doc_id % 2 = 0"), radius=20).collect()
+    asked = {r.fingerprint for r in prints.where("doc_id % 2 = 0").collect()}
+    assert {r.fingerprint: r.n_near for r in counts} == {
+        a: sum((int(a, 16) ^ b).bit_count() <= 20 for b in values) for a in asked}
+
+
 def test_token_files_come_back(spark, docs, odd, tmp_path):
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
     plain = token_files.Tokenizer.from_str(tokenizer)
