@@ -48,7 +48,7 @@ def store_blocks(rows: DataFrame, name: str,
 
 
 def load_blocks(paths: list[str]) -> Iterator[Any]:
-    """Load stored blocks one after the other; the caller should not keep them."""
+    """Load stored blocks one after the other; the caller drops each before it takes the next."""
     for path in paths:
         files, at = _open_folder(path)
         with files.open_input_stream(at) as data:

@@ -6,7 +6,8 @@ then looked up by binary search, and neighbouring hits are joined to the longest
 matches, with their places in the document and the item. Documents are never shuffled.
 
 Only suffixes that start with enough benchmark words to hold a window are sorted; no other can
-match. The benchmark is sent to the tasks in blocks of a fixed number of words.
+match. The benchmark is indexed by tasks too, in blocks of a fixed number of words that are stored
+in the shared folder and loaded one at a time.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flightmart.llm.blocks import load_blocks, store_blocks
 from flightmart.llm.words import ALPHANUMERIC, Words, hash_words, small_batches
 
-#: Benchmark words held by a task at a time.
-BLOCK_WORDS = 10_000_000
+#: Benchmark words held by a task at a time; their index takes about 80 bytes each.
+BLOCK_WORDS = 1_000_000
 #: Bytes of text whose suffixes are sorted together.
 SHARD_BYTES = 6 << 20
 
@@ -184,41 +186,46 @@ class Report:
     items: list[list[str]]
 
 
-def inspect(words: Words, blocks: list) -> Report:
-    """Search a shard for all blocks of the benchmark."""
+def inspect(words: Words, blocks: list[str]) -> Report:
+    """Search a shard for all stored blocks of the benchmark."""
     n = len(words.starts) - 1
     edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
     items: list[set[str]] = [set() for _ in range(n)]
     longest, longest_at = np.zeros(n, dtype=np.int64), np.full(n, -1)
-    for block in blocks:
-        m = find_matches(words, block.value)
+    for block in load_blocks(blocks):
+        m = find_matches(words, block)
         np.add.at(edges, m.at, 1)
         np.add.at(edges, m.at + m.words, -1)
         doc = np.searchsorted(words.starts, m.at, side="right") - 1
         for d, i in set(zip(doc.tolist(), m.item.tolist())):
-            items[d].add(block.value.ids[i])
-        for i in np.lexsort((-m.at, m.words)):
-            if m.words[i] >= longest[doc[i]]:
-                longest[doc[i]], longest_at[doc[i]] = m.words[i], m.at[i] - words.starts[doc[i]]
+            items[d].add(block.ids[i])
+        # Of equally long matches the first in the document counts, whichever block it is from.
+        for d, n, at in zip(doc, m.words, m.at - words.starts[doc]):
+            if n > longest[d] or n == longest[d] and at < longest_at[d]:
+                longest[d], longest_at[d] = n, at
+        del block  # before the next is loaded
     covered = np.concatenate(([0], np.cumsum(np.cumsum(edges[:-1]) > 0)))
     return Report(np.diff(words.starts), np.diff(covered[words.starts]), longest, longest_at,
                   [sorted(x) for x in items])
 
 
-def send_benchmark(items: DataFrame, item_id: str, text: str, window: int) -> list:
-    """Broadcast the benchmark in blocks of at most ``BLOCK_WORDS`` words, about."""
-    context, blocks, ids, texts, size = items.sparkSession.sparkContext, [], [], [], 0
-    for row in items.select(item_id, text).toLocalIterator():
-        if row[1]:
-            ids.append("" if row[0] is None else str(row[0]))
-            texts.append(row[1])
-            size += len(row[1])
-            if size >= BLOCK_WORDS * 6:
-                blocks.append(context.broadcast(build_block(ids, texts, window)))
-                ids, texts, size = [], [], 0
-    if texts:
-        blocks.append(context.broadcast(build_block(ids, texts, window)))
-    return blocks
+def send_benchmark(items: DataFrame, item_id: str, text: str, window: int) -> list[str]:
+    """Index the benchmark in tasks, in stored blocks of about ``BLOCK_WORDS`` words at most."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[TestBlock]:
+        ids, texts, size = [], [], 0
+        for batch in batches:
+            for key, value in zip(*(c.to_pylist() for c in batch.columns)):
+                if value:
+                    ids.append("" if key is None else str(key))
+                    texts.append(value)
+                    size += len(value)
+                if size >= BLOCK_WORDS * 6:
+                    yield build_block(ids, texts, window)
+                    ids, texts, size = [], [], 0
+        if texts:
+            yield build_block(ids, texts, window)
+
+    return store_blocks(items.select(item_id, text), "benchmark", build)
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id",

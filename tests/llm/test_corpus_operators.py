@@ -2,6 +2,7 @@
 
 import os
 import random
+import weakref
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -23,6 +24,7 @@ from flightmart.llm import (
     unigram,
     url_filter,
 )
+from flightmart.llm.words import ALPHANUMERIC, hash_words
 
 from . import brute
 
@@ -115,6 +117,28 @@ def test_benchmark_overlap_matches_all_windows(spark, docs, odd):
     assert decontaminate.benchmark_overlap(odd, frame.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_one_benchmark_block_is_held_at_a_time(spark, docs, monkeypatch):
+    texts = [t for _, t in made_up() if t and len(t.split()) > 30]
+    items = spark.createDataFrame([(i, t[:300]) for i, t in enumerate(texts[:9])],
+                                  "item_id int, text string")
+    whole = sorted(decontaminate.benchmark_overlap(docs, items).collect())
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 1)
+    assert sorted(decontaminate.benchmark_overlap(docs, items).collect()) == whole
+
+    seen, held, find = [], [], decontaminate.find_matches
+
+    def watched(words, block):
+        seen.append(weakref.ref(block))
+        held.append(sum(x() is not None for x in seen))
+        return find(words, block)
+
+    monkeypatch.setattr(decontaminate, "find_matches", watched)
+    blocks = decontaminate.send_benchmark(items, "item_id", "text", 13)
+    words = hash_words(pa.array(texts), ALPHANUMERIC)
+    assert decontaminate.inspect(words, blocks).n_hit.any()
+    assert held == [1] * 9
+
+
 def test_repeated_lines_match_all_runs(docs, odd):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, min_words=20).collect()}
     want = brute.without_repeats(made_up(), 20)
