@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm import (
     decontaminate,
+    importance,
     jaccard,
     language,
     line_dedup,
@@ -129,3 +130,9 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near copies."""
     return jaccard.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the tenth drawn for it."""
+    return importance.resample(_table(spark, source_dir, "documents"),
+                               _table(spark, source_dir, "benchmark"))

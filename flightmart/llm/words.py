@@ -99,6 +99,31 @@ def hash_words(column: pa.Array, mask: np.ndarray, fold: bool = True) -> Words:
     return Words(hashes, np.searchsorted(begins, ends))
 
 
+def cut_words(column: pa.Array, mask: np.ndarray, fold: bool = True
+              ) -> tuple[pa.Array, np.ndarray]:
+    """Every word of every text as bytes, and the row of its text."""
+    raw, ends = text_bytes(column)
+    raw, ends = raw[ends[0]:ends[-1]], ends - ends[0]
+    raw = _LOWER[raw] if fold else raw
+    inside = np.zeros(len(raw) + 1, dtype=bool)
+    inside[:-1] = mask[raw]
+    begins, stops = inside.copy(), ~inside
+    begins[1:] &= ~inside[:-1]
+    stops[1:] &= inside[:-1]
+    edges = ends[1:-1][(ends[1:-1] > 0) & (ends[1:-1] < len(raw))]
+    touching = edges[inside[edges] & inside[edges - 1]]  # a word ends where the next text starts
+    begins[touching] = stops[touching] = True
+    stops[0] = False
+    at = np.flatnonzero(begins)
+    # Words and what stands between them take turns; every second one is a word.
+    cuts = np.stack([at, np.flatnonzero(stops)], axis=1).reshape(-1)
+    pieces = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), max(len(cuts) - 1, 0),
+        [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(raw)])
+    return (pieces.take(pa.array(np.arange(0, len(pieces), 2))),
+            np.searchsorted(ends, at, side="right") - 1)
+
+
 def shingles(words: Words, size: int) -> Words:
     """Hashes of every ``size`` consecutive words of each text.
 
