@@ -8,9 +8,10 @@ reaches a threshold, and linked documents form a component.
    either, so only those are indexed, and only where two sets have them.
 3. Similar sets are put into groups of a block or more, by the shingles they share most. The
    token-group matrix says which blocks have which shingle.
-4. Each set is sent to the blocks that share one of its first shingles. A block keeps the union
-   of its shingles; only if that holds enough of a set's shingles is it opened, and the set
-   compared with its members. A set yields one link for each component within the block.
+4. The sets of a block are compared, then those that share a first shingle across blocks and are
+   not connected yet (``meeting``). A block keeps the union of its shingles; only if that holds
+   enough of a guest's shingles is it opened, and the guest compared with its members. A guest
+   yields one link for each component within the block.
 
 The threshold is exact: nothing is sampled, and no set has a limit on its partners.
 """
@@ -27,12 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from flightmart.llm.components import connected_components
+from flightmart.llm.meeting import SET, connect, packed_texts
 from flightmart.llm.words import (
     NON_SPACE,
     hash_words,
     mix,
-    pack_texts,
     shingles,
     small_batches,
     unpack_texts,
@@ -79,15 +79,15 @@ def _needed(n: int, percent: int) -> int:
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Each document's set: its size, a hash of it all (``body``) and its first shingles."""
     counts = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, size))
-    schema = T.StructType([docs.schema["key"], T.StructField("n", T.LongType()),
-                           T.StructField("body", T.LongType()),
+    schema = T.StructType([docs.schema["key"], docs.schema["mark"],
+                           T.StructField("n", T.LongType()), T.StructField("body", T.LongType()),
                            T.StructField("first", T.ArrayType(T.LongType()))])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = counts.value
         for batch in small_batches(batches):
-            found = shingles(hash_words(batch.column(1), NON_SPACE), size)
+            found = shingles(hash_words(batch.column(2), NON_SPACE), size)
             sizes, bodies, firsts = [], [], []
             for a, b in zip(found.starts[:-1].tolist(), found.starts[1:].tolist()):
                 own = np.unique(found.hashes[a:b])
@@ -98,11 +98,11 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 bodies.append(int(mix(np.array([mix(own).sum() ^ np.uint64(n)])).view("i8")[0]))
                 firsts.append(own[order[:n - _needed(n, percent) + 1 if n else 0]].view("i8"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v, f.type) if i else batch.column(0).cast(f.type)
-                 for i, (v, f) in enumerate(zip((None, sizes, bodies, firsts), arrow))],
+                batch.columns[:2] + [pa.array(v, arrow.field(i).type)
+                                     for i, v in enumerate((sizes, bodies, firsts), 2)],
                 schema=arrow)
 
-    return docs.select("key", "text").mapInArrow(run, schema)
+    return docs.select("key", "mark", "text").mapInArrow(run, schema)
 
 
 @dataclass
@@ -187,27 +187,16 @@ def _links(sent: DataFrame, size: int, percent: int) -> DataFrame:
             .select("group", "block", "guest", "id", "packed").mapInArrow(run, schema))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """Rows (id, packed): each document's key and compressed text."""
-    schema = T.StructType([T.StructField("id", T.LongType()),
-                           T.StructField("packed", T.BinaryType())])
-    arrow = to_arrow_schema(schema)
-    return docs.select("key", "text").mapInArrow(lambda batches: (
-        pa.RecordBatch.from_arrays([b.column(0).cast(arrow.field(0).type),
-                                    pack_texts(b.column(1)).cast(arrow.field(1).type)],
-                                   schema=arrow) for b in batches), schema)
-
-
 def _shared(bodies: DataFrame, percent: int) -> DataFrame:
-    """Which first shingles could link which sets: id, n, token, room and sets.
+    """Which first shingles could link which sets: id, mark, n, token, room and sets.
 
     Let x and y link, and let their first common shingle stand at place i in x. What x has
     before it is not in y, so they share ``n(x) - i`` shingles at most, and linking needs
     ``room(x) = 100 n(x) - (100 + percent) i`` to be ``percent * n(y)`` or more. Rows without
     any other set to meet that go, and so do shingles left with one set.
     """
-    tokens = bodies.select("id", "n", F.posexplode("first").alias("at", "token")).select(
-        "id", "n", "token", (100 * F.col("n") - (100 + percent) * F.col("at")).alias("room"))
+    tokens = bodies.select(*SET, "n", F.posexplode("first").alias("at", "token")).select(
+        *SET, "n", "token", (100 * F.col("n") - (100 + percent) * F.col("at")).alias("room"))
     of_token = tokens.groupBy("token").agg(
         F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"), F.sum("n").alias("sum_n"),
         F.max("room").alias("most"), F.sum("room").alias("sum_room")).where(F.col("sets") > 1)
@@ -216,31 +205,31 @@ def _shared(bodies: DataFrame, percent: int) -> DataFrame:
     most = F.when(pair, F.col("sum_room") - F.col("room")).otherwise(F.col("most"))
     able = (tokens.join(of_token, "token")
             .where((F.col("room") >= percent * least) & (most >= percent * F.col("n")))
-            .select("id", "n", "token", "room").checkpoint())
+            .select(*SET, "n", "token", "room").checkpoint())
     left = able.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > 1)
     return able.join(left, "token")
 
 
 def _grouped(shared: DataFrame) -> DataFrame:
-    """Deal sets to groups and blocks: id, group and block.
+    """Deal sets to groups and blocks: id, mark, group and block.
 
-    ``shared`` has the sets' shared shingles (id, token, sets). A set first goes by its most
+    ``shared`` has the sets' shared shingles (id, mark, token, sets). A set first goes by its most
     shared shingle. Twice it then takes over the most shared one that any set next to it goes
     by, which brings whole clusters together. Clusters beyond a block stay as they were first
     grouped, in blocks of about ``BLOCK``.
     """
     label = F.shiftleft("sets", 40) + F.pmod("token", F.lit(1 << 40))
-    own = shared.groupBy("id").agg(F.max(label).alias("own"))
-    wide = own.select("id", F.col("own").alias("wide"))
-    edges = shared.select("id", "token")
+    own = shared.groupBy(*SET).agg(F.max(label).alias("own"))
+    wide = own.select(*SET, F.col("own").alias("wide"))
+    edges = shared.select(*SET, "token")
     for _ in range(2):
-        met = edges.join(wide, "id").groupBy("token").agg(F.max("wide").alias("wide"))
-        wide = edges.join(met, "token").groupBy("id").agg(F.max("wide").alias("wide"))
-    both = own.join(wide, "id").checkpoint()
+        met = edges.join(wide, SET).groupBy("token").agg(F.max("wide").alias("wide"))
+        wide = edges.join(met, "token").groupBy(*SET).agg(F.max("wide").alias("wide"))
+    both = own.join(wide, SET).checkpoint()
     sizes = [both.groupBy(x).agg(F.count(F.lit(1)).alias(f"{x}_sets")) for x in ("own", "wide")]
     fits = F.col("wide_sets") <= BLOCK
     return both.join(sizes[0], "own").join(sizes[1], "wide").select(
-        "id", F.when(fits, F.col("wide")).otherwise(F.col("own")).alias("group"),
+        *SET, F.when(fits, F.col("wide")).otherwise(F.col("own")).alias("group"),
         F.when(fits, -1).otherwise(F.pmod(F.xxhash64("id"), F.ceil(F.col("own_sets") / BLOCK)))
         .alias("block"))
 
@@ -251,26 +240,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     Documents link when ``100 * shared >= percent * all`` of their distinct shingles of ``size``
     words; a text of fewer words is one shingle. Keys are 64-bit integers. Null, empty and blank
-    texts have no shingles and are linked with nothing. Rows with equal keys are one document
-    to the links; one without a key has its equals' component, or null.
+    texts have no shingles and are linked with nothing. Where rows share a key but not their text,
+    each has the component of its own text; one without a key has its equals' component, or null.
     """
-    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    docs = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("mark"),
+                       F.col(text).alias("text"))
     sets = _sets(docs, size, percent).checkpoint()
-    bodies = (sets.where(F.col("n") > 0).groupBy("body", "n")
-              .agg(F.min("key").alias("id"), F.first("first").alias("first")))
+    bodies = (sets.where(F.col("n") > 0).groupBy("body", "n").agg(
+        F.min(F.struct(F.col("key").isNull(), "key", "mark")).alias("one"),
+        F.first("first").alias("first"))
+        .select("body", "n", "first", F.col("one.key").alias("id"), "one.mark"))
     shared = _shared(bodies.where(F.col("id").isNotNull()), percent).checkpoint()
     home = _grouped(shared).checkpoint()
-    placed = shared.join(home, "id").withColumn("own", F.struct("group", "block"))
-    matrix = placed.groupBy("token", F.col("own").alias("to")).agg(
-        F.min("n").alias("least"), F.max("room").alias("most_room"))
-    guests = (placed.join(matrix, "token")
-              .where((F.col("to") < F.col("own")) & (F.col("room") >= percent * F.col("least"))
-                     & (F.col("most_room") >= percent * F.col("n")))
-              .select("id", "to.group", "to.block", F.lit(True).alias("guest")).distinct())
-    sent = home.select("id", "group", "block", F.lit(False).alias("guest")).unionByName(guests)
-    texts = _packed(docs).join(home.select("id"), "id").dropDuplicates(["id"])
-    links = _links(sent.join(texts, "id"), size, percent)
-    components = connected_components(links)
+    texts = packed_texts(docs.withColumnRenamed("key", "id"), home)
+    components = connect(home, shared.select(*SET, "n", "token", "room"),
+                         lambda sent: _links(sent.join(texts, SET), size, percent), percent)
     known = (bodies.select("body", "n", "id").join(
         components, "id", "left").select("body", "n", F.coalesce("component", "id").alias("c")))
     return sets.select("key", "n", "body").join(known, ["body", "n"], "left").select(
