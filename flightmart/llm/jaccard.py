@@ -28,7 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from flightmart.llm.meeting import SET, connect, packed_texts
+from flightmart.llm.meeting import (
+    SET,
+    connect,
+    deal_to_blocks,
+    links_in_blocks,
+    of_all,
+    one_of_equals,
+    packed_texts,
+    shingle_sets,
+)
 from flightmart.llm.words import (
     NON_SPACE,
     hash_words,
@@ -109,7 +118,6 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 class Block:
     """The members of a block, and the union of their shingles with who has each."""
 
-    ids: list[int]
     sets: list[np.ndarray]
     percent: int
 
@@ -139,52 +147,11 @@ class Block:
 
 
 def _links(sent: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) found in the blocks.
+    """Links (a, b) found in the blocks, see ``meeting.links_in_blocks``."""
+    def read(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return shingle_sets(unpack_texts(batch.column("packed")), size)
 
-    ``sent`` has a row for each set and block: group, block, guest (whether the set is compared
-    with the block's members or is one), id and packed text.
-    """
-    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
-    arrow = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, ids, sets, block = None, [], [], None
-
-        def batch_of(links: list[tuple[int, int]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], schema=arrow)
-
-        def close() -> Block:
-            made = Block(ids, sets, percent)
-            own.extend((i, ids[r]) for i, r in zip(ids, made.root.tolist()) if i != ids[r])
-            return made
-
-        own: list[tuple[int, int]] = []
-        for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
-            texts = pa.array(unpack_texts(batch.column(4)), pa.large_string())
-            found = shingles(hash_words(texts, NON_SPACE), size)
-            where = zip(*(batch.column(i).to_pylist() for i in range(4)))
-            for i, (group, number, guest, key) in enumerate(where):
-                tokens = np.unique(found.hashes[found.starts[i]:found.starts[i + 1]])
-                if (group, number) != place:
-                    if sets and block is None:
-                        close()
-                    place, ids, sets, block = (group, number), [], [], None
-                if not guest:
-                    ids.append(key)
-                    sets.append(tokens)
-                    continue
-                block = block or close()
-                near = block.linked(tokens)
-                own.extend((key, ids[r]) for r in np.unique(block.root[near]).tolist())
-            yield batch_of(own)
-            own.clear()
-        if sets and block is None:
-            close()
-        yield batch_of(own)
-
-    return (sent.repartition("group", "block").sortWithinPartitions("group", "block", "guest")
-            .select("group", "block", "guest", "id", "packed").mapInArrow(run, schema))
+    return links_in_blocks(sent, read, lambda sets: Block(sets, percent))
 
 
 def _shared(bodies: DataFrame, percent: int) -> DataFrame:
@@ -210,30 +177,6 @@ def _shared(bodies: DataFrame, percent: int) -> DataFrame:
     return able.join(left, "token")
 
 
-def _grouped(shared: DataFrame) -> DataFrame:
-    """Deal sets to groups and blocks: id, mark, group and block.
-
-    ``shared`` has the sets' shared shingles (id, mark, token, sets). A set first goes by its most
-    shared shingle. Twice it then takes over the most shared one that any set next to it goes
-    by, which brings whole clusters together. Clusters beyond a block stay as they were first
-    grouped, in blocks of about ``BLOCK``.
-    """
-    label = F.shiftleft("sets", 40) + F.pmod("token", F.lit(1 << 40))
-    own = shared.groupBy(*SET).agg(F.max(label).alias("own"))
-    wide = own.select(*SET, F.col("own").alias("wide"))
-    edges = shared.select(*SET, "token")
-    for _ in range(2):
-        met = edges.join(wide, SET).groupBy("token").agg(F.max("wide").alias("wide"))
-        wide = edges.join(met, "token").groupBy(*SET).agg(F.max("wide").alias("wide"))
-    both = own.join(wide, SET).checkpoint()
-    sizes = [both.groupBy(x).agg(F.count(F.lit(1)).alias(f"{x}_sets")) for x in ("own", "wide")]
-    fits = F.col("wide_sets") <= BLOCK
-    return both.join(sizes[0], "own").join(sizes[1], "wide").select(
-        *SET, F.when(fits, F.col("wide")).otherwise(F.col("own")).alias("group"),
-        F.when(fits, -1).otherwise(F.pmod(F.xxhash64("id"), F.ceil(F.col("own_sets") / BLOCK)))
-        .alias("block"))
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4,
                     percent: int = 85) -> DataFrame:
     """One row per document: key, n_shingles and component_id, the least key it is linked with.
@@ -246,20 +189,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     docs = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("mark"),
                        F.col(text).alias("text"))
     sets = _sets(docs, size, percent).checkpoint()
-    bodies = (sets.where(F.col("n") > 0).groupBy("body", "n").agg(
-        F.min(F.struct(F.col("key").isNull(), "key", "mark")).alias("one"),
-        F.first("first").alias("first"))
-        .select("body", "n", "first", F.col("one.key").alias("id"), "one.mark"))
+    bodies = one_of_equals(sets, "first")
     shared = _shared(bodies.where(F.col("id").isNotNull()), percent).checkpoint()
-    home = _grouped(shared).checkpoint()
+    home = deal_to_blocks(shared, BLOCK).checkpoint()
     texts = packed_texts(docs.withColumnRenamed("key", "id"), home)
     components = connect(home, shared.select(*SET, "n", "token", "room"),
                          lambda sent: _links(sent.join(texts, SET), size, percent), percent)
-    known = (bodies.select("body", "n", "id").join(
-        components, "id", "left").select("body", "n", F.coalesce("component", "id").alias("c")))
-    return sets.select("key", "n", "body").join(known, ["body", "n"], "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"),
-        F.coalesce("c", "key").alias("component_id"))
+    return of_all(sets, bodies, components, key)
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,

@@ -15,13 +15,17 @@ Two sets that share a token are then in one component, or have been compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightmart.llm.components import connected_components
-from flightmart.llm.words import pack_texts
+from flightmart.llm.words import NON_SPACE, hash_words, pack_texts, shingles
 
 #: What identifies a set: a document's key, and a hash of its text in case keys repeat.
 SET = ["id", "mark"]
@@ -40,6 +44,102 @@ def packed_texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return packed.join(sets.select(*SET), SET, "left_semi").dropDuplicates(SET).checkpoint()
 
 
+def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
+    """The distinct shingles of each text, sorted."""
+    found = shingles(hash_words(pa.array(texts, pa.large_string()), NON_SPACE), size)
+    return [np.unique(found.hashes[a:b]) for a, b in zip(found.starts, found.starts[1:])]
+
+
+def one_of_equals(sets: DataFrame, *values: str) -> DataFrame:
+    """One row for each distinct set (body, n), of the least key that has it, as id and mark."""
+    return (sets.where(F.col("n") > 0).groupBy("body", "n").agg(
+        F.min(F.struct(F.col("key").isNull(), "key", "mark")).alias("one"),
+        *[F.first(v).alias(v) for v in values])
+        .select("body", "n", *values, F.col("one.key").alias("id"), "one.mark"))
+
+
+def of_all(sets: DataFrame, distinct: DataFrame, components: DataFrame, key: str) -> DataFrame:
+    """Rows (key, n_shingles, component_id) for all documents, by the components of their sets."""
+    known = (distinct.select("body", "n", "id").join(
+        components, "id", "left").select("body", "n", F.coalesce("component", "id").alias("c")))
+    return sets.select("key", "n", "body").join(known, ["body", "n"], "left").select(
+        F.col("key").alias(key), F.col("n").alias("n_shingles"),
+        F.coalesce("c", "key").alias("component_id"))
+
+
+def deal_to_blocks(shared: DataFrame, size: int) -> DataFrame:
+    """Deal sets to groups and blocks: id, mark, group and block.
+
+    ``shared`` has the sets' shared shingles (id, mark, token, sets). A set first goes by its most
+    shared shingle. Twice it then takes over the most shared one that any set next to it goes
+    by, which brings whole clusters together. Clusters beyond a block stay as they were first
+    grouped, in blocks of about ``size``.
+    """
+    label = F.shiftleft("sets", 40) + F.pmod("token", F.lit(1 << 40))
+    own = shared.groupBy(*SET).agg(F.max(label).alias("own"))
+    wide = own.select(*SET, F.col("own").alias("wide"))
+    edges = shared.select(*SET, "token")
+    for _ in range(2):
+        met = edges.join(wide, SET).groupBy("token").agg(F.max("wide").alias("wide"))
+        wide = edges.join(met, "token").groupBy(*SET).agg(F.max("wide").alias("wide"))
+    both = own.join(wide, SET).checkpoint()
+    sizes = [both.groupBy(x).agg(F.count(F.lit(1)).alias(f"{x}_sets")) for x in ("own", "wide")]
+    fits = F.col("wide_sets") <= size
+    return both.join(sizes[0], "own").join(sizes[1], "wide").select(
+        *SET, F.when(fits, F.col("wide")).otherwise(F.col("own")).alias("group"),
+        F.when(fits, -1).otherwise(F.pmod(F.xxhash64("id"), F.ceil(F.col("own_sets") / size)))
+        .alias("block"))
+
+
+def links_in_blocks(sent: DataFrame, read: Callable[[pa.RecordBatch], list[Any]],
+                    build: Callable[[list[Any]], Any]) -> DataFrame:
+    """Links (a, b) found in the blocks.
+
+    ``sent`` has a row for each set and block: group, block, guest (whether the set is compared
+    with the block's members or is one), id, and what ``read`` makes a set of. ``build`` makes a
+    block of its members: ``root`` has the first member each is connected to, and ``linked`` those
+    a guest links to, one of each component at least.
+    """
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, ids, sets, block = None, [], [], None
+
+        def batch_of(links: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], schema=arrow)
+
+        def close() -> Any:
+            made = build(sets)
+            own.extend((i, ids[r]) for i, r in zip(ids, made.root.tolist()) if i != ids[r])
+            return made
+
+        own: list[tuple[int, int]] = []
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
+            where = zip(*(batch.column(i).to_pylist() for i in range(4)))
+            for (group, number, guest, key), found in zip(where, read(batch)):
+                if (group, number) != place:
+                    if sets and block is None:
+                        close()
+                    place, ids, sets, block = (group, number), [], [], None
+                if not guest:
+                    ids.append(key)
+                    sets.append(found)
+                    continue
+                block = block or close()
+                own.extend((key, ids[r]) for r in np.unique(block.root[block.linked(found)]))
+            yield batch_of(own)
+            own.clear()
+        if sets and block is None:
+            close()
+        yield batch_of(own)
+
+    first = ["group", "block", "guest", "id"]
+    return (sent.repartition("group", "block").sortWithinPartitions(*first[:3])
+            .select(*first, *[c for c in sent.columns if c not in first]).mapInArrow(run, schema))
+
+
 def _visit(home: DataFrame, guests: DataFrame, known: DataFrame, compare: Compare) -> DataFrame:
     """Components after the guests (id, mark, group, block) met the members of those blocks."""
     guests = guests.distinct().checkpoint()

@@ -14,6 +14,7 @@ from flightmart.llm import (
     jaccard,
     language,
     line_dedup,
+    minhash,
     quality_rules,
     sharding,
     simhash,
@@ -136,3 +137,8 @@ def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each document resembles the benchmark, and the tenth drawn for it."""
     return importance.resample(_table(spark, source_dir, "documents"),
                                _table(spark, source_dir, "benchmark"))
+
+
+def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies by word pairs, and whether it is the one to keep."""
+    return minhash.near_duplicates(_table(spark, source_dir, "documents"))

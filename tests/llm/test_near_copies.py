@@ -2,10 +2,12 @@
 
 import random
 
-from flightmart.llm import jaccard
+import numpy as np
+
+from flightmart.llm import jaccard, minhash
 
 from . import brute
-from .test_corpus_operators import SCHEMA, VOCABULARY
+from .test_corpus_operators import SCHEMA, VOCABULARY, docs, made_up, odd
 
 
 def copies(n, changes, seed=2):
@@ -56,3 +58,28 @@ def test_rows_that_share_a_key_go_by_their_own_text(spark):
     for order in (rows, rows[::-1]):
         got = jaccard.near_duplicates(spark.createDataFrame(order, "doc_id long, text string"))
         assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(1, 1), (2, 1), (2, 2)]
+
+
+def test_minhash_matches_all_pairs(spark, docs, odd, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    rows = made_up() + [(1000 + i, t) for i, t in copies(60, 12)]
+    frame = spark.createDataFrame([(i, t, 1, None) for i, t in rows], SCHEMA)
+    got = {r.doc_id: r for r in minhash.near_duplicates(frame).collect()}
+    assert {i: r.component_id for i, r in got.items()} == brute.components(rows, 2, 80)
+    assert {i: r.n_shingles for i, r in got.items()} == {
+        i: len(brute.shingle_set(t, 2)) for i, t in rows}
+    assert all(r.kept == (i == r.component_id) for i, r in got.items())
+    assert minhash.near_duplicates(odd).count() == 5
+    assert minhash.near_duplicates(odd.limit(0)).count() == 0
+
+
+def test_signatures_estimate_the_similarity():
+    draw = np.random.default_rng(1)
+    tokens = draw.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    for shared in (0, 1000, 2400, 3000):
+        other = np.concatenate([tokens[:shared], draw.integers(0, 1 << 63, 3000 - shared,
+                                                               dtype=np.uint64)])
+        signatures = minhash.pack_signatures(minhash.least_values([tokens, other]))
+        found = minhash.similarity(minhash.equal_values(signatures[:1], signatures[1]))[0]
+        assert abs(found - shared / (6000 - shared)) < 0.15
+    assert 0.5 < minhash.least_estimate(80) < 0.7
