@@ -19,7 +19,6 @@ The threshold is exact: nothing is sampled, and no set has a limit on its partne
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightmart.llm.meeting import (
     SET,
+    ShingleIndex,
     connect,
     deal_to_blocks,
     links_in_blocks,
@@ -48,7 +48,7 @@ from flightmart.llm.words import (
 )
 
 #: Sets in a block, about.
-BLOCK = 256
+BLOCK = 1024
 #: Counters of how common shingles are; they only decide an order.
 COUNTERS = 1 << 23
 
@@ -114,36 +114,21 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("key", "mark", "text").mapInArrow(run, schema)
 
 
-@dataclass
 class Block:
     """The members of a block, and the union of their shingles with who has each."""
 
-    sets: list[np.ndarray]
-    percent: int
-
-    def __post_init__(self):
-        tokens = np.concatenate(self.sets)
-        owners = np.repeat(np.arange(len(self.sets)), [len(s) for s in self.sets])
-        order = np.argsort(tokens, kind="stable")
-        self.union, first = np.unique(tokens[order], return_index=True)
-        self.starts, self.owners = np.append(first, len(tokens)), owners[order]
-        self.sizes = np.array([len(s) for s in self.sets])
-        self.root = np.arange(len(self.sets))
-        for i, own in enumerate(self.sets):
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.index, self.percent, self.root = ShingleIndex(sets), percent, np.arange(len(sets))
+        for i, own in enumerate(sets):
             near = self.root[self.linked(own)]
             self.root[np.isin(self.root, near)] = min(near.min(), self.root[i])
 
     def linked(self, own: np.ndarray) -> np.ndarray:
         """The members that a set links to."""
-        at = np.searchsorted(self.union, own)
-        at[at == len(self.union)] = 0
-        at = at[self.union[at] == own]
+        at = self.index.find(own)
         if len(at) < _needed(len(own), self.percent):
             return at[:0]  # the block stays closed
-        n = self.starts[at + 1] - self.starts[at]
-        each = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(self.starts[at], n)
-        shared = np.bincount(self.owners[each], minlength=len(self.sets))
-        return np.flatnonzero(100 * shared >= self.percent * (self.sizes + len(own) - shared))
+        return self.index.linked(own, at, self.percent)
 
 
 def _links(sent: DataFrame, size: int, percent: int) -> DataFrame:

@@ -6,8 +6,8 @@ every block would grow with the square of the group. Only connections matter, th
 
 1. The sets of each block are compared with each other.
 2. Of each token, the sets that are not connected to its fullest block visit that block.
-3. Of tokens with more blocks, the sets that are still apart visit all blocks with sets of other
-   components. Those outside a token's largest component travel to it, not the other way round.
+3. Of tokens with more blocks, the sets outside the token's largest component visit all blocks
+   that have it, and one another. Those of the largest component stay where they are.
 
 Two sets that share a token are then in one component, or have been compared.
 """
@@ -25,11 +25,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightmart.llm.components import connected_components
-from flightmart.llm.words import NON_SPACE, hash_words, pack_texts, shingles
+from flightmart.llm.words import NON_SPACE, hash_words, pack_texts, shingles, spans
 
 #: What identifies a set: a document's key, and a hash of its text in case keys repeat.
 SET = ["id", "mark"]
 
+#: Shingles in a block, about; a set with more has a block of its own.
+BLOCK_SHINGLES = 1 << 20
+
 Compare = Callable[[DataFrame], DataFrame]
 
 
@@ -70,25 +73,49 @@ def of_all(sets: DataFrame, distinct: DataFrame, components: DataFrame, key: str
 def deal_to_blocks(shared: DataFrame, size: int) -> DataFrame:
     """Deal sets to groups and blocks: id, mark, group and block.
 
-    ``shared`` has the sets' shared shingles (id, mark, token, sets). A set first goes by its most
-    shared shingle. Twice it then takes over the most shared one that any set next to it goes
-    by, which brings whole clusters together. Clusters beyond a block stay as they were first
-    grouped, in blocks of about ``size``.
+    ``shared`` has the sets' shared tokens (id, mark, n, token, sets). A set first goes by its most
+    shared token. Twice it then takes over the most shared one that any set next to it goes by,
+    which brings whole clusters together. Clusters beyond a block stay as they were first grouped,
+    in blocks of about ``size`` sets, or fewer large ones.
     """
     label = F.shiftleft("sets", 40) + F.pmod("token", F.lit(1 << 40))
-    own = shared.groupBy(*SET).agg(F.max(label).alias("own"))
+    own = shared.groupBy(*SET).agg(F.max(label).alias("own"), F.max("n").alias("n"))
     wide = own.select(*SET, F.col("own").alias("wide"))
     edges = shared.select(*SET, "token")
     for _ in range(2):
         met = edges.join(wide, SET).groupBy("token").agg(F.max("wide").alias("wide"))
         wide = edges.join(met, "token").groupBy(*SET).agg(F.max("wide").alias("wide"))
     both = own.join(wide, SET).checkpoint()
-    sizes = [both.groupBy(x).agg(F.count(F.lit(1)).alias(f"{x}_sets")) for x in ("own", "wide")]
-    fits = F.col("wide_sets") <= size
-    return both.join(sizes[0], "own").join(sizes[1], "wide").select(
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / size, F.sum("n") / BLOCK_SHINGLES))
+    needed = [both.groupBy(x).agg(blocks.alias(f"{x}_blocks")).checkpoint()
+              for x in ("own", "wide")]
+    fits = F.col("wide_blocks") == 1
+    return both.join(needed[0], "own").join(needed[1], "wide").select(
         *SET, F.when(fits, F.col("wide")).otherwise(F.col("own")).alias("group"),
-        F.when(fits, -1).otherwise(F.pmod(F.xxhash64("id"), F.ceil(F.col("own_sets") / size)))
-        .alias("block"))
+        F.when(fits, -1).otherwise(F.pmod(F.xxhash64(*SET), "own_blocks")).alias("block"))
+
+
+class ShingleIndex:
+    """Which of some sets have which shingle."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(tokens, kind="stable")
+        self.union, first = np.unique(tokens[order], return_index=True)
+        self.starts, self.owners = np.append(first, len(tokens)), owners[order]
+
+    def find(self, own: np.ndarray) -> np.ndarray:
+        """Where the union of all sets has the shingles of one."""
+        at = np.searchsorted(self.union, own)
+        at[at == len(self.union)] = 0
+        return at[self.union[at] == own]
+
+    def linked(self, own: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
+        """The sets that are similar enough to one, found ``at`` these places."""
+        has = self.owners[spans(self.starts[at], self.starts[at + 1] - self.starts[at])]
+        shared = np.bincount(has, minlength=len(self.sizes))
+        return np.flatnonzero(100 * shared >= percent * (self.sizes + len(own) - shared))
 
 
 def links_in_blocks(sent: DataFrame, read: Callable[[pa.RecordBatch], list[Any]],
@@ -184,19 +211,18 @@ def connect(home: DataFrame, shared: DataFrame, compare: Compare, percent: int)
         & may_link("top."))
     known = _visit(home, guests.select(*SET, "top.own.group", "top.own.block"), known, compare)
 
-    left = components(placed.join(fullest.where("cells > 2").select("token"), "token"))
-    left = left.checkpoint()
-    found = cells(left).checkpoint()
-    largest = (found.groupBy("token", "component").agg(F.sum("sets").alias("sets"))
+    left = components(
+        placed.join(fullest.where("cells > 2").select("token"), "token")).checkpoint()
+    largest = (left.groupBy("token", "component").agg(F.count(F.lit(1)).alias("sets"))
                .groupBy("token").agg(F.max(F.struct("sets", "component")).alias("top"),
                                      F.count(F.lit(1)).alias("components"))
                .where("components > 1")
                .select("token", F.col("top.component").alias("top")).checkpoint())
-    hosts = found.join(largest, "token").select(
-        "token", "least", "most", F.col("component").alias("other"), F.col("own").alias("to"))
-    guests = (left.join(largest, "token").where(F.col("component") != F.col("top"))
-              .join(hosts, "token")
-              .where((F.col("other") != F.col("component")) & (F.col("to") != F.col("own"))
-                     & ((F.col("other") == F.col("top")) | (F.col("other") > F.col("component")))
-                     & may_link()))
+    left = left.join(largest, "token")
+    hosts = left.groupBy("token", F.col("own").alias("to")).agg(
+        F.max(F.col("component") == F.col("top")).alias("has_top"),
+        F.min("n").alias("least"), F.max("room").alias("most"))
+    guests = (left.where(F.col("component") != F.col("top")).join(hosts, "token")
+              .where((F.col("to") != F.col("own"))
+                     & (F.col("has_top") | (F.col("to") < F.col("own"))) & may_link()))
     return _visit(home, guests.select(*SET, "to.group", "to.block"), known, compare)

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightmart.llm.meeting import (
     SET,
+    ShingleIndex,
     connect,
     deal_to_blocks,
     links_in_blocks,
@@ -41,7 +42,7 @@ VALUES = BANDS * VALUES_PER_BAND
 #: Bits kept of each value; 16 values fill a word of 64 bits.
 BITS = 4
 #: Sets in a block, about.
-BLOCK = 256
+BLOCK = 4096
 #: The chance that the estimate rejects a pair that is just similar enough.
 MISSED = 1e-9
 
@@ -107,29 +108,24 @@ class Block:
     def __init__(self, members: list[tuple[np.ndarray, np.ndarray]], percent: int):
         self.percent, self.fair = percent, least_estimate(percent)
         self.signatures, self.sets = np.stack([m[0] for m in members]), [m[1] for m in members]
-        self.root = np.arange(len(members))
+        self.index, self.root = ShingleIndex(self.sets), np.arange(len(members))
         for i, member in enumerate(members):
             near = self.root[self.linked(member, i)]
             self.root[np.isin(self.root, near)] = min([i, *near])
             self.root[i] = min([i, *near])
 
-    def _link(self, a: np.ndarray, b: np.ndarray) -> bool:
-        least, most = sorted((len(a), len(b)))
-        if 100 * least < self.percent * most:
-            return False
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * shared >= self.percent * (least + most - shared)
-
     def linked(self, guest: tuple[np.ndarray, np.ndarray], among: int | None = None) -> np.ndarray:
-        """One member of each component that a set links to, of the first ``among`` members."""
+        """Members that a set links to, of the first ``among``; some of each component."""
         alike = similarity(equal_values(self.signatures[:among], guest[0]))
-        found: dict[int, int] = {}
-        for i in np.argsort(-alike, kind="stable").tolist():
-            if alike[i] < self.fair:
-                break
-            if self.root[i] not in found and self._link(self.sets[i], guest[1]):
-                found[self.root[i]] = i
-        return np.array(list(found.values()), dtype=np.int64)
+        fair = np.flatnonzero(alike >= self.fair)
+        if not len(fair):
+            return fair
+        best, own = fair[alike[fair].argmax()], guest[1]
+        if (self.root[fair] == self.root[best]).all():  # one link is enough
+            n = len(np.intersect1d(self.sets[best], own, assume_unique=True))
+            if 100 * n >= self.percent * (len(self.sets[best]) + len(own) - n):
+                return np.array([best])
+        return np.intersect1d(self.index.linked(own, self.index.find(own), self.percent), fair)
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
