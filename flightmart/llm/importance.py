@@ -145,7 +145,8 @@ def resample(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str
     luck = F.floor(-1000 * F.log(-F.log((draw + 0.5) / F.lit(4294967296.0))))
     enough = F.col("n_words") >= least_words
     rows = in_ranges(
-        weigh(docs, gains, key, text, longest).withColumn("score", F.col("weight") + luck),
+        weigh(docs, gains, key, text, longest).checkpoint()  # ranges are cut by a first look
+        .withColumn("score", F.col("weight") + luck),
         [enough.desc(), F.desc("score"), F.asc("key"), F.asc("n_features"), F.asc("weight")])
     sizes = rows.groupBy("range").agg(F.count(F.lit(1)).alias("n"),
                                       F.count_if(enough).alias("able")).orderBy("range").collect()
