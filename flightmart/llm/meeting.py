@@ -185,7 +185,9 @@ def connect(home: DataFrame, shared: DataFrame, compare: Compare, percent: int)
     ``percent`` times the other's ``n`` or more. ``compare`` gets rows (id, mark, group, block,
     guest) and returns links (a, b) among members of a block and between guests and members.
     """
-    known = connected_components(compare(home.withColumn("guest", F.lit(False))))
+    # Each member of a block comes with the one it is connected to: a component without more ado.
+    known = compare(home.withColumn("guest", F.lit(False))).groupBy(F.col("a").alias("id")).agg(
+        F.min("b").alias("component")).checkpoint()
     placed = shared.join(home, SET).select(
         *SET, "n", "token", "room", F.struct("group", "block").alias("own")).checkpoint()
 
