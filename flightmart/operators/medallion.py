@@ -116,10 +116,12 @@ def booking_time_column(df: DataFrame):
     return F.col("booking_date").cast("timestamp")
 
 
-def silver_booking(df: DataFrame, batch: str = DEFAULT_BATCH) -> DataFrame:
+def silver_booking(df: DataFrame, batch: str = DEFAULT_BATCH, keep: list[str] = ()
+                   ) -> DataFrame:
     """Conform bookings: key, UTC booking date and time, rounded price, year, batch stamp.
 
-    Unparseable booking text gives NULL date, time and year; the row is kept.
+    Unparseable booking text gives NULL date, time and year; the row is kept. Columns named in
+    ``keep`` follow the status unchanged.
     """
     ts = booking_time_column(df)
     return df.select(
@@ -131,6 +133,7 @@ def silver_booking(df: DataFrame, batch: str = DEFAULT_BATCH) -> DataFrame:
         time_of(ts).alias("booking_time"),
         round_price("ticket_price").alias("ticket_price"),
         F.col("booking_status").cast("string").alias("booking_status"),
+        *keep,
         _batch_lit(batch).alias("batchrun_date"),
         F.year(ts).alias("booking_year"),
     )

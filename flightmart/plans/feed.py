@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import changes as C
+from flightmart.operators.accruals import unearned_revenue_monthly
 from flightmart.operators.joins import hot_keys
 from flightmart.operators.occupancy import double_booked_passengers, flight_load_factor
 from flightmart.operators.sketches import flight_routes
 from flightmart.plans.layers import distinct_bookings
 from flightmart.session import new_run_folder, use_utc
-from flightmart.sources import upsert
+from flightmart.sources import current
 from flightmart.sources.tables import read_source
 
 
@@ -28,13 +29,13 @@ def _hot_flights(spark: SparkSession, source_dir: str) -> dict:
 
 def booking_change_merge_job(spark: SparkSession, source_dir: str, store: str | None = None
                              ) -> DataFrame:
-    """Upsert the whole change feed into a stored current-booking table and read it back."""
-    bookings, changes = _inputs(spark, source_dir)
-    store = store or upsert.new_store(new_run_folder(spark, "booking_change_merge"))
-    result = upsert.merge_changes(spark, store, bookings, changes)
-    logging.getLogger("flightmart").info("change merge ignored %d changes naming no booking",
-                                         result["ignored_changes"])
-    return upsert.read_current(spark, store)
+    """Upsert the whole change feed into a stored table of current bookings and read it back."""
+    use_utc(spark)
+    store = store or new_run_folder(spark, "current_bookings")
+    unknown = current.deliver(spark, store, read_source(spark, source_dir, "booking"),
+                              read_source(spark, source_dir, "booking_change"))
+    logging.getLogger("flightmart").info("%d changes name no booking so far", unknown)
+    return current.current_bookings(spark, store)
 
 
 def booking_status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,3 +84,10 @@ def double_booked_passengers_job(spark: SparkSession, source_dir: str) -> DataFr
     return double_booked_passengers(C.booking_change_merge(*_inputs(spark, source_dir)),
                                     read_source(spark, source_dir, "flight"),
                                     _hot_flights(spark, source_dir))
+
+
+def unearned_revenue_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fares held at the end of each month for flights to come, and fares earned in it."""
+    return unearned_revenue_monthly(*_inputs(spark, source_dir),
+                                    read_source(spark, source_dir, "flight"),
+                                    _hot_flights(spark, source_dir))

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart import DEFAULT_BATCH
-from flightmart.plans.layers import Layers, distinct_bookings
+from flightmart.plans.layers import Layers
 from flightmart.session import new_run_folder, use_utc
-from flightmart.sources import files, incremental
+from flightmart.sources import current, files, incremental
 from flightmart.sources.tables import read_source
 from flightmart.streaming import booking_streams as S
 
@@ -58,7 +58,7 @@ def booking_stream_hourly_counts_job(spark: SparkSession, source_dir: str) -> Da
 def booking_change_stream_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     dirs = S.new_stream_dirs(new_run_folder(spark, "streams"), "change_upsert")
-    bookings = distinct_bookings(read_source(spark, source_dir, "booking"))
-    S.upsert_changes(spark, bookings, table_glob(source_dir, "booking_change"),
-                     dirs["sink"], dirs["checkpoint"])
-    return S.current_bookings(spark, dirs["sink"])
+    S.upsert_changes(spark, read_source(spark, source_dir, "booking"),
+                     table_glob(source_dir, "booking_change"), dirs["sink"], dirs["checkpoint"])
+    return current.current_bookings(spark, dirs["sink"]).select(
+        "booking_id", "booking_status", "ticket_price", "last_changed_at")

@@ -10,10 +10,9 @@ restarts where it left off without losing or repeating rows:
   Late rows update their own hour however late they arrive, so there is no watermark; the
   aggregate state holds one row per hour, and each micro-batch writes the complete result
   as a new folder (``hourly_result`` reads the newest).
-* ``upsert_changes``: each micro-batch of the change feed is appended to the current-booking
-  store's change log under its batch id (a replayed batch rewrites the same epoch) and
-  folded into a new version of the keyed table; a late change older than the applied one
-  loses the ordered max and changes nothing.
+* ``upsert_changes``: each micro-batch of the change feed is a delivery to the table of current
+  bookings (``flightmart.sources.current``), which rewrites the parts it touches. A replayed batch
+  changes nothing, and a late change older than the applied one loses.
 
 At scale, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
 the booking_id state lives on executor disk rather than on the heap.
@@ -27,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions import booking_instant, round_price
-from flightmart.operators.changes import BOOKING_COLUMNS
-from flightmart.sources import upsert
+from flightmart.sources import current
 
 BOOKING_SCHEMA = ("booking_id bigint, flight_id bigint, passenger_id bigint, "
                   "booking_date string, ticket_price double, booking_status string")
@@ -112,40 +110,24 @@ def hourly_result(spark: SparkSession, result_path: str) -> DataFrame:
     return spark.read.parquet(f"{result_path}/{folders[-1]}")
 
 
-def upsert_changes(spark: SparkSession, bookings_once: DataFrame, change_path: str,
-                   store: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                   available_now: bool = True, compact_every: int = 1):
-    """Apply the change feed to the current-booking store, one log epoch per micro-batch.
+def upsert_changes(spark: SparkSession, bookings: DataFrame, change_path: str, store: str,
+                   checkpoint: str, max_files_per_trigger: int | None = None,
+                   available_now: bool = True):
+    """Apply the change feed to the table of current bookings, a delivery per micro-batch.
 
-    The store starts from the bookings when it has no version yet. Every ``compact_every``
-    micro-batches (by default each one) the log is folded into a new version of the keyed
-    table; a larger value amortizes that rewrite on a large table, and reads fold the
-    remaining epochs on the fly. ``0`` leaves compaction to the caller.
+    A new table first takes in the bookings.
     """
-    if upsert.current_version_path(spark, store) is None:
-        upsert.initialize(spark, store, bookings_once)
-    stream = change_stream(spark, change_path, max_files_per_trigger)
+    if not current.is_stored(spark, store):
+        current.deliver(spark, store, bookings)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert.append_changes(spark, store, batch, epoch=epoch_id)
-        if compact_every and (epoch_id + 1) % compact_every == 0:
-            upsert.compact(spark, store)
+        current.deliver(batch.sparkSession, store, changes=batch)
 
-    writer = (stream.writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
+    writer = (change_stream(spark, change_path, max_files_per_trigger).writeStream
+              .foreachBatch(merge).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def current_bookings(spark: SparkSession, store: str) -> DataFrame:
-    """The upserted table: status, price and last change per booking."""
-    return upsert.read_current(spark, store).select(
-        "booking_id", "booking_status", "ticket_price", "last_changed_at")
-
-
 def new_stream_dirs(root: str, name: str) -> dict[str, str]:
     base = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     return {"sink": f"{base}/table", "checkpoint": f"{base}/_checkpoint", "base": base}
-
-
-__all__ = ["BOOKING_COLUMNS", "current_bookings", "hourly_booking_counts", "hourly_counts",
-           "ingest_bookings", "upsert_changes"]

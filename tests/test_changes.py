@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators import changes as C
 from flightmart.plans.layers import distinct_bookings
-from flightmart.sources import upsert
+from flightmart.sources import current
 from flightmart.sources.tables import read_source
 
 
@@ -46,10 +46,10 @@ def test_merge_matches_replay_and_is_idempotent(spark, data_dir, tmp_path):
     bookings = distinct_bookings(read_source(spark, str(src), "booking"))
     changes = read_source(spark, str(src), "booking_change")
     store = str(tmp_path / "store")
-    upsert.merge_changes(spark, store, bookings, changes)
-    first = upsert.read_current(spark, store).toPandas().set_index("booking_id")
-    upsert.merge_changes(spark, store, bookings, changes)
-    second = upsert.read_current(spark, store).toPandas().set_index("booking_id")
+    current.deliver(spark, store, bookings, changes)
+    first = current.current_bookings(spark, store).toPandas().set_index("booking_id")
+    current.deliver(spark, store, bookings, changes)
+    second = current.current_bookings(spark, store).toPandas().set_index("booking_id")
     want = brute_merge(pd.read_parquet(src / "booking.parquet"),
                        pd.read_parquet(src / "booking_change.parquet"))
     assert len(first) == len(want)
@@ -87,40 +87,36 @@ def test_status_history_versions(spark):
     assert [(r.status_at_departure, r.changed_after) for r in at] == [("Confirmed", True)]
 
 
-def test_replayed_epochs_and_repeated_compaction_change_nothing(spark, data_dir, tmp_path):
+def test_deliveries_in_any_order_give_the_same_bookings(spark, data_dir, tmp_path):
     src = str(data_dir / "sf0.001")
-    bookings = distinct_bookings(read_source(spark, src, "booking"))
+    bookings = read_source(spark, src, "booking")
     changes = read_source(spark, src, "booking_change")
     store = str(tmp_path / "store")
-    upsert.initialize(spark, store, bookings)
-    first, second = changes.randomSplit([0.5, 0.5], seed=3)
-    upsert.append_changes(spark, store, first, epoch=0)
-    upsert.append_changes(spark, store, first, epoch=0)   # a replayed micro-batch
-    upsert.append_changes(spark, store, second, epoch=1)
-    before = upsert.read_current(spark, store)
-    upsert.compact(spark, store)
-    upsert.compact(spark, store)
-    upsert.append_changes(spark, store, second, epoch=2)  # a redelivered batch
-    after = upsert.read_current(spark, store)
-    want = sorted(C.booking_change_merge(bookings, changes).collect())
-    for got in (before, after):
-        assert sorted(got.collect()) == want
-
-
-def test_a_change_waits_for_its_booking(spark, tmp_path):
+    early = F.col("change_id") % 2 == 0
+    current.deliver(spark, store, bookings.where("booking_id % 3 = 0"), changes.where(~early))
+    current.deliver(spark, store, None, changes)                # half of it came before
+    current.deliver(spark, store, bookings, changes.where(early))
+    got = sorted(current.current_bookings(spark, store).collect())
+    assert got == sorted(C.booking_change_merge(distinct_bookings(bookings), changes).collect())
+
+
+def test_a_delivery_rewrites_only_its_parts_and_changes_wait(spark, tmp_path):
     first = spark.createDataFrame(
-        [(1, 5, 7, "2024-01-01 10:00:00", 80.0, "Pending")],
+        [(i, 5, 7, "2024-01-01 10:00:00", 80.0, "Pending") for i in range(1, 200)],
         "booking_id bigint, flight_id bigint, passenger_id bigint, booking_date string, "
         "ticket_price double, booking_status string")
-    second = first.withColumn("booking_id", F.lit(2).cast("bigint"))
-    changes = spark.sql("SELECT 9L change_id, 2L booking_id, 'Cancelled' booking_status, "
+    late = first.limit(1).withColumn("booking_id", F.lit(900).cast("bigint"))
+    changes = spark.sql("SELECT 9L change_id, 900L booking_id, 'Cancelled' booking_status, "
                         "CAST(NULL AS DOUBLE) ticket_price, TIMESTAMP'2024-01-02' changed_at")
-    store = upsert.new_store(str(tmp_path))
-    upsert.merge_changes(spark, store, first, changes.limit(0))
-    assert upsert.merge_changes(spark, store, None, changes)["ignored_changes"] == 1
-    upsert.merge_changes(spark, store, None, changes.withColumn("change_id", F.lit(10).cast(
-        "bigint")).withColumn("booking_id", F.lit(1).cast("bigint")))
-    upsert.merge_changes(spark, store, first.unionByName(second), changes.limit(0))
-    got = {r.booking_id: (r.booking_status, r.changes)
-           for r in upsert.read_current(spark, store).collect()}
-    assert got == {1: ("Cancelled", 1), 2: ("Cancelled", 1)}
+    store = str(tmp_path / "store")
+    assert current.deliver(spark, store, first) == 0
+    before = set(current.current_bookings(spark, store).inputFiles())
+    assert current.deliver(spark, store, changes=changes) == 1
+    assert current.deliver(spark, store, late, changes) == 0
+    rows = current.current_bookings(spark, store)
+    assert len(before & set(rows.inputFiles())) == current.PARTS - 1
+    got = {r.booking_id: (r.booking_status, r.changes) for r in rows.collect()}
+    assert got == {i: ("Pending", 0) for i in range(1, 200)} | {900: ("Cancelled", 1)}
+    gold = current.current_gold_bookings(spark, store)
+    assert gold.count() == 200 and gold.columns[-3:] == [
+        "last_changed_at", "batchrun_date", "booking_year"]
