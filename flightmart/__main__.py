@@ -2,8 +2,11 @@
 
     python -m flightmart refresh --source DIR --layer silver --table booking [--batch YYYYMMDD]
     python -m flightmart batch --source DIR [--batch YYYYMMDD]
+    python -m flightmart daily --home DIR --exports DIR --source DIR [--batch YYYYMMDD]
     python -m flightmart job NAME --source DIR --out DIR
 
+``daily`` lands the CSV exports ``<exports>/<table>`` and the newer bookings of the source, and
+rebuilds silver and gold from them; tables and load mark stay under ``--home`` for the next day.
 ``refresh`` and ``batch`` print what they wrote; ``job`` writes the job's result as Parquet.
 The session comes from ``spark-submit`` or the environment; ``--cluster`` applies the
 large-cluster settings of ``flightmart.session.CLUSTER_CONF``.
@@ -25,7 +28,9 @@ from flightmart.plans import (
     network,
     reports,
 )
+from flightmart.plans.daily import daily_run
 from flightmart.session import build_session
+from flightmart.sources.tables import read_source
 
 MODULES = (reports, analytics, checks, feed, network, largescale, ingest, batch)
 
@@ -52,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("batch")
     b.add_argument("--source", required=True)
     b.add_argument("--batch", default=DEFAULT_BATCH)
+    d = sub.add_parser("daily")
+    for option in ("--home", "--exports", "--source"):
+        d.add_argument(option, required=True)
+    d.add_argument("--batch", default=DEFAULT_BATCH)
     j = sub.add_parser("job")
     j.add_argument("name", choices=sorted(job_table()))
     j.add_argument("--source", required=True)
@@ -63,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
         batch.refresh_table(spark, args.source, args.layer, args.table, args.batch).show()
     elif args.command == "batch":
         batch.medallion_batch_run(spark, args.source, args.batch).show(truncate=False)
+    elif args.command == "daily":
+        files = {t: f"{args.exports}/{t}" for t in batch.TABLE_NAMES if t != "booking"}
+        daily_run(spark, args.home, files, read_source(spark, args.source, "booking"),
+                  args.batch).show()
     else:
         job_table()[args.name](spark, args.source).write.mode("errorifexists").parquet(args.out)
     return 0

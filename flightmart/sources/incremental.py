@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from flightmart.functions import booking_instant
 from flightmart.sources.records import commit_record, latest_record, read_if_there
-from flightmart.sources.tables import forget_table
+from flightmart.sources.tables import forget_table, is_under, table_location
 
 MARK_FILE = "_load_mark"
 SLICES = "slices"
@@ -96,31 +96,37 @@ def current_slices(spark: SparkSession, state_dir: str) -> dict[str, str]:
     reader = spark.read.schema("slice string, path string, v bigint").option("mode", "FAILFAST")
     records = read_if_there(reader, f"{state_dir}/{SLICE_RECORDS}", "json")
     rows = [] if records is None else records.collect()
-    latest: dict[str, str] = {}
+    latest: dict[str, str] = {}  # in the order of their last attempts
     for r in sorted(rows, key=lambda r: r["v"]):
+        latest.pop(r["slice"], None)
         latest[r["slice"]] = r["path"]
     return latest
 
 
-def register_bronze(spark: SparkSession, state_dir: str, lo, path: str, schema: T.StructType,
-                    table: str = "bronze.booking") -> None:
-    """Append a stored slice to the catalog table ``table``: one partition per slice,
-    located at the slice's stored attempt (a retry moves the partition to its attempt)."""
+def attach_slices(spark: SparkSession, state_dir: str, schema: str | T.StructType,
+                  table: str = "bronze.booking") -> None:
+    """Make the catalog table ``table`` show the stored attempt of every slice.
+
+    Each slice is a partition. A new session's empty catalog gets them all; later loads add their
+    own slice, and a retry moves its slice's partition to its attempt.
+    """
     root = f"{state_dir}/{SLICES}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-    if spark.catalog.tableExists(table):
-        location = next((r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-                         if r[0] == "Location"), "")
-        if not location.replace("file:", "").rstrip("/").endswith(root.replace("file:", "")):
-            forget_table(spark, table)
-    if not spark.catalog.tableExists(table):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    if not is_under(table_location(spark, table), root):
+        forget_table(spark, table)
+        columns = spark.createDataFrame([], schema).schema
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
         spark.sql(f"CREATE TABLE {table} ({cols}, `slice` string) USING parquet "
                   f"PARTITIONED BY (`slice`) LOCATION '{root}'")
-    name = slice_name(lo)
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (`slice`='{name}') "
-              f"LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {table} PARTITION (`slice`='{name}') SET LOCATION '{path}'")
+    shown = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    slices = current_slices(spark, state_dir)
+    newest = next(reversed(slices), None)  # only the last one can have a new attempt
+    for name, path in slices.items():
+        part = f"{table} {{}} PARTITION (`slice`='{name}')"
+        if f"slice={name}" not in shown:
+            spark.sql(f"ALTER TABLE {part.format('ADD IF NOT EXISTS')} LOCATION '{path}'")
+        elif name == newest:
+            spark.sql(f"ALTER TABLE {part.format('')} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
 
 
@@ -145,7 +151,7 @@ def incremental_load(spark: SparkSession, source: DataFrame, state_dir: str,
         return {"lo": lo, "hi": lo, "path": path, "rows": 0}
     record_slice(spark, state_dir, lo, path)
     if bronze_table:
-        register_bronze(spark, state_dir, lo, path, slice_df.schema, bronze_table)
+        attach_slices(spark, state_dir, slice_df.schema, bronze_table)
     if fail_before_commit:
         raise RuntimeError("load stopped before committing the mark")
     watermark_commit(spark, state_dir, hi)

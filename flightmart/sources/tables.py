@@ -24,21 +24,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, source_dir, n) for n in names]
-
-
-def temp_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query for the session and read it back by name (usable from ``spark.sql``)."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def schema_only(df: DataFrame) -> DataFrame:
-    """The query's columns and types with no rows."""
-    return df.limit(0)
-
-
 def table_name(layer: str, table: str) -> str:
     return f"{layer}.{table}"
 
@@ -63,7 +48,7 @@ def _local_form(path: str) -> str:
     return "/" + bare.lstrip("/") if bare.startswith("/") else bare
 
 
-def _under(location: str | None, folder: str) -> bool:
+def is_under(location: str | None, folder: str) -> bool:
     if location is None:
         return False
     return _local_form(location).startswith(_local_form(folder))
@@ -81,15 +66,6 @@ def forget_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE {name}")
 
 
-def ensure_table(spark: SparkSession, df: DataFrame, name: str, path: str,
-                 partition_by: list[str]) -> None:
-    """Create an empty partitioned external table from the query's schema unless it exists."""
-    if spark.catalog.tableExists(name):
-        return
-    (df.limit(0).write.mode("ignore").format("parquet")
-       .partitionBy(*partition_by).option("path", path).saveAsTable(name))
-
-
 def _check_schema(spark: SparkSession, df: DataFrame, name: str, widen: bool) -> DataFrame:
     """Compare the new rows' schema with the stored table before replacing it.
 
@@ -132,7 +108,7 @@ def write_table(spark: SparkSession, df: DataFrame, layer: str, table: str, root
     ensure_database(spark, layer)
     name = table_name(layer, table)
     home = f"{root.rstrip('/')}/{layer}/{table}/"
-    if spark.catalog.tableExists(name) and not _under(table_location(spark, name), home):
+    if spark.catalog.tableExists(name) and not is_under(table_location(spark, name), home):
         # The name belongs to a table kept elsewhere: this write starts a new one here.
         # The other table's files are left where they are.
         forget_table(spark, name)
