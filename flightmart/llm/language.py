@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flightmart.llm.words import small_batches
+
 PROFILE = 300
 UNKNOWN = "und"
 
@@ -75,25 +77,27 @@ class Profiles:
 
 
 def learn_profiles(docs: DataFrame, lang: str = "lang", text: str = "text",
-                   docs_per_language: int = 5_000) -> Profiles:
+                   docs_per_language: int = 5_000, key: str = "doc_id") -> Profiles:
     """Learn a profile for each non-null value of ``lang``.
 
-    Of languages with more documents, a hashed share of about ``docs_per_language`` is read.
+    Of languages with more documents, a share of about ``docs_per_language`` is read. Documents
+    are drawn by their key, so that copies of a text are not drawn or left out together.
     """
-    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
+    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(key).alias(
+        "key")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().toLocalIterator()}
     share = F.create_map(*(F.lit(x) for k, n in sizes.items()
                            for x in (k, min(1.0, docs_per_language / n)))) if sizes else None
     if share is None:
         return Profiles([], np.zeros(0, np.uint64), np.zeros((0, 0), np.int64))
-    draw = F.pmod(F.xxhash64("text", F.lit("profile")), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64("key", F.lit("profile")), F.lit(1_000_000)) / 1_000_000
     schema = T.StructType([T.StructField("lang", T.StringType()),
                            T.StructField("gram", T.LongType()), T.StructField("n", T.LongType())])
     arrow = to_arrow_schema(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             of = defaultdict(list)
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 of[name].append(ngrams(body))
@@ -105,7 +109,7 @@ def learn_profiles(docs: DataFrame, lang: str = "lang", text: str = "text",
                     schema=arrow)
 
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = (rows.where(draw < share[F.col("lang")]).mapInArrow(count, schema)
+    top = (rows.where(draw < share[F.col("lang")]).select("lang", "text").mapInArrow(count, schema)
            .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("place", place - 1).where(F.col("place") < PROFILE).collect())
     languages = sorted({r["lang"] for r in top})

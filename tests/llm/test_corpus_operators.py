@@ -254,7 +254,19 @@ def test_language(spark, odd):
              ("de", "der hund und die katze sind nicht auf dem schönen tisch")]
     rows = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(known * 3)] + [
         (9, None, "x"), (10, "en", None)], "doc_id int, lang string, text string")
+    copies = spark.range(100, 20_100).selectExpr(
+        "cast(id as int) doc_id", "'fr' lang", "'le chat et le chien sont dans la maison' text")
+    assert language.learn_profiles(rows.unionByName(copies)).languages == ["de", "en", "fr"]
     profiles = language.learn_profiles(rows)
+    for text in ("a thing", "die katze", "der cat 12", "zzz"):
+        top = language.most_frequent(language.ngrams(text)).tolist()
+        apart = {}
+        for name, ranks in zip(profiles.languages, profiles.ranks):
+            place = dict(zip(profiles.grams.tolist(), ranks.tolist()))
+            apart[name] = sum(abs(place[g] - i) if g in place else language.PROFILE
+                              for i, g in enumerate(top)) / (language.PROFILE * len(top))
+        best = min(apart, key=apart.get)
+        assert profiles.predict(text) == (best, pytest.approx(1 - apart[best]))
     assert profiles.predict("The dog, the THING!")[0] == "en"
     assert profiles.predict("die schöne katze und der tisch")[0] == "de"
     assert profiles.predict(None) == profiles.predict("12 !?") == ("und", 0.0)
