@@ -28,14 +28,6 @@ LAST_NAMES = [
 ]
 BOOKING_STATUSES = ["Confirmed", "Cancelled", "Pending"]
 
-# Seed tables up to this many rows are broadcast to the generated rows; larger ones join.
-SEED_BROADCAST_ROWS = 1_000_000
-
-
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a seed table whose counted size is within ``SEED_BROADCAST_ROWS``."""
-    return F.broadcast(df) if rows <= SEED_BROADCAST_ROWS else df
-
 
 def draw(seed: int, column: str, row_id: F.Column) -> F.Column:
     """A non-negative 63-bit draw from (seed, column name, row id)."""
@@ -88,8 +80,7 @@ def generate_flights(spark: SparkSession, n: int, airlines: DataFrame, airports:
     five-minute grid, and arrivals 60–955 minutes later."""
     n_airlines = airlines.count()
     n_airports = airports.count()
-    al = _small(_indexed(airlines.select("airline_id", "airline_code"), "airline_id"),
-                n_airlines)
+    al = _indexed(airlines.select("airline_id", "airline_code"), "airline_id")
     ap = _indexed(airports.select("airport_id"), "airport_id")
     ids = spark.range(1, n + 1, numPartitions=num_partitions).select(
         F.col("id").alias("flight_id"))
@@ -107,10 +98,8 @@ def generate_flights(spark: SparkSession, n: int, airlines: DataFrame, airports:
         F.timestamp_seconds(dep_seconds).alias("departure_date"),
         (F.lit(60) + pick(seed, "duration", fid, 896)).alias("_minutes"),
     )
-    o = _small(ap.select(F.col("_ix").alias("_o"),
-                         F.col("airport_id").alias("origin_airport_id")), n_airports)
-    d = _small(ap.select(F.col("_ix").alias("_d"),
-                         F.col("airport_id").alias("destination_airport_id")), n_airports)
+    o = ap.select(F.col("_ix").alias("_o"), F.col("airport_id").alias("origin_airport_id"))
+    d = ap.select(F.col("_ix").alias("_d"), F.col("airport_id").alias("destination_airport_id"))
     j = (base.join(al.withColumnRenamed("_ix", "_al"), "_al")
          .join(o, "_o").join(d, "_d"))
     return j.select(

@@ -44,14 +44,18 @@ def booking_validation_job(spark: SparkSession, source_dir: str, out_dir: str |
     bronze_register(spark, f"{out_dir}/valid=false", "quality.quarantined_booking", stored)
     counts = {r["reason"]: r["rows"] for r in booking_validation_counts(spark, out_dir).collect()}
     logging.getLogger("flightmart").info("booking validation rows per reason: %s", counts)
-    return spark.read.parquet(out_dir).select(
-        "booking_id", F.col("valid").cast("boolean").alias("valid"), "reason")
+    return _checked(spark, out_dir).select("booking_id", "valid", "reason")
+
+
+def _checked(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored rows of both tables; without any rows there is no file to tell the columns."""
+    return spark.read.schema("booking_id bigint, reason string, valid boolean").parquet(out_dir)
 
 
 def booking_validation_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows per reason (NULL for valid rows) from the tables ``booking_validation_job``
     wrote; only the partition folders and the reason column are read."""
-    return Q.reason_counts(spark.read.parquet(out_dir).select("reason"))
+    return Q.reason_counts(_checked(spark, out_dir).select("reason"))
 
 
 def flight_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -82,3 +82,13 @@ def test_passenger_checks_list_every_check(spark):
     got = {r.check: r.failing_rows for r in Q.passenger_validation(df).collect()}
     assert got == {"null_name": 1, "untrimmed_name": 1, "gender_not_mf": 2, "null_dob": 1,
                    "dob_out_of_range": 2}
+
+
+def test_no_bookings_give_no_checks(spark, data_dir, tmp_path):
+    from flightmart.plans.checks import booking_validation_job
+    from flightmart.sources.tables import read_source
+
+    for t in ("booking", "flight", "passenger"):
+        read_source(spark, str(data_dir / "sf0.001"), t).limit(0).write.parquet(
+            f"{tmp_path}/{t}.parquet")
+    assert booking_validation_job(spark, str(tmp_path)).count() == 0
