@@ -167,14 +167,34 @@ def links_in_blocks(sent: DataFrame, read: Callable[[pa.RecordBatch], list[Any]]
             .select(*first, *[c for c in sent.columns if c not in first]).mapInArrow(run, schema))
 
 
-def _visit(home: DataFrame, guests: DataFrame, known: DataFrame, compare: Compare) -> DataFrame:
-    """Components after the guests (id, mark, group, block) met the members of those blocks."""
+def _visit(home: DataFrame, guests: DataFrame, compare: Compare) -> DataFrame:
+    """Links found when guests (id, mark, group, block) meet the members of those blocks."""
     guests = guests.distinct().checkpoint()
     hosts = home.join(guests.select("group", "block").distinct(), ["group", "block"], "left_semi")
-    links = compare(hosts.withColumn("guest", F.lit(False)).unionByName(
-        guests.withColumn("guest", F.lit(True))))
-    return connected_components(links.unionByName(
-        known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    return compare(hosts.withColumn("guest", F.lit(False)).unionByName(
+        guests.withColumn("guest", F.lit(True)))).checkpoint()
+
+
+def _component(rows: DataFrame, known: DataFrame, name: str = "id",
+               out: str = "component") -> DataFrame:
+    """Add each row's component; a set that ``known`` lacks is its own."""
+    found = known.select(F.col("id").alias(name), F.col("component").alias(out))
+    return rows.join(found, name, "left").withColumn(out, F.coalesce(out, name))
+
+
+def _adopt(known: DataFrame, links: DataFrame) -> DataFrame:
+    """Let each component take the least name of those it links to, if that is less.
+
+    This is one step, not a search: sets with equal names are connected, but connected ones may
+    still differ, which costs a comparison and no link.
+    """
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    new = (_component(_component(both, known, "a", "own"), known, "b", "new")
+           .where(F.col("new") < F.col("own")).groupBy("own").agg(F.min("new").alias("new")))
+    moved = known.join(new, F.col("component") == F.col("own"), "left").select(
+        "id", F.coalesce("new", "component").alias("component"))
+    return moved.unionByName(new.select(F.col("own").alias("id"), F.col("new").alias(
+        "component"))).groupBy("id").agg(F.min("component").alias("component")).checkpoint()
 
 
 def connect(home: DataFrame, shared: DataFrame, compare: Compare, percent: int) -> DataFrame:
@@ -186,15 +206,11 @@ def connect(home: DataFrame, shared: DataFrame, compare: Compare, percent: int)
     guest) and returns links (a, b) among members of a block and between guests and members.
     """
     # Each member of a block comes with the one it is connected to: a component without more ado.
-    known = compare(home.withColumn("guest", F.lit(False))).groupBy(F.col("a").alias("id")).agg(
-        F.min("b").alias("component")).checkpoint()
+    inside = compare(home.withColumn("guest", F.lit(False))).checkpoint()
+    known = inside.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).checkpoint()
     placed = shared.join(home, SET).select(
         *SET, "n", "token", "room", F.struct("group", "block").alias("own")).checkpoint()
 
-    def components(rows: DataFrame) -> DataFrame:
-        return rows.join(known, "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-
     def cells(rows: DataFrame) -> DataFrame:
         return rows.groupBy("token", "component", "own").agg(
             F.count(F.lit(1)).alias("sets"), F.min("n").alias("least"), F.max("room").alias("most"))
@@ -203,18 +219,18 @@ def connect(home: DataFrame, shared: DataFrame, compare: Compare, percent: int)
         return ((F.col("room") >= percent * F.col(f"{cell}least"))
                 & (F.col(f"{cell}most") >= percent * F.col("n")))
 
-    fullest = (cells(components(placed)).groupBy("token")
+    fullest = (cells(_component(placed, known)).groupBy("token")
                .agg(F.max(F.struct("sets", "own", "component", "least", "most")).alias("top"),
                     F.count(F.lit(1)).alias("cells"),
                     (F.min("component") < F.max("component")).alias("apart"))
                .where("apart").checkpoint())
-    guests = components(placed.join(fullest, "token")).where(
+    guests = _component(placed.join(fullest, "token"), known).where(
         (F.col("component") != F.col("top.component")) & (F.col("own") != F.col("top.own"))
         & may_link("top."))
-    known = _visit(home, guests.select(*SET, "top.own.group", "top.own.block"), known, compare)
+    first = _visit(home, guests.select(*SET, "top.own.group", "top.own.block"), compare)
 
-    left = components(
-        placed.join(fullest.where("cells > 2").select("token"), "token")).checkpoint()
+    left = _component(placed.join(fullest.where("cells > 2").select("token"), "token"),
+                      _adopt(_adopt(known, first), first)).checkpoint()  # a star needs two steps
     largest = (left.groupBy("token", "component").agg(F.count(F.lit(1)).alias("sets"))
                .groupBy("token").agg(F.max(F.struct("sets", "component")).alias("top"),
                                      F.count(F.lit(1)).alias("components"))
@@ -227,4 +243,5 @@ def connect(home: DataFrame, shared: DataFrame, compare: Compare, percent: int)
     guests = (left.where(F.col("component") != F.col("top")).join(hosts, "token")
               .where((F.col("to") != F.col("own"))
                      & (F.col("has_top") | (F.col("to") < F.col("own"))) & may_link()))
-    return _visit(home, guests.select(*SET, "to.group", "to.block"), known, compare)
+    last = _visit(home, guests.select(*SET, "to.group", "to.block"), compare)
+    return connected_components(inside.unionByName(first).unionByName(last))
