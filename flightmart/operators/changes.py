@@ -45,16 +45,6 @@ def change_state(changes_once: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("changes")))
 
 
-def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two change states of disjoint change sets (keys: booking_id)."""
-    u = a.unionByName(b)
-    return (u.groupBy("booking_id")
-            .agg(F.max("status_key").alias("status_key"),
-                 F.max("price_key").alias("price_key"),
-                 F.max("last_changed_at").alias("last_changed_at"),
-                 F.sum("changes").alias("changes")))
-
-
 def apply_state(bookings_once: DataFrame, state: DataFrame) -> DataFrame:
     """Current bookings: each booking with its last status and price changes applied."""
     j = bookings_once.select(*BOOKING_COLUMNS).join(state, "booking_id", "left")
@@ -74,12 +64,6 @@ def known_changes(changes_once: DataFrame, bookings_once: DataFrame,
                      "left_semi", hot)
 
 
-def unknown_change_count(changes_once: DataFrame, bookings_once: DataFrame) -> DataFrame:
-    """How many distinct changes name no booking (they are ignored by the merge)."""
-    return (changes_once.join(bookings_once.select("booking_id"), "booking_id", "left_anti")
-            .agg(F.count(F.lit(1)).alias("ignored_changes")))
-
-
 def booking_change_merge(bookings_once: DataFrame, changes: DataFrame) -> DataFrame:
     """Current-state bookings after the whole feed."""
     ch = known_changes(distinct_changes(changes), bookings_once,

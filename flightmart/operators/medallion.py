@@ -38,11 +38,6 @@ def _batch_lit(batch: str):
     return F.lit(batch)
 
 
-def batch_stamp(df: DataFrame, batch: str) -> DataFrame:
-    """Add the batch stamp ``batchrun_date`` as a constant string column."""
-    return df.withColumn("batchrun_date", _batch_lit(batch))
-
-
 def silver_airline(df: DataFrame, batch: str = DEFAULT_BATCH) -> DataFrame:
     """Conform airlines: surrogate key, expanded country abbreviations, batch stamp."""
     return df.select(
