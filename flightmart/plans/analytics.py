@@ -21,6 +21,7 @@ from flightmart.functions import (
     normalize_country_loose,
     normalize_flight_number,
 )
+from flightmart.operators import fare_levels
 from flightmart.operators.joins import hot_keys, skew_join
 from flightmart.operators.ordered import global_rank, keyed_segments
 from flightmart.operators.sketches import flight_routes
@@ -553,6 +554,13 @@ def route_monthly_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame
     return route_monthly_revenue(L.gold_bookings_once, L.routed_flights)
 
 
+def fare_level_shifts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The levels between which each route's monthly mean fare moved."""
+    L = _layers(spark, source_dir)
+    return fare_levels.fare_level_shifts(fare_levels.monthly_fares(
+        confirmed(L.gold_bookings_once), L.routed_flights))
+
+
 def route_demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast from each route's whole history: every silver booking, every flight."""
     L = _layers(spark, source_dir)

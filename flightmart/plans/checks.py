@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from flightmart import DEFAULT_BATCH
 from flightmart.operators import quality as Q
+from flightmart.operators.similar_names import passenger_name_typos
 from flightmart.plans.layers import Layers, distinct_bookings
 from flightmart.session import new_run_folder, use_utc
 from flightmart.sources.files import bronze_register
@@ -108,6 +109,10 @@ def passenger_duplicate_candidates_job(spark: SparkSession, source_dir: str) ->
     return Q.passenger_duplicate_candidates(_src(spark, source_dir, "passenger"))
 
 
+def passenger_name_typos_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return passenger_name_typos(_src(spark, source_dir, "passenger"))
+
+
 def layer_reconciliation_job(spark: SparkSession, source_dir: str,
                              batch: str = DEFAULT_BATCH) -> DataFrame:
     L = Layers(spark, source_dir, batch)

@@ -11,6 +11,7 @@ from flightmart.session import new_run_folder, use_utc
 from flightmart.sources import current, files, incremental
 from flightmart.sources.tables import read_source
 from flightmart.streaming import booking_streams as S
+from flightmart.streaming import unanswered
 
 
 def table_glob(source_dir: str, name: str) -> str:
@@ -62,3 +63,13 @@ def booking_change_stream_upsert_job(spark: SparkSession, source_dir: str) -> Da
                      table_glob(source_dir, "booking_change"), dirs["sink"], dirs["checkpoint"])
     return current.current_bookings(spark, dirs["sink"]).select(
         "booking_id", "booking_status", "ticket_price", "last_changed_at")
+
+
+def unanswered_pending_bookings_job(spark: SparkSession, source_dir: str,
+                                    home: str | None = None) -> DataFrame:
+    """Pending bookings that nobody changed within three days, from both streams read to the end."""
+    use_utc(spark)
+    home = home or new_run_folder(spark, "unanswered")
+    unanswered.follow(spark, table_glob(source_dir, "booking"),
+                      table_glob(source_dir, "booking_change"), home)
+    return unanswered.unanswered(spark, home)

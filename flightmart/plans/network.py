@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import graph as G
+from flightmart.operators.itemsets import frequent_airport_sets, visited_airports
+from flightmart.operators.joins import hot_keys
+from flightmart.operators.journeys import earliest_arrivals
+from flightmart.plans.layers import confirmed, distinct_bookings
 from flightmart.session import use_utc
 from flightmart.sources.tables import read_source
 
@@ -23,3 +27,16 @@ def airport_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def min_hops_between_airports_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return G.min_hops_between_airports(read_source(spark, source_dir, "flight"))
+
+
+def earliest_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return earliest_arrivals(read_source(spark, source_dir, "flight"))
+
+
+def frequent_airport_sets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    bookings = read_source(spark, source_dir, "booking")
+    return frequent_airport_sets(visited_airports(
+        confirmed(distinct_bookings(bookings)), read_source(spark, source_dir, "flight"),
+        hot_keys(bookings, "flight_id")))
