@@ -66,15 +66,18 @@ def earliest_arrivals(flights: DataFrame, change_minutes: int = CHANGE_MINUTES)
     start = F.unix_micros(F.col("month").cast("timestamp"))
     first_week = (spark.range(1).select(F.lit(min(months)).alias("month"))
                   .select(start.alias("_t")).select(_week("_t")).first()[0])
-    table = timetable(legs, first_week).checkpoint()
+    # Dealt once by the key of every round's lookup, so that a round moves only its arrivals, and
+    # every core looks up its share of them, however few bytes they are.
+    table = (timetable(legs, first_week).withColumnRenamed("src", "at")
+             .repartition(spark.sparkContext.defaultParallelism, "at", "week").checkpoint())
 
-    found = (table.select(F.col("src").alias("origin")).distinct()
+    found = (table.select(F.col("at").alias("origin")).distinct()
              .withColumn("month", F.explode(F.array(*[F.lit(m) for m in months])))
              .select("month", "origin", F.col("origin").alias("at"), start.alias("ready"),
                      F.lit(True).alias("improved")))
     while True:
         reached = (found.where("improved").withColumn("week", _week("ready"))
-                   .join(table.withColumnRenamed("src", "at"), ["at", "week"])
+                   .join(table.hint("merge"), ["at", "week"])
                    .where(F.col("dst") != F.col("origin"))
                    .withColumn("_lands", F.least("later", F.array_min(F.expr(
                        "transform(filter(flights, f -> f.departs >= ready), f -> f.lands)"))))

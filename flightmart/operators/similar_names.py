@@ -17,26 +17,24 @@ from flightmart.operators.quality import fold_name_udf
 from flightmart.session import checkpoint_root
 
 #: Letters at the start of a name from which the keys are made.
-START = 14
+START = 10
 
 
-def _keys(name: str, start: int) -> F.Column:
-    """Hashes of the name's first letters without any two of them.
+def _filed(names: DataFrame, start: int) -> DataFrame:
+    """Each name's id (``of``) under hashes of its first letters without any two of them.
 
     Shorter names are filled up with a sign that no name has, so that letters missing at the end
     count as left out too.
     """
     pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
                       for i, j in combinations(range(1, start + 1), 2)])
-    text = F.rpad(F.substring(name, 1, start), start, "\0")
-
-    def without(p):
-        return F.xxhash64("dob", F.concat(
-            F.substring(text, F.lit(1), p["i"] - 1),
-            F.substring(text, p["i"] + 1, p["j"] - p["i"] - 1),
-            F.substring(text, p["j"] + 1, F.lit(start))))
-
-    return F.array_distinct(F.transform(pairs, without))
+    i, j = F.col("i"), F.col("j")
+    rest = F.concat(F.substring("text", F.lit(1), i - 1), F.substring("text", i + 1, j - i - 1),
+                    F.substring("text", j + 1, F.lit(start)))
+    return (names.select("of", "dob", F.rpad(F.substring("name", 1, start), start, "\0")
+                         .alias("text"), F.inline(pairs))
+            .select("of", F.xxhash64("dob", rest).alias("key"))
+            .repartition("key").distinct())
 
 
 def passenger_name_typos(passengers: DataFrame, start: int = START) -> DataFrame:
@@ -54,7 +52,7 @@ def passenger_name_typos(passengers: DataFrame, start: int = START) -> DataFrame
               .select("passenger_id", "dob", F.concat("_f", F.lit(" "), "_l").alias("name"))
               .where(F.col("name").isNotNull()).checkpoint())
     names = people.groupBy("dob", "name").agg(F.min("passenger_id").alias("of"))
-    filed = names.select("of", F.explode(_keys("name", start)).alias("key"))
+    filed = _filed(names, start)
     meeting = (filed.withColumnRenamed("of", "a").join(filed.withColumnRenamed("of", "b"), "key")
                .where(F.col("a") < F.col("b")).select("a", "b").distinct())
     left = names.select(F.col("of").alias("a"), "dob", F.col("name").alias("name_a"))
