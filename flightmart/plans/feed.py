@@ -6,10 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.functions import booking_instant
 from flightmart.operators import changes as C
 from flightmart.operators.accruals import unearned_revenue_monthly
 from flightmart.operators.joins import hot_keys
 from flightmart.operators.occupancy import double_booked_passengers, flight_load_factor
+from flightmart.operators.queues import overbooked_passenger_rebooking
 from flightmart.operators.sketches import flight_routes
 from flightmart.plans.layers import distinct_bookings
 from flightmart.session import new_run_folder, use_utc
@@ -80,6 +82,16 @@ def flight_load_factor_job(spark: SparkSession, source_dir: str) -> DataFrame:
                               flight_routes(flights, read_source(spark, source_dir, "airport")))
 
 
+def overbooked_passenger_rebooking_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passengers left without a seat on an overbooked flight, and the later flight for each."""
+    bookings = _inputs(spark, source_dir)[0]
+    return overbooked_passenger_rebooking(
+        booking_status_at_departure_job(spark, source_dir),
+        bookings.select("booking_id", booking_instant("booking_date").alias("t")),
+        read_source(spark, source_dir, "flight"),
+        read_source(spark, source_dir, "flight_capacity"), _hot_flights(spark, source_dir))
+
+
 def double_booked_passengers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return double_booked_passengers(C.booking_change_merge(*_inputs(spark, source_dir)),
                                     read_source(spark, source_dir, "flight"),
