@@ -22,6 +22,7 @@ from flightmart.plans import (
     analytics,
     batch,
     checks,
+    erasure,
     feed,
     ingest,
     largescale,
@@ -32,7 +33,8 @@ from flightmart.plans.daily import daily_run
 from flightmart.session import build_session
 from flightmart.sources.tables import read_source
 
-MODULES = (reports, analytics, checks, feed, network, largescale, ingest, batch)
+MODULES = (reports, analytics, checks, feed, network, largescale, ingest, batch,
+           erasure)
 
 
 def job_table() -> dict:

@@ -8,8 +8,8 @@ Slices are kept per ``lo``: a run that failed after landing and before committin
 repaired by the retry, which has the same ``lo`` and stores a new attempt that supersedes
 the failed one (a versioned record names the current attempt of each slice, and the
 bronze table's partition for that slice moves to it), even if ``hi`` has moved meanwhile. An empty slice lands nothing and keeps the mark. Rows at
-or below the mark that arrive late, or change in place, are not picked up: that is the limit
-of a high-water mark on the booking time.
+or below the mark that arrive late, or have no readable time, are not picked up: that is the limit
+of a high-water mark on the booking time. ``repair_bronze`` lands those.
 """
 
 from __future__ import annotations
@@ -158,7 +158,32 @@ def incremental_load(spark: SparkSession, source: DataFrame, state_dir: str,
     return {"lo": lo, "hi": hi, "path": path, "rows": rows}
 
 
-def bronze_booking(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
+def repair_bronze(spark: SparkSession, source: DataFrame, state_dir: str,
+                  bronze_table: str | None = "bronze.booking") -> DataFrame:
+    """Land the source bookings that the loads missed, each once, and return them.
+
+    Missed are bookings whose time was at or below the mark when they arrived (``late`` is true),
+    and those without a readable time (false). Newer ones are left to the next load, so none lands
+    twice. What bronze has stays as it is, and so does the mark. The repair is a slice of its own;
+    one that stops before it is recorded has landed nothing.
+    """
+    t, mark = booking_instant("booking_date"), watermark_read(spark, state_dir)
+    due = t.isNull() if mark is None else t.isNull() | (t <= _instant(mark))
+    known = bronze_booking(spark, state_dir, source.schema).select("booking_id")
+    missed = source.where(due).join(known, "booking_id", "left_anti").dropDuplicates(["booking_id"])
+    name = f"repair_{uuid.uuid4().hex[:12]}"
+    path = f"{state_dir}/{SLICES}/{name}"
+    missed.select(*source.columns).write.mode("errorifexists").parquet(path)
+    landed = spark.read.schema(source.schema).parquet(path)
+    if not landed.isEmpty():
+        commit_record(spark, f"{state_dir}/{SLICE_RECORDS}", (name, path),
+                      "slice string, path string")
+        if bronze_table:
+            attach_slices(spark, state_dir, source.schema, bronze_table)
+    return landed.withColumn("late", t.isNotNull())
+
+
+def bronze_booking(spark: SparkSession, state_dir: str, schema: str | T.StructType) -> DataFrame:
     """All stored slices (the current attempt of each): the accumulated bronze bookings."""
     paths = list(current_slices(spark, state_dir).values())
     if not paths:

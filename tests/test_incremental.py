@@ -83,3 +83,21 @@ def test_marks_do_not_depend_on_the_local_zone(spark, tmp_path, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_repair_lands_what_the_loads_missed(spark, tmp_path):
+    state, table = str(tmp_path / "state"), "bronze.booking"
+    assert I.repair_bronze(spark, source(spark, []), state).count() == 0
+    I.incremental_load(spark, source(spark, [100, 106]), state)
+    with pytest.raises(RuntimeError):
+        I.incremental_load(spark, source(spark, [100, 104, 106]), state, fail_before_commit=True)
+    mark, arrived = I.watermark_read(spark, state), source(spark, [*ROWS, 103, 106])
+    got = I.repair_bronze(spark, arrived, state)
+    # 101 has the time of the mark; 107 is newer and waits for the next load.
+    assert {r.booking_id: r.late for r in got.collect()} == {
+        101: True, 102: True, 103: True, 105: True, 106: False}
+    assert got.count() == 5 and I.watermark_read(spark, state) == mark
+    assert I.repair_bronze(spark, arrived, state).count() == 0
+    I.incremental_load(spark, arrived, state)
+    assert landed(spark, state) == sorted(ROWS)
+    assert sorted(r.booking_id for r in spark.table(table).collect()) == sorted(ROWS)
