@@ -12,8 +12,9 @@ in the shared folder and loaded one at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from flightmart.llm.words import ALPHANUMERIC, Words, hash_words, small_batches
 BLOCK_WORDS = 1_000_000
 #: Bytes of text whose suffixes are sorted together.
 SHARD_BYTES = 6 << 20
+#: Shards searched for a block before the next is loaded; each takes about 15 MB.
+SHARDS = 8
 
 
 @dataclass
@@ -186,27 +189,50 @@ class Report:
     items: list[list[str]]
 
 
-def inspect(words: Words, blocks: list[str]) -> Report:
-    """Search a shard for all stored blocks of the benchmark."""
-    n = len(words.starts) - 1
-    edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    items: list[set[str]] = [set() for _ in range(n)]
-    longest, longest_at = np.zeros(n, dtype=np.int64), np.full(n, -1)
-    for block in load_blocks(blocks):
-        m = find_matches(words, block)
-        np.add.at(edges, m.at, 1)
-        np.add.at(edges, m.at + m.words, -1)
-        doc = np.searchsorted(words.starts, m.at, side="right") - 1
-        for d, i in set(zip(doc.tolist(), m.item.tolist())):
-            items[d].add(block.ids[i])
-        # Of equally long matches the first in the document counts, whichever block it is from.
-        for d, n, at in zip(doc, m.words, m.at - words.starts[doc]):
-            if n > longest[d] or n == longest[d] and at < longest_at[d]:
-                longest[d], longest_at[d] = n, at
+def inspect(shards: list[Words], blocks: Iterable[TestBlock]) -> list[Report]:
+    """Search some shards for each block of the benchmark in turn."""
+    edges = [np.zeros(len(words.hashes) + 1, dtype=np.int64) for words in shards]
+    reports = [Report(np.diff(words.starts), np.zeros(n, dtype=np.int64),
+                      np.zeros(n, dtype=np.int64), np.full(n, -1), [[] for _ in range(n)])
+               for words in shards for n in [len(words.starts) - 1]]
+    for block in blocks:
+        for words, edge, report in zip(shards, edges, reports):
+            _add_matches(words, block, edge, report)
         del block  # before the next is loaded
-    covered = np.concatenate(([0], np.cumsum(np.cumsum(edges[:-1]) > 0)))
-    return Report(np.diff(words.starts), np.diff(covered[words.starts]), longest, longest_at,
-                  [sorted(x) for x in items])
+    for words, edge, report in zip(shards, edges, reports):
+        covered = np.concatenate(([0], np.cumsum(np.cumsum(edge[:-1]) > 0)))
+        report.n_hit = np.diff(covered[words.starts])
+        report.items = [sorted(set(x)) for x in report.items]
+    return reports
+
+
+def _add_matches(words: Words, block: TestBlock, edges: np.ndarray, report: Report) -> None:
+    """Add a block's matches in a shard: their ends to ``edges``, the rest to the report."""
+    m = find_matches(words, block)
+    np.add.at(edges, m.at, 1)
+    np.add.at(edges, m.at + m.words, -1)
+    doc = np.searchsorted(words.starts, m.at, side="right") - 1
+    for d, i in set(zip(doc.tolist(), m.item.tolist())):
+        report.items[d].append(block.ids[i])
+    # Of equally long matches the first in the document counts, whichever block it is from.
+    longest, longest_at = report.longest, report.longest_at
+    for d, n, at in zip(doc, m.words, m.at - words.starts[doc]):
+        if n > longest[d] or n == longest[d] and at < longest_at[d]:
+            longest[d], longest_at[d] = n, at
+
+
+def search_batches(batches: Iterator[pa.RecordBatch], text: str, blocks: list[str]
+                   ) -> Iterator[tuple[list[pa.RecordBatch], Report]]:
+    """Each shard's batches, and what was found in them.
+
+    A task keeps the index if it is a single block. Of several it holds one at a time, and loads
+    each once for ``SHARDS`` shards.
+    """
+    kept = list(load_blocks(blocks)) if len(blocks) == 1 else None
+    shards = _shards(batches, text)
+    while group := list(islice(shards, 1 if kept else SHARDS)):
+        found = inspect([words for _, words in group], kept or load_blocks(blocks))
+        yield from zip([held for held, _ in group], found)
 
 
 def send_benchmark(items: DataFrame, item_id: str, text: str, window: int) -> list[str]:
@@ -248,8 +274,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     arrow = to_arrow_schema(schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held, words in _shards(batches, text):
-            r = inspect(words, blocks)
+        for held, r in search_batches(batches, text, blocks):
             keys = pa.concat_arrays([b.column(0) for b in held])
             values = [keys, r.n_words, r.n_hit, r.longest, r.longest_at, r.items]
             yield pa.RecordBatch.from_arrays(
@@ -269,8 +294,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text",
     blocks = send_benchmark(items, item_id, item_text, window)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held, words in _shards(batches, text):
-            r = inspect(words, blocks)
+        for held, r in search_batches(batches, text, blocks):
             keep, row = (r.n_hit == 0) | (r.n_hit < share * r.n_words), 0
             for batch in held:
                 yield batch.filter(pa.array(keep[row:row + len(batch)]))

@@ -135,10 +135,36 @@ def test_one_benchmark_block_is_held_at_a_time(spark, docs, monkeypatch):
     monkeypatch.setattr(decontaminate, "find_matches", watched)
     blocks = decontaminate.send_benchmark(items, "item_id", "text", 13)
     words = hash_words(pa.array(texts), ALPHANUMERIC)
-    assert decontaminate.inspect(words, blocks).n_hit.any()
+    [report] = decontaminate.inspect([words], decontaminate.load_blocks(blocks))
+    assert report.n_hit.any()
     assert held == [1] * 9
 
 
+def test_each_benchmark_block_is_loaded_once_for_many_shards(spark, monkeypatch):
+    texts = [t for _, t in made_up() if t and len(t.split()) > 30][:12]
+    items = spark.createDataFrame([(i, t[:300]) for i, t in enumerate(texts[:3])],
+                                  "item_id int, text string").coalesce(1)
+    loads, load = [], decontaminate.load_blocks
+
+    def counted(paths):
+        for path, block in zip(paths, load(paths)):
+            loads.append(path)
+            yield block
+
+    monkeypatch.setattr(decontaminate, "load_blocks", counted)
+    monkeypatch.setattr(decontaminate, "SHARD_BYTES", 1)
+    one_each = [pa.RecordBatch.from_arrays([pa.array([t])], ["text"]) for t in texts]
+    found = []
+    for words, expected in ((10 ** 6, 1), (1, 3 * 2)):  # one block; three, for 8 and 4 shards
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", words)
+        blocks = decontaminate.send_benchmark(items, "item_id", "text", 13)
+        loads.clear()
+        found.append([(r.n_hit.tolist(), r.items, r.longest.tolist()) for _, r in
+                      decontaminate.search_batches(iter(one_each), "text", blocks)])
+        assert len(found[-1]) == 12 and len(loads) == expected
+    assert found[0] == found[1]
+
+
 def test_repeated_lines_match_all_runs(docs, odd):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, min_words=20).collect()}
     want = brute.without_repeats(made_up(), 20)
