@@ -6,6 +6,8 @@ Each check is one aggregation or join plan; nothing is collected row by row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -216,25 +218,23 @@ def _render(c: F.Column, dtype: str) -> F.Column:
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Rows, NULLs, distinct values and min/max text for every column of one table.
 
-    One aggregation pass; min and max compare in the column's own type.
+    One pass finds all but the distinct values; min and max compare in the column's own type.
+    Distinct values are counted column by column, each from a scan of that column alone: counted
+    together, every row would be copied once for each column.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs, distinct = [F.count(F.lit(1)).alias("_rows")], []
     for name, dtype in df.dtypes:
         c = F.col(name)
-        aggs += [F.count_if(c.isNull()).alias(f"{name}__nulls"),
-                 F.countDistinct(c).alias(f"{name}__distinct"),
-                 _render(F.min(c), dtype).alias(f"{name}__min"),
-                 _render(F.max(c), dtype).alias(f"{name}__max")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(name).alias("column"),
-                     F.col(f"{name}__nulls").alias("nulls"),
-                     F.col(f"{name}__distinct").alias("distinct_values"),
-                     F.col(f"{name}__min").alias("min_value"),
-                     F.col(f"{name}__max").alias("max_value"))
-            for name, _ in df.dtypes]
-    return (wide.select(F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("p"))
-            .select(F.lit(table).alias("table"), "p.column", "rows", "p.nulls",
-                    "p.distinct_values", "p.min_value", "p.max_value"))
+        aggs.append(F.struct(F.lit(name).alias("column"), F.count_if(c.isNull()).alias("nulls"),
+                             _render(F.min(c), dtype).alias("min_value"),
+                             _render(F.max(c), dtype).alias("max_value")).alias(f"{name}__p"))
+        distinct.append(df.select(name).distinct().agg(F.count(c).alias("distinct_values"))
+                        .select(F.lit(name).alias("column"), "distinct_values"))
+    found = df.agg(*aggs).select(F.col("_rows").alias("rows"), F.explode(F.array(
+        *[F.col(f"{name}__p") for name in df.columns])).alias("p")).select("rows", "p.*")
+    return found.join(reduce(DataFrame.unionByName, distinct), "column").select(
+        F.lit(table).alias("table"), "column", "rows", "nulls", "distinct_values", "min_value",
+        "max_value")
 
 
 def fold_name_udf():
