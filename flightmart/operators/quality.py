@@ -251,7 +251,9 @@ def fold_name_udf():
                 return None
             text = " ".join(ud.normalize("NFKC", v).split())
             return text.casefold()
-        return s.map(one)
+        # Many people share a first or last name: fold each once a batch.
+        folded = {v: one(v) for v in set(s)}
+        return pd.Series([folded[v] for v in s], dtype=object)
 
     return F.pandas_udf(fold, T.StringType())
 

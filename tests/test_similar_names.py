@@ -4,7 +4,7 @@ import random
 from datetime import date
 from itertools import combinations
 
-from flightmart.operators.similar_names import passenger_name_typos
+from flightmart.operators.similar_names import PLACES, passenger_name_typos
 from flightmart.sources.tables import read_source
 
 COLUMNS = "passenger_id bigint, first_name string, last_name string, dob date"
@@ -63,3 +63,20 @@ def test_random_misspellings_of_short_and_long_names(spark):
     assert len(got) == len({tuple(r) for r in got})
     assert {tuple(r) for r in got} == all_pairs(rows)
     assert len(got) > 100
+
+
+def test_every_misspelling_leaves_a_piece_in_one_of_the_places():
+    draw = random.Random(3)
+    for _ in range(20000):
+        name = draw.choices("ab", k=draw.randrange(14))
+        other = list(name)
+        for _ in range(2):
+            at = draw.randrange(len(other) + 1)
+            other[at:at + draw.randrange(2)] = draw.choice(["", "a", "b"])
+        short, long = sorted((name, other), key=len)
+        size = len(short)
+        starts = [0, size // 3, size // 3 + (size + 1) // 3, size]
+        assert any(starts[t] + moved >= 0 and short[starts[t]:starts[t + 1]]
+                   == long[starts[t] + moved:starts[t + 1] + moved]
+                   for more, t, moved in PLACES if more == len(long) - size)
+    assert len(PLACES) == 12
