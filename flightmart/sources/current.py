@@ -27,6 +27,8 @@ from flightmart.sources.records import commit_record, latest_record
 
 #: Parts of a new table. Choose so many that one part is a few hundred megabytes.
 PARTS = 16
+#: Tasks that the rows of one part are dealt over.
+SHARES = 8
 #: Change ids in one part of those that were applied.
 IDS_PER_PART = 1 << 22
 
@@ -57,11 +59,10 @@ def _read(spark: SparkSession, files: dict[str, str], table: str, schema: str,
 
 
 def _rewrite(rows: DataFrame, store: str, table: str, parts: list[int]) -> dict[str, str]:
-    """Write whole parts to a new folder; returns where each is."""
+    """Write whole parts, whose rows are dealt by part, to a new folder; returns where each is."""
     folder = f"{store}/{table}/{uuid.uuid4().hex[:12]}"
     if parts:
-        (rows.hint("rebalance", "part").write.mode("errorifexists").partitionBy("part")
-         .parquet(folder))
+        rows.write.mode("errorifexists").partitionBy("part").parquet(folder)
     return {f"{table}/{p}": f"{folder}/part={p}" for p in parts}
 
 
@@ -72,6 +73,17 @@ def _parts_of(*rows: DataFrame) -> list[int]:
     return sorted(found)
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row per booking_id. The rows are dealt by part before they are merged, so they needn't
+    move again to be written."""
+    share = F.pmod(F.shiftright(F.xxhash64("booking_id"), 32), F.lit(SHARES)).alias("share")
+    return (rows.select("*", share).repartition("part", "share")
+            .groupBy("part", "share", "booking_id")
+            .agg(*[F.max(c).alias(c) for c in
+                   ("booking", "status_key", "price_key", "last_changed_at")],
+                 F.sum("changes").alias("changes")).drop("share"))
+
+
 def deliver(spark: SparkSession, store: str, bookings: DataFrame | None = None,
             changes: DataFrame | None = None, parts: int = PARTS) -> int:
     """Take in new bookings and changes; returns how many changes wait for their booking in the
@@ -98,17 +110,15 @@ def deliver(spark: SparkSession, store: str, bookings: DataFrame | None = None,
         new = new.unionByName(change_state(fresh), allowMissingColumns=True)
         id_parts = _parts_of(fresh)
         known = _read(spark, files, "ids", "change_id bigint", id_parts)
-        applied = _rewrite(known.unionByName(fresh.select("change_id")).select("*", of_ids),
-                           store, "ids", id_parts)
+        applied = _rewrite(known.unionByName(fresh.select("change_id")).select("*", of_ids)
+                           .hint("rebalance", "part"), store, "ids", id_parts)
     new = new.checkpoint()
     touched = _parts_of(new.select(part))
     if not touched and old:
         return 0
-    merged = _read(spark, files, "bookings", ROWS, touched).unionByName(new).groupBy(
-        "booking_id").agg(*[F.max(c).alias(c) for c in
-                            ("booking", "status_key", "price_key", "last_changed_at")],
-                          F.sum("changes").alias("changes"))
-    written = _rewrite(merged.select("*", part), store, "bookings", touched)
+    merged = _merged(_read(spark, files, "bookings", ROWS, touched).unionByName(new)
+                     .select("*", part))
+    written = _rewrite(merged, store, "bookings", touched)
     commit_record(spark, f"{store}/_current", (parts, files | applied | written), RECORD)
     return (_read(spark, written, "bookings", ROWS).where(F.col("booking").isNull())
             .agg(F.coalesce(F.sum("changes"), F.lit(0))).first()[0])

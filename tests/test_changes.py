@@ -120,3 +120,9 @@ def test_a_delivery_rewrites_only_its_parts_and_changes_wait(spark, tmp_path):
     gold = current.current_gold_bookings(spark, store)
     assert gold.count() == 200 and gold.columns[-3:] == [
         "last_changed_at", "batchrun_date", "booking_year"]
+
+
+def test_stored_bookings_move_once_to_be_merged_and_written(spark):
+    rows = spark.createDataFrame([], current.ROWS + ", part int")
+    plan = current._merged(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
