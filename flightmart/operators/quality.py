@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart.functions import booking_instant, round_price, surrogate_key
-from flightmart.operators.joins import hot_keys_by, skew_join
+from flightmart.operators.joins import hot_keys, skew_join
+from flightmart.session import checkpoint_root
 
 VALID_STATUSES = ["Confirmed", "Cancelled", "Pending"]
 
+# Up to so many unknown ids are sent to every task instead of joined by a shuffle.
+FEW_IDS = 1_000_000
+
 # Rules a booking row is checked against, in order; a row's reason is the first it breaks.
 BOOKING_RULES = ["null_key", "bad_date", "bad_price", "bad_status", "unknown_flight",
                  "unknown_passenger", "after_departure"]
@@ -28,27 +32,29 @@ def booking_validation(bookings: DataFrame, flights: DataFrame, passengers: Data
                        ) -> DataFrame:
     """Every booking row (copies included) with ``valid`` and the first rule it breaks.
 
-    The flight and passenger lookups join on ids (``skew_join`` splits off the busiest
-    flights and passengers); flights contribute their departure.
+    Bookings meet the flights on flight_id for their departure (``skew_join`` splits off the busiest
+    flights). Of the passengers only the unknown ids matter: they are looked up first, each once,
+    and are mostly so few that the bookings needn't be shuffled again to meet them.
     """
-    t = booking_instant("booking_date")
-    b = bookings.withColumn("_t", t)
     fl = flights.select("flight_id", F.col("departure_date").alias("_dep"),
                         F.lit(True).alias("_flight_known"))
-    px = passengers.select("passenger_id", F.lit(True).alias("_pax_known"))
-    if hot_flights is None or hot_passengers is None:
-        hot = hot_keys_by(bookings, ["flight_id", "passenger_id"])
-        hot_flights = hot["flight_id"] if hot_flights is None else hot_flights
-        hot_passengers = hot["passenger_id"] if hot_passengers is None else hot_passengers
-    j = skew_join(skew_join(b, fl, "flight_id", "left", hot_flights),
-                  px, "passenger_id", "left", hot_passengers)
+    checkpoint_root(bookings.sparkSession)
+    unknown = (bookings.select("passenger_id").where(F.col("passenger_id").isNotNull()).distinct()
+               .join(passengers.select("passenger_id"), "passenger_id", "left_anti").checkpoint())
+    px = unknown.withColumn("_pax_unknown", F.lit(True))
+    j = skew_join(bookings, fl, "flight_id", "left", hot_flights)
+    j = (j.join(F.broadcast(px), "passenger_id", "left") if unknown.count() <= FEW_IDS
+         else skew_join(j, px, "passenger_id", "left",
+                        hot_keys(bookings, "passenger_id") if hot_passengers is None
+                        else hot_passengers))
+    j = j.withColumn("_t", booking_instant("booking_date"))
     status = F.col("booking_status")
     reason = (F.when(F.col("flight_id").isNull() | F.col("passenger_id").isNull(), "null_key")
               .when(F.col("_t").isNull(), "bad_date")
               .when(F.col("ticket_price").isNull() | (F.col("ticket_price") < 0), "bad_price")
               .when(status.isNull() | ~status.isin(VALID_STATUSES), "bad_status")
               .when(F.col("_flight_known").isNull(), "unknown_flight")
-              .when(F.col("_pax_known").isNull(), "unknown_passenger")
+              .when(F.col("_pax_unknown"), "unknown_passenger")
               .when(F.col("_t") > F.col("_dep"), "after_departure"))
     return j.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 

@@ -33,6 +33,25 @@ def test_booking_rules_in_order(spark):
                    (8, False, "after_departure"), (9, True, None), (9, True, None)]
 
 
+def test_bookings_move_once_to_be_validated(spark, monkeypatch):
+    flights = spark.createDataFrame([(1, dt.datetime(2024, 3, 1))],
+                                    "flight_id bigint, departure_date timestamp")
+    passengers = spark.createDataFrame([(7,)], "passenger_id bigint")
+    rows = [(i, 1, 7 + i % 2, "2024-02-01 10:00:00", 5.0, "Pending") for i in range(9)]
+    bookings = spark.createDataFrame(rows + [(9, 1, None, "", None, None)], BOOKING)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = Q.booking_validation(bookings, flights, passengers, {}, {})
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the bookings and the flights
+        monkeypatch.setattr(Q, "FEW_IDS", 0)  # as with too many unknown passengers to send around
+        shuffled = Q.booking_validation(bookings, flights, passengers).select(*got.columns)
+        assert sorted(shuffled.collect(), key=str) == sorted(got.collect(), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got.where("reason = 'unknown_passenger'").count() == 4
+
+
 def test_flight_checks(spark):
     airlines = spark.createDataFrame([(1, "AB")], "airline_id bigint, airline_code string")
     airports = spark.createDataFrame([(1,), (2,)], "airport_id bigint")
